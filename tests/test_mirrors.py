@@ -1,0 +1,16 @@
+import importlib.resources
+
+import pytest
+
+from tests.compare import assert_same
+from tidewater.plans import mirrors
+
+
+def _sql(name: str) -> str:
+    return importlib.resources.files("tidewater.plans").joinpath(name).read_text()
+
+
+@pytest.mark.parametrize("root_fixture", ["sf001", "odd"])
+def test_mirror_orders_matches_closed_form(spark, request, root_fixture):
+    root = request.getfixturevalue(root_fixture)
+    assert_same(mirrors.mirror_orders(spark, root), root, _sql("mirror_orders.sql"))
