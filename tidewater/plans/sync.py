@@ -136,7 +136,7 @@ class MirrorStore:
 
     # -- manifests -------------------------------------------------------------
     def manifest(self) -> dict:
-        names = [n for n in fs.list_names(self.spark, f"{self.base}/manifests") if n.endswith(".json")]
+        names = [n for n in fs.list_names(self.spark, f"{self.base}/manifests") if n.endswith(".json") and not n.startswith("_")]
         if not names:
             return {"seq": -1, "last_batch": None, "tables": {}}
         return json.loads(fs.read_text(self.spark, f"{self.base}/manifests/{names[-1]}"))
