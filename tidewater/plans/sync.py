@@ -294,3 +294,31 @@ def commit_time_quarantine(spark: SparkSession, root: str) -> DataFrame:
     base = new_work_dir(spark, "commit_time_quarantine")
     commit_time_quarantine_rows(read_landed(spark, root)).write.parquet(f"{base}/quarantine")
     return spark.read.parquet(f"{base}/quarantine")
+
+
+def compact_log(store: MirrorStore, winners: DataFrame, version: str) -> str:
+    """Write the raw rows named by ``winners`` (src_file, src_row) as a new log version."""
+    keep = winners.select("src_file", "src_row")
+    path = f"{store.base}/{version}"
+    store.read_log().join(keep, ["src_file", "src_row"], "left_semi").select(*RAW_COLUMNS).write.partitionBy(
+        "src_table"
+    ).parquet(path)
+    return path
+
+
+def raw_log_compaction(spark: SparkSession, root: str) -> DataFrame:
+    """Compact the raw log to the one event per key that decides the mirror.
+
+    The kept events are written as a new raw-log version beside the full log.
+    """
+    from tidewater.plans.reports import raw_log_winners
+    from tidewater.session import new_work_dir
+
+    store = MirrorStore(spark, new_work_dir(spark, "raw_log_compaction"))
+    store.ingest(read_landed(spark, root))
+    winners = raw_log_winners(spark, root)
+    path = compact_log(store, winners, f"raw_log_compacted_{uuid.uuid4().hex[:8]}")
+    kept = spark.read.parquet(path).select("src_file", "src_row")
+    return winners.join(kept, ["src_file", "src_row"], "left_semi").select(
+        "src_table", "row_key", "op", "src_file", "src_row", "loaded_at"
+    )
