@@ -28,7 +28,7 @@ def _norm(v):
             return None
         return round(v, 6)
     if isinstance(v, decimal.Decimal):
-        return str(v.quantize(decimal.Decimal("0.01")))
+        return round(float(v), 6)
     if isinstance(v, pd.Timestamp):
         return None if pd.isna(v) else v.to_pydatetime().replace(tzinfo=None).isoformat()
     if hasattr(v, "isoformat"):

@@ -29,7 +29,14 @@ def csv_sink(df: DataFrame, path: str, single_file: bool = True) -> None:
     )
     if single_file:
         out = out.coalesce(1)
-    out.write.options(**CSV_OPTIONS).option("nullValue", "").option("emptyValue", '""').csv(path)
+    (
+        out.write.options(**CSV_OPTIONS)
+        .option("nullValue", "")
+        .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .csv(path)
+    )
 
 
 def csv_scan(spark: SparkSession, path: str) -> DataFrame:
