@@ -117,13 +117,14 @@ class MirrorStore:
             rows = rows.join(loaded, "src_file", "left_anti")
         stage = self._stage()
         rows.select(*RAW_COLUMNS).write.partitionBy("src_table").parquet(stage)
-        appended = self.spark.read.parquet(stage).count()
+        staged = self.spark.read.schema(RAW_DDL).parquet(stage)
+        appended = staged.count()
         if appended == 0:
             fs.delete_own(self.spark, stage)
             return 0
         quarantine = commit_time_quarantine_rows(
             landed.where(F.col("file_path").startswith(f"raw/{self.schema}/"))
-        ).join(self.spark.read.parquet(stage).select(F.col("src_file").alias("file_path")).distinct(), "file_path", "left_semi")
+        ).join(staged.select(F.col("src_file").alias("file_path")).distinct(), "file_path", "left_semi")
         quarantine.write.parquet(f"{self.quarantine_path}/load_id={load_id}")
         fs.rename(self.spark, stage, target)
         return appended
