@@ -62,6 +62,22 @@ def decode_payload(raw: DataFrame, spec: TableSpec, strict: bool = True, keep: l
     )
 
 
+def decode_errors(raw: DataFrame, specs: dict[str, TableSpec]) -> Column:
+    """True where a row's payload holds a number that does not cast to its
+    column in the row's own table; one expression for all tables."""
+    v = F.parse_json("payload")
+    expr = None
+    for name, spec in specs.items():
+        checks = [
+            F.variant_get(v, F.lit(f"$.{c}"), "string").isNotNull() & F.try_variant_get(v, F.lit(f"$.{c}"), t).isNull()
+            for c, t in _strict_types(spec)
+        ]
+        bad = reduce(lambda a, b: a | b, checks) if checks else F.lit(False)
+        cond = F.col("src_table") == F.lit(name)
+        expr = F.when(cond, bad) if expr is None else expr.when(cond, bad)
+    return F.coalesce(expr, F.lit(False))
+
+
 def decode_keys(raw: DataFrame, spec: TableSpec) -> DataFrame:
     """Only the key columns, strictly typed, plus op, commit time and lineage."""
     parsed = raw.withColumn("_v", F.parse_json("payload"))

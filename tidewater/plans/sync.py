@@ -27,7 +27,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators.decode import decode_payload, route_by_table
+from tidewater.operators.decode import decode_errors, decode_payload, route_by_table
 from tidewater.operators.envelope import RAW_COLUMNS, RAW_DDL, raw_envelope
 from tidewater.operators.latest import latest_per_key
 from tidewater.operators.merge import create_mirror, merge_winners, mirror_from_snapshot
@@ -194,28 +194,34 @@ class MirrorStore:
         stay pending, and the result names the failed batch.
         """
         result = SyncResult()
-        pending = self.pending(upto)
-        decoded: dict[str, DataFrame] = {}
-        first_bad = None
-        for name, spec in self.specs.items():
-            ev = decode_payload(route_by_table(pending, name), spec, strict=False)
-            decoded[name] = ev
-            bad = ev.where(F.col("decode_error")).agg(F.min("loaded_at").alias("b")).first()["b"]
-            if bad is not None and (first_bad is None or bad < first_bad):
-                first_bad = bad
-        batches = pending.select("loaded_at")
-        if first_bad is not None:
-            batches = batches.where(F.col("loaded_at") < F.lit(first_bad).cast("timestamp_ntz"))
-        span = batches.agg(F.max("loaded_at").alias("hi"), F.count_distinct("loaded_at").alias("n")).first()
+        pending = self.pending(upto).where(F.col("src_table").isin(list(self.specs)))
+        # One pass over the pending rows: per table, rows, newest batch and the
+        # first batch holding a number that does not cast.
+        stats = (
+            pending.withColumn("_bad", decode_errors(pending, self.specs))
+            .groupBy("src_table")
+            .agg(
+                F.count(F.lit(1)).alias("n"),
+                F.min(F.when(F.col("_bad"), F.col("loaded_at"))).alias("bad"),
+            )
+            .collect()
+        )
+        bads = [r["bad"] for r in stats if r["bad"] is not None]
+        first_bad = min(bads) if bads else None
         result.failed_batch = first_bad
         if first_bad is not None:
             result.error = "a number in the batch does not cast to its column type"
+        batches = self.pending(upto).select("loaded_at")
+        if first_bad is not None:
+            batches = batches.where(F.col("loaded_at") < F.lit(first_bad).cast("timestamp_ntz"))
+        span = batches.agg(F.max("loaded_at").alias("hi"), F.count_distinct("loaded_at").alias("n")).first()
         if span["hi"] is None:
             return result
         seq = self.manifest()["seq"] + 1
         paths = {}
-        for name, spec in self.specs.items():
-            ev = decoded[name].drop("decode_error")
+        for name in sorted(r["src_table"] for r in stats if r["n"] > 0):
+            spec = self.specs[name]
+            ev = decode_payload(route_by_table(pending, name), spec)
             if first_bad is not None:
                 ev = ev.where(F.col("loaded_at") < F.lit(first_bad).cast("timestamp_ntz"))
             stage = self._stage()
