@@ -13,11 +13,95 @@ def sql(name: str) -> str:
     return files("tidewater.plans").joinpath(f"{name}.sql").read_text()
 
 
+def _json_col(name: str, dtype: str) -> str:
+    text = f"json_extract_string(row_image, '$.{name}')"
+    if dtype == "timestamp_ntz":
+        return f"try_cast({text} AS TIMESTAMP)"
+    if dtype == "int":
+        return f"CAST({text} AS INTEGER)"
+    if dtype.startswith("decimal"):
+        return f"CAST({text} AS {dtype.upper()})"
+    return text
+
+
+COMMIT_TS_SQL = (
+    "CASE WHEN regexp_full_match(dms_commit_ts, '\\d{4}-\\d{2}-\\d{2}[ T]\\d{2}:\\d{2}:\\d{2}(\\.\\d{1,6})?(\\+00:00)?') "
+    "THEN try_cast(regexp_replace(replace(dms_commit_ts, 'T', ' '), '\\+00:00$', '') AS TIMESTAMP) END"
+)
+
+
+def _on(key: list[str], a: str, b: str) -> str:
+    return " AND ".join(f"{a}.{k} = {b}.{k}" for k in key)
+
+
+def mirror_sql(table: str) -> str:
+    """The mirror of one table after every landed change, in closed form.
+
+    Per 10-minute landing window the newest event of each key wins; the last
+    non-delete winner supplies the values (else the snapshot row), the last
+    winner decides the tombstone and its window is the sync time.  A key with
+    a NULL part never matches, so each such non-delete winner is its own row.
+    """
+    from tidewater.sources.shop import SNAPSHOT_FILES
+    from tidewater.specs import SHOP_SPECS
+
+    spec = SHOP_SPECS[table]
+    snap = SNAPSHOT_FILES[table]
+    key = list(spec.key)
+    vals = spec.value_columns
+    not_null = " AND ".join(f"{k} IS NOT NULL" for k in key)
+    any_null = " OR ".join(f"{k} IS NULL" for k in key)
+    ev_cols = ",\n    ".join(f"{_json_col(c, t)} AS {c}" for c, t in spec.columns)
+    pick = ",\n  ".join(f"CASE WHEN p.last_upsert IS NOT NULL THEN u.{c} ELSE s.{c} END AS {c}" for c in vals)
+    kl = ", ".join(key)
+    return f"""
+WITH landed AS (SELECT DISTINCT * FROM landed_changes WHERE file_path LIKE 'raw/ecommerce/{table}/%'),
+ev AS (
+  SELECT {ev_cols},
+    coalesce(Op, 'I') AS op, {COMMIT_TS_SQL} AS commit_ts, file_path, row_index,
+    time_bucket(INTERVAL 10 MINUTE, landed_at, TIMESTAMP '2000-01-01') + INTERVAL 10 MINUTE AS batch
+  FROM landed
+),
+w AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {kl}, batch
+    ORDER BY commit_ts DESC NULLS FIRST, file_path DESC, row_index DESC) AS rn FROM ev) WHERE rn = 1
+),
+per_key AS (
+  SELECT {kl}, max(batch) AS last_batch, max(batch) FILTER (WHERE op <> 'D') AS last_upsert
+  FROM w WHERE {not_null} GROUP BY {kl}
+),
+keys AS (SELECT {kl} FROM {snap} UNION SELECT {kl} FROM per_key WHERE last_upsert IS NOT NULL)
+SELECT {", ".join(f"k.{c}" for c in key)},
+  {pick},
+  coalesce(p.last_batch, TIMESTAMP '2025-05-01 00:00:00') AS _synced_at,
+  coalesce(l.op = 'D', false) AS _deleted
+FROM keys k
+LEFT JOIN {snap} s ON {_on(key, 's', 'k')}
+LEFT JOIN per_key p ON {_on(key, 'p', 'k')}
+LEFT JOIN w u ON {_on(key, 'u', 'k')} AND u.batch = p.last_upsert
+LEFT JOIN w l ON {_on(key, 'l', 'k')} AND l.batch = p.last_batch
+UNION ALL
+SELECT {", ".join(spec.column_names)}, batch AS _synced_at, false AS _deleted
+FROM w WHERE ({any_null}) AND op <> 'D'
+"""
+
+
 def over_orders_mirror(select: str) -> str:
     """A statement over the orders mirror, given as the view ``m``."""
     return f"WITH m AS ({sql('mirror_orders')})\n{select}"
 
 
+MIRROR_QUERY = {
+    "customers": "mirror_customers",
+    "sellers": "mirror_sellers",
+    "products": "mirror_products",
+    "product_category_name_translation": "mirror_categories",
+    "orders": "mirror_orders",
+    "order_items": "mirror_order_items",
+    "order_payments": "mirror_order_payments",
+}
+
+
 def statements() -> dict[str, str]:
     names = [
         "mirror_orders", "event_counts", "change_file_listing", "change_volume_by_hour", "key_change_history",
@@ -25,6 +109,8 @@ def statements() -> dict[str, str]:
         "commit_time_quarantine", "run_history", "task_failure_summary", "orders_as_of_commit_time",
     ]
     out = {n: sql(n) for n in names}
+    for t in ("customers", "sellers", "products", "product_category_name_translation", "order_items", "order_payments"):
+        out[MIRROR_QUERY[t]] = mirror_sql(t)
     out["live_status_counts"] = over_orders_mirror(
         "SELECT order_status, count(*) AS cnt FROM m WHERE NOT _deleted GROUP BY 1 ORDER BY cnt DESC, order_status"
     )
