@@ -240,3 +240,41 @@ def test_latest_per_key_keeps_one_row_per_batch_and_key(spark, sf001):
     events = mirrors.table_events(mirrors.raw_log(spark, sf001), "orders")
     w = latest_per_key(events, ["order_id"])
     assert w.count() == w.select("order_id", "loaded_at").distinct().count()
+
+
+def test_batch_stats_agree_with_mirrors(spark, sf001):
+    from tidewater.plans import order_history
+
+    stats = {r[0]: r for r in reports.merge_batch_stats(spark, sf001).groupBy("src_table").agg(
+        F.sum("inserted"), F.sum("revived")).collect()}
+    snaps = read_snapshots(spark, sf001)
+    for name in SHOP_SPECS:
+        mirror = mirrors.build_mirror(spark, sf001, name)
+        inserted = stats[name][1] if name in stats else 0
+        assert mirror.count() == snaps[name].count() + inserted, name
+    revived = reports.revived_keys(spark, sf001).agg(F.sum("times_revived")).first()[0] or 0
+    assert revived == sum(r[2] for r in stats.values())
+    history = order_history.orders_scd2_history(spark, sf001)
+    open_versions = history.where(F.col("valid_to").isNull() & F.col("order_id").isNotNull()).drop("valid_from", "valid_to")
+    final = mirrors.mirror_orders(spark, sf001).where(F.col("order_id").isNotNull()).drop("_synced_at").withColumnRenamed(
+        "_deleted", "is_deleted"
+    )
+    assert spark_rows(open_versions) == spark_rows(final.select(*open_versions.columns))
+
+
+def test_compacted_log_decides_the_mirror_sync_times(spark, sf001):
+    kept = reports.raw_log_winners(spark, sf001).where("src_table = 'orders'")
+    mirror = mirrors.mirror_orders(spark, sf001).where(F.col("order_id").isNotNull())
+    j = kept.join(mirror, kept.row_key == mirror.order_id)
+    assert j.where(F.col("loaded_at") != F.col("_synced_at")).count() == 0
+    assert j.where((F.col("op") == "D") != F.col("_deleted")).count() == 0
+
+
+def test_reconcile_lists_only_real_differences(spark, sf001):
+    from tidewater.plans import order_history
+
+    issues = order_history.mirror_source_reconcile(spark, sf001)
+    truth = order_history.orders_at_commit_time(spark, sf001, dt.datetime(2025, 7, 1))
+    live = live_rows(mirrors.mirror_orders(spark, sf001)).where(F.col("order_id").isNotNull()).select(*ORDERS.column_names)
+    differing = truth.exceptAll(live).select("order_id").unionByName(live.exceptAll(truth).select("order_id")).distinct()
+    assert spark_rows(issues.select("order_id")) == spark_rows(differing)
