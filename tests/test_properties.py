@@ -278,3 +278,23 @@ def test_reconcile_lists_only_real_differences(spark, sf001):
     live = live_rows(mirrors.mirror_orders(spark, sf001)).where(F.col("order_id").isNotNull()).select(*ORDERS.column_names)
     differing = truth.exceptAll(live).select("order_id").unionByName(live.exceptAll(truth).select("order_id")).distinct()
     assert spark_rows(issues.select("order_id")) == spark_rows(differing)
+
+
+@pytest.mark.parametrize("root_fixture", ["sf001", "odd"])
+def test_status_transitions_equal_per_order_window(spark, request, root_fixture):
+    from tidewater.plans import order_history
+
+    root = request.getfixturevalue(root_fixture)
+    snap = read_snapshot(spark, root, "orders").select(
+        "order_id", "order_status", F.lit(0).alias("_src"), F.lit(None).cast("timestamp_ntz").alias("commit_ts"),
+        F.lit(None).cast("string").alias("src_file"), F.lit(None).cast("bigint").alias("src_row"),
+    )
+    ev = mirrors.table_events(mirrors.raw_log(spark, root), "orders").where(
+        "order_id IS NOT NULL AND op <> 'D' AND commit_ts IS NOT NULL"
+    ).select("order_id", "order_status", F.lit(1).alias("_src"), "commit_ts", "src_file", "src_row")
+    w = Window.partitionBy("order_id").orderBy("_src", F.col("commit_ts").asc_nulls_first(), "src_file", "src_row")
+    steps = snap.unionByName(ev).withColumn("f", F.lag("order_status").over(w)).withColumn("h", F.lag(F.lit(1)).over(w).isNotNull())
+    brute = steps.where(F.col("h") & ~F.col("f").eqNullSafe(F.col("order_status"))).groupBy(
+        F.col("f").alias("from_status"), F.col("order_status").alias("to_status")
+    ).agg(F.count(F.lit(1)).alias("transitions"), F.count_distinct("order_id").alias("orders"))
+    assert spark_rows(order_history.order_status_transitions(spark, root)) == spark_rows(brute)

@@ -36,6 +36,18 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> D
     )
 
 
+def with_previous(df: DataFrame, order: list[Column], columns: list[str], prefix: str = "prev_") -> DataFrame:
+    """Each row with ``columns`` of the row just before it in a total ``order``.
+
+    A window per group would put a hot group in one task.  Here every row gets
+    its global position and is joined to position - 1; positions are unique,
+    so the equi-join spreads evenly whatever the skew.
+    """
+    ranked = global_rank(df, order, "_g")
+    prev = ranked.select((F.col("_g") + 1).alias("_g"), *[F.col(c).alias(f"{prefix}{c}") for c in columns])
+    return ranked.join(prev, "_g", "left").drop("_g")
+
+
 def purchase_order() -> list[Column]:
     """Purchase time ascending, NULLs last, ties by order id."""
     return [F.col("order_purchase_timestamp").asc_nulls_last(), F.col("order_id").asc()]

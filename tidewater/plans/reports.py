@@ -187,7 +187,9 @@ def seller_revenue_rank(spark: SparkSession, root: str, k: int = 100) -> DataFra
             F.count_distinct("order_id").alias("orders"),
         )
     )
-    top = top_k_with_ties(per_seller, "revenue", k)
+    # One row per seller; checkpointed so the top-k threshold and the result
+    # do not both rebuild the mirrors.
+    top = top_k_with_ties(per_seller.checkpoint(), "revenue", k)
     sellers = live_rows(m["sellers"]).where(F.col("seller_id").isNotNull()).select("seller_id", "seller_state")
     return top.join(sellers, "seller_id", "left").select("seller_id", "seller_state", "revenue", "items", "orders", "rnk")
 

@@ -27,6 +27,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions import commit_time
 from tidewater.operators.decode import decode_errors, decode_payload, route_by_table
 from tidewater.operators.envelope import RAW_COLUMNS, RAW_DDL, raw_envelope
 from tidewater.operators.latest import latest_per_key
@@ -59,6 +60,18 @@ class SyncResult:
     touched: list[str] = field(default_factory=list)
 
 
+def quarantined(raw: DataFrame) -> DataFrame:
+    """Raw rows whose commit time is missing or unparsable, by landed position."""
+    ts = F.get_json_object("payload", "$.dms_commit_ts")
+    missing = ts.isNull() | (ts == F.lit(""))
+    return raw.where(missing | commit_time(ts).isNull()).select(
+        F.col("src_file").alias("file_path"),
+        F.col("src_row").alias("row_index"),
+        ts.alias("dms_commit_ts"),
+        F.when(missing, "missing").otherwise("unparsable").alias("reason"),
+    )
+
+
 class MirrorStore:
     """Raw log, quarantine, mirror versions and manifests below one folder."""
 
@@ -122,9 +135,7 @@ class MirrorStore:
         if appended == 0:
             fs.delete_own(self.spark, stage)
             return 0
-        quarantine = commit_time_quarantine_rows(
-            landed.where(F.col("file_path").startswith(f"raw/{self.schema}/"))
-        ).join(staged.select(F.col("src_file").alias("file_path")).distinct(), "file_path", "left_semi")
+        quarantine = quarantined(staged)
         quarantine.write.parquet(f"{self.quarantine_path}/load_id={load_id}")
         fs.rename(self.spark, stage, target)
         return appended
