@@ -41,15 +41,23 @@ def file_row_payload(image: Column, op: Column, commit_ts: Column) -> Column:
     return F.when(meta == F.lit("{}"), body).when(body == F.lit("{}"), meta).otherwise(joined)
 
 
-def raw_envelope(landed: DataFrame, schema: str = "ecommerce", batch_minutes: int = 10) -> DataFrame:
+def raw_envelope(
+    landed: DataFrame, schema: str = "ecommerce", batch_minutes: int = 10, positions_once: bool = True
+) -> DataFrame:
     """Wrap landed rows of one capture schema into raw-log rows.
 
     ``loaded_at`` is the end of the ``batch_minutes`` window holding the
     row's landing time, so every load batch is a fixed, replayable window.
     Rows of other schemas (such as a replay cursor captured by mistake) are
     not loaded; tables the mirrors do not know are kept.
+
+    ``positions_once=False`` skips removing copies of a position.  Merges may
+    use it: copies are identical, so the winner of a key and batch is the
+    same, and the full shuffle of every landed row is saved.
     """
-    rows = distinct_positions(landed.where(F.col("file_path").startswith(f"raw/{schema}/")))
+    rows = landed.where(F.col("file_path").startswith(f"raw/{schema}/"))
+    if positions_once:
+        rows = distinct_positions(rows)
     return rows.select(
         path_table("file_path").alias("src_table"),
         F.coalesce(F.col("Op"), F.lit("I")).alias("op"),

@@ -30,6 +30,12 @@ def raw_log(spark: SparkSession, root: str) -> DataFrame:
     return raw_envelope(read_landed(spark, root), CAPTURE_SCHEMA, BATCH_MINUTES)
 
 
+def mirror_log(spark: SparkSession, root: str) -> DataFrame:
+    """The raw log as the merges read it: copies of a landed position are kept,
+    since they cannot change a winner."""
+    return raw_envelope(read_landed(spark, root), CAPTURE_SCHEMA, BATCH_MINUTES, positions_once=False)
+
+
 def table_events(raw: DataFrame, table: str, strict: bool = True) -> DataFrame:
     return decode_payload(route_by_table(raw, table), SHOP_SPECS[table], strict=strict)
 
@@ -43,7 +49,7 @@ def build_mirror(
 ) -> DataFrame:
     """One mirror after every batch (or every batch ending at or before ``upto``)."""
     spec = SHOP_SPECS[table]
-    raw = raw if raw is not None else raw_log(spark, root)
+    raw = raw if raw is not None else mirror_log(spark, root)
     events = table_events(raw, table)
     if upto is not None:
         events = events.where(F.col("loaded_at") <= F.lit(upto).cast("timestamp_ntz"))
@@ -53,7 +59,7 @@ def build_mirror(
 
 
 def build_mirrors(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    raw = raw_log(spark, root)
+    raw = mirror_log(spark, root)
     return {t: build_mirror(spark, root, t, raw=raw) for t in SHOP_SPECS}
 
 

@@ -18,7 +18,7 @@ from tidewater.plans import mirrors
 
 
 def _live(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    raw = mirrors.raw_log(spark, root)
+    raw = mirrors.mirror_log(spark, root)
     return {
         t: live_rows(mirrors.build_mirror(spark, root, t, raw=raw))
         for t in ("orders", "order_items", "customers", "sellers")

@@ -144,7 +144,7 @@ def sold_lines(items: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def _sold(spark: SparkSession, root: str) -> tuple[DataFrame, dict[str, DataFrame]]:
-    raw = mirrors.raw_log(spark, root)
+    raw = mirrors.mirror_log(spark, root)
     m = {t: mirrors.build_mirror(spark, root, t, raw=raw) for t in SHOP_SPECS}
     return sold_lines(m["order_items"], m["orders"]), m
 
@@ -196,7 +196,7 @@ def seller_revenue_rank(spark: SparkSession, root: str, k: int = 100) -> DataFra
 
 def repeat_customers(spark: SparkSession, root: str) -> DataFrame:
     """People with more than one live order, across their customer ids."""
-    raw = mirrors.raw_log(spark, root)
+    raw = mirrors.mirror_log(spark, root)
     orders = live_rows(mirrors.build_mirror(spark, root, "orders", raw=raw))
     customers = live_rows(mirrors.build_mirror(spark, root, "customers", raw=raw))
     joined = orders.select("order_id", "customer_id", "order_purchase_timestamp").join(
@@ -216,7 +216,7 @@ def repeat_customers(spark: SparkSession, root: str) -> DataFrame:
 
 def orphan_children(spark: SparkSession, root: str) -> DataFrame:
     """Live items and payments whose order is tombstoned or missing in the mirror."""
-    raw = mirrors.raw_log(spark, root)
+    raw = mirrors.mirror_log(spark, root)
     orders = mirrors.build_mirror(spark, root, "orders", raw=raw)
     order_state = (
         orders.where(F.col("order_id").isNotNull())

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators import capture, mutate, relations, split
@@ -118,7 +118,7 @@ DELIVER_TIME = dt.datetime(2025, 7, 1, 0, 0, 0)
 
 
 def _live_end(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    raw = mirrors.raw_log(spark, root)
+    raw = mirrors.mirror_log(spark, root)
     return {
         t: live_rows(mirrors.build_mirror(spark, root, t, raw=raw)).drop("_synced_at", "_deleted")
         for t in ("orders", "order_items", "order_payments")
@@ -153,18 +153,26 @@ def demo_order_deliver(spark: SparkSession, root: str, now: dt.datetime = DELIVE
 
 
 def demo_delete_events(removed: dict[str, DataFrame], commit_ts: dt.datetime) -> DataFrame:
-    """D change events (full last image as JSON) for every deleted row, children first."""
+    """D change events for every deleted row, as landed change rows.
+
+    Children come first: their files sort before the parent's and are written
+    with an earlier commit time, so a consumer applies them first.
+    """
     order = {"order_items": 0, "order_payments": 1, "orders": 2}
+    stamp = F.lit(commit_ts).cast("timestamp_ntz")
+    # Row positions within each file: the rows of the deleted orders only, so
+    # the unpartitioned window is bounded by what was deleted.
     return mutate.union_all(
         [
             df.select(
-                F.lit(t).alias("src_table"),
-                F.lit(order[t]).alias("seq"),
+                F.lit(f"raw/{mirrors.CAPTURE_SCHEMA}/{t}/{commit_ts:%Y/%m/%d}/{commit_ts:%Y%m%d-%H%M%S}{order[t]:03d}-delete.parquet").alias("file_path"),
+                (F.row_number().over(Window.orderBy(*SHOP_SPECS[t].key)) - 1).cast("bigint").alias("row_index"),
+                stamp.alias("landed_at"),
                 F.lit("D").alias("Op"),
-                F.lit(capture.commit_text(commit_ts)).alias("dms_commit_ts"),
+                F.lit(capture.commit_text(commit_ts + dt.timedelta(microseconds=order[t]))).alias("dms_commit_ts"),
                 F.to_json(F.struct(*SHOP_SPECS[t].column_names), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}).alias("row_image"),
             )
-            for t, df in removed.items()
+            for t, df in sorted(removed.items(), key=lambda kv: order[kv[0]])
         ]
     )
 
@@ -174,4 +182,7 @@ def demo_order_delete(spark: SparkSession, root: str) -> DataFrame:
     tables = _live_end(spark, root)
     keys = newest_demo_of(tables["orders"]).select("order_id")
     _, removed = mutate.cascade_delete(tables, SHOP_SPECS, "orders", keys)
+    from tidewater.session import new_work_dir
+
+    demo_delete_events(removed, DELIVER_TIME).write.parquet(f"{new_work_dir(spark, 'demo_order_delete')}/landed_changes.parquet")
     return _row_keys(removed, {t: t for t in removed})
