@@ -131,3 +131,21 @@ def test_merge_plan_reduces_before_the_shuffle(spark):
     plan = latest_per_key(events, ORDERS.key)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_broadcast_merge_equals_shuffled_merge(spark, sf001):
+    from tests.compare import spark_rows
+    from tidewater.operators.merge import mirror_from_snapshot
+    from tidewater.plans import mirrors
+    from tidewater.sources.shop import read_snapshot
+
+    for table in ("orders", "sellers", "order_items"):
+        spec = SHOP_SPECS[table]
+        events = mirrors.table_events(mirrors.mirror_log(spark, sf001), table)
+        winners = latest_per_key(events, spec.key)
+        start = mirror_from_snapshot(read_snapshot(spark, sf001, table), spec, T0)
+        shuffled = merge_winners(start, winners, spec)
+        broadcast = merge_winners(start, winners, spec, broadcast_pending=True)
+        assert spark_rows(broadcast) == spark_rows(shuffled)
+        plan = broadcast._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "FullOuter" not in plan

@@ -38,9 +38,11 @@ from tidewater.sources import fs
 from tidewater.sources.shop import read_landed, read_snapshots
 from tidewater.specs import SHOP_SPECS, TableSpec
 
-# Touched keys at or below this count are broadcast into the merge, so the
-# mirror is streamed and not shuffled; above it both sides are shuffled.
+# Pending winners are broadcast into the merge, so the mirror is streamed and
+# not shuffled, only when they are at most this many rows and at most this
+# share of the mirror; otherwise both sides are shuffled.
 BROADCAST_KEYS = 2_000_000
+BROADCAST_SHARE = 0.02
 
 
 class MergeFailed(RuntimeError):
@@ -53,7 +55,6 @@ class MergeFailed(RuntimeError):
 @dataclass
 class SyncResult:
     loaded_rows: int = 0
-    merged_batches: int = 0
     last_batch: dt.datetime | None = None
     failed_batch: dt.datetime | None = None
     error: str | None = None
@@ -72,6 +73,24 @@ def quarantined(raw: DataFrame) -> DataFrame:
     )
 
 
+def table_winners(raw: DataFrame, specs: dict[str, TableSpec]) -> DataFrame:
+    """The winning raw row per table, key and load batch, for all tables at once.
+
+    The key is each table's key columns, typed, as one JSON array: NULL parts
+    stay distinct from each other exactly as typed columns would.
+    """
+    v = F.parse_json("payload")
+    key = None
+    for name, spec in specs.items():
+        parts = F.to_json(F.array(*[F.variant_get(v, F.lit(f"$.{c}"), spec.type_of(c)).cast("string") for c in spec.key]))
+        cond = F.col("src_table") == F.lit(name)
+        key = F.when(cond, parts) if key is None else key.when(cond, parts)
+    ranked = raw.withColumn("_pk", key).withColumn(
+        "commit_ts", commit_time(F.get_json_object("payload", "$.dms_commit_ts"))
+    )
+    return latest_per_key(ranked, ["src_table", "_pk"]).select(*RAW_COLUMNS)
+
+
 class MirrorStore:
     """Raw log, quarantine, mirror versions and manifests below one folder."""
 
@@ -156,11 +175,14 @@ class MirrorStore:
     def publish(self, tables: dict[str, str], last_batch: dt.datetime | None) -> dict:
         cur = self.manifest()
         seq = cur["seq"] + 1
+        # Row counts of the new versions come from the Parquet footers.
+        counts = {name: self.spark.read.parquet(path).count() for name, path in tables.items()}
         doc = {
             "seq": seq,
             "log": self.log_name,
             "last_batch": last_batch.isoformat() if last_batch else cur.get("last_batch"),
             "tables": {**cur["tables"], **tables},
+            "rows": {**cur.get("rows", {}), **counts},
         }
         tmp = f"{self.base}/manifests/_tmp-{uuid.uuid4().hex}.json"
         fs.write_text(self.spark, tmp, json.dumps(doc))
@@ -213,6 +235,7 @@ class MirrorStore:
             .groupBy("src_table")
             .agg(
                 F.count(F.lit(1)).alias("n"),
+                F.max("loaded_at").alias("hi"),
                 F.min(F.when(F.col("_bad"), F.col("loaded_at"))).alias("bad"),
             )
             .collect()
@@ -222,33 +245,35 @@ class MirrorStore:
         result.failed_batch = first_bad
         if first_bad is not None:
             result.error = "a number in the batch does not cast to its column type"
-        batches = self.pending(upto).select("loaded_at")
-        if first_bad is not None:
-            batches = batches.where(F.col("loaded_at") < F.lit(first_bad).cast("timestamp_ntz"))
-        span = batches.agg(F.max("loaded_at").alias("hi"), F.count_distinct("loaded_at").alias("n")).first()
-        if span["hi"] is None:
+            pending = pending.where(F.col("loaded_at") < F.lit(first_bad).cast("timestamp_ntz"))
+            his = pending.groupBy("src_table").agg(F.count(F.lit(1)).alias("n"), F.max("loaded_at").alias("hi")).collect()
+        else:
+            his = stats
+        rows = {r["src_table"]: r["n"] for r in his if r["n"] > 0}
+        if not rows:
             return result
-        seq = self.manifest()["seq"] + 1
+        last = max(r["hi"] for r in his if r["n"] > 0)
+        # Winners of every table in one pass, staged and partitioned by table.
+        stage = self._stage()
+        table_winners(pending, self.specs).write.partitionBy("src_table").parquet(stage)
+        manifest = self.manifest()
+        seq = manifest["seq"] + 1
+        mirror_rows = manifest.get("rows", {})
         paths = {}
-        for name in sorted(r["src_table"] for r in stats if r["n"] > 0):
+        for name in sorted(rows):
             spec = self.specs[name]
-            ev = decode_payload(route_by_table(pending, name), spec)
-            if first_bad is not None:
-                ev = ev.where(F.col("loaded_at") < F.lit(first_bad).cast("timestamp_ntz"))
-            stage = self._stage()
-            latest_per_key(ev, spec.key).write.parquet(stage)
-            winners = self.spark.read.parquet(stage)
-            touched = winners.count()
-            if touched == 0:
-                continue
-            merged = merge_winners(self.mirror(name), winners, spec, broadcast_pending=touched <= BROADCAST_KEYS)
+            winners = decode_payload(
+                self.spark.read.schema(RAW_DDL).parquet(stage).where(F.col("src_table") == F.lit(name)), spec
+            )
+            # Winners are at most the table's pending rows, which bounds the broadcast.
+            small = rows[name] <= min(BROADCAST_KEYS, BROADCAST_SHARE * mirror_rows.get(name, 0))
+            merged = merge_winners(self.mirror(name), winners, spec, broadcast_pending=small)
             path = f"{self.base}/mirrors/{name}/v{seq}"
             merged.write.parquet(path)
             paths[name] = path
             result.touched.append(name)
-        self.publish(paths, span["hi"])
-        result.merged_batches = span["n"]
-        result.last_batch = span["hi"]
+        self.publish(paths, last)
+        result.last_batch = last
         return result
 
     def sync(self, landed: DataFrame, upto: dt.datetime | None = None) -> SyncResult:
