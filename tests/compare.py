@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import decimal
 import glob
 import math
@@ -31,8 +32,10 @@ def _norm(v):
         return round(float(v), 6)
     if isinstance(v, pd.Timestamp):
         return None if pd.isna(v) else v.to_pydatetime().replace(tzinfo=None).isoformat()
-    if hasattr(v, "isoformat"):
+    if isinstance(v, datetime.datetime):
         return v.isoformat()
+    if isinstance(v, datetime.date):
+        return datetime.datetime(v.year, v.month, v.day).isoformat()
     try:
         if pd.isna(v):
             return None

@@ -102,6 +102,75 @@ MIRROR_QUERY = {
 }
 
 
+def over_mirrors(select: str) -> str:
+    """A statement over all seven mirrors, as views m_<table>."""
+    views = ",\n".join(f"m_{t} AS ({mirror_sql(t) if t != 'orders' else sql('mirror_orders')})" for t in MIRROR_QUERY)
+    return f"WITH {views}\n{select}"
+
+
+SOLD = """sold AS (
+  SELECT i.order_id, i.product_id, i.seller_id, i.price, i.freight_value, o.order_purchase_timestamp
+  FROM m_order_items i JOIN m_orders o ON i.order_id = o.order_id
+  WHERE NOT i._deleted AND NOT o._deleted AND o.order_status IS DISTINCT FROM 'canceled'
+    AND o.order_status IS DISTINCT FROM 'unavailable')"""
+
+
+def analytics() -> dict[str, str]:
+    return {
+        "daily_revenue": over_mirrors(f""", {SOLD}
+SELECT CAST(order_purchase_timestamp AS DATE) AS purchase_date, count(DISTINCT order_id) AS orders, count(*) AS items,
+       CAST(sum(price) AS DECIMAL(18,2)) AS revenue, CAST(sum(freight_value) AS DECIMAL(18,2)) AS freight
+FROM sold GROUP BY 1"""),
+        "category_revenue": over_mirrors(f""", {SOLD}
+SELECT p.product_category_name, c.product_category_name_english AS category_english,
+       CAST(sum(price) AS DECIMAL(18,2)) AS revenue, count(*) AS items, count(DISTINCT s.order_id) AS orders
+FROM sold s
+LEFT JOIN (SELECT * FROM m_products WHERE NOT _deleted) p ON s.product_id = p.product_id
+LEFT JOIN (SELECT * FROM m_product_category_name_translation WHERE NOT _deleted) c
+  ON p.product_category_name = c.product_category_name
+GROUP BY 1, 2"""),
+        "seller_revenue_rank": over_mirrors(f""", {SOLD},
+per AS (SELECT seller_id, CAST(sum(price) AS DECIMAL(18,2)) AS revenue, count(*) AS items, count(DISTINCT order_id) AS orders
+        FROM sold WHERE seller_id IS NOT NULL GROUP BY 1),
+ranked AS (SELECT *, CAST(rank() OVER (ORDER BY revenue DESC) AS INTEGER) AS rnk FROM per)
+SELECT r.seller_id, s.seller_state, r.revenue, r.items, r.orders, r.rnk
+FROM ranked r LEFT JOIN (SELECT * FROM m_sellers WHERE NOT _deleted AND seller_id IS NOT NULL) s ON r.seller_id = s.seller_id
+WHERE rnk <= 100"""),
+        "repeat_customers": over_mirrors("""
+SELECT c.customer_unique_id, count(DISTINCT o.customer_id) AS customer_ids, count(*) AS orders,
+       min(o.order_purchase_timestamp) AS first_purchase, max(o.order_purchase_timestamp) AS last_purchase
+FROM (SELECT * FROM m_orders WHERE NOT _deleted) o
+JOIN (SELECT * FROM m_customers WHERE NOT _deleted) c ON o.customer_id = c.customer_id
+GROUP BY 1 HAVING count(*) >= 2"""),
+        "orphan_children": over_mirrors("""
+, st AS (SELECT order_id, max(CASE WHEN _deleted THEN 0 ELSE 1 END) AS live FROM m_orders WHERE order_id IS NOT NULL GROUP BY 1)
+SELECT 'order_items' AS table_name, i.order_id || '|' || CAST(i.order_item_id AS VARCHAR) AS row_key,
+       CASE WHEN st.live = 0 THEN 'order_deleted' ELSE 'order_missing' END AS reason
+FROM m_order_items i LEFT JOIN st ON i.order_id = st.order_id
+WHERE NOT i._deleted AND (st.live IS NULL OR st.live = 0)
+UNION ALL
+SELECT 'order_payments', p.order_id || '|' || CAST(p.payment_sequential AS VARCHAR),
+       CASE WHEN st.live = 0 THEN 'order_deleted' ELSE 'order_missing' END
+FROM m_order_payments p LEFT JOIN st ON p.order_id = st.order_id
+WHERE NOT p._deleted AND (st.live IS NULL OR st.live = 0)""".replace("\n, st AS", ", st AS", 1)),
+        "order_lifecycle_durations": over_mirrors("""
+SELECT CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS purchase_month, count(*) AS orders,
+       avg(epoch_us(order_approved_at) - epoch_us(order_purchase_timestamp)) / 3600e6 AS avg_approval_hours,
+       avg(epoch_us(order_delivered_carrier_date) - epoch_us(order_approved_at)) / 86400e6 AS avg_carrier_days,
+       avg(epoch_us(order_delivered_customer_date) - epoch_us(order_delivered_carrier_date)) / 86400e6 AS avg_delivery_days,
+       count(*) FILTER (WHERE order_delivered_customer_date <= order_estimated_delivery_date)
+         / count(order_delivered_customer_date) AS on_time_share
+FROM m_orders WHERE NOT _deleted AND order_status = 'delivered'
+GROUP BY 1"""),
+        "tombstone_age_report": over_mirrors("\n" + "\nUNION ALL\n".join(
+            f"SELECT '{t}' AS src_table, count(*) AS tombstones, min(_synced_at) AS oldest_synced_at, "
+            f"max(_synced_at) AS newest_synced_at, count(*) FILTER (WHERE _synced_at < TIMESTAMP '2025-06-24 00:00:00') AS older_than_7d "
+            f"FROM m_{t} WHERE _deleted HAVING count(*) > 0"
+            for t in MIRROR_QUERY
+        )),
+    }
+
+
 def statements() -> dict[str, str]:
     names = [
         "mirror_orders", "event_counts", "change_file_listing", "change_volume_by_hour", "key_change_history",
@@ -111,6 +180,7 @@ def statements() -> dict[str, str]:
     out = {n: sql(n) for n in names}
     for t in ("customers", "sellers", "products", "product_category_name_translation", "order_items", "order_payments"):
         out[MIRROR_QUERY[t]] = mirror_sql(t)
+    out.update(analytics())
     out["live_status_counts"] = over_orders_mirror(
         "SELECT order_status, count(*) AS cnt FROM m WHERE NOT _deleted GROUP BY 1 ORDER BY cnt DESC, order_status"
     )

@@ -135,7 +135,9 @@ def tombstone_age_report(spark: SparkSession, root: str, cutoff: dt.datetime = T
 
 def sold_lines(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Live item rows whose order is live and neither canceled nor unavailable."""
-    sold_orders = live_rows(orders).where(~F.col("order_status").isin(UNSOLD_STATUSES)).select(
+    # A NULL status is not exactly one of the unsold statuses, so it counts as sold.
+    unsold = F.coalesce(F.col("order_status").isin(UNSOLD_STATUSES), F.lit(False))
+    sold_orders = live_rows(orders).where(~unsold).select(
         "order_id", "order_purchase_timestamp"
     )
     return live_rows(items).select("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value").join(
