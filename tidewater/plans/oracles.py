@@ -34,7 +34,7 @@ def _on(key: list[str], a: str, b: str) -> str:
     return " AND ".join(f"{a}.{k} = {b}.{k}" for k in key)
 
 
-def mirror_sql(table: str) -> str:
+def mirror_sql(table: str, upto: str | None = None) -> str:
     """The mirror of one table after every landed change, in closed form.
 
     Per 10-minute landing window the newest event of each key wins; the last
@@ -56,12 +56,13 @@ def mirror_sql(table: str) -> str:
     kl = ", ".join(key)
     return f"""
 WITH landed AS (SELECT DISTINCT * FROM landed_changes WHERE file_path LIKE 'raw/ecommerce/{table}/%'),
-ev AS (
+ev0 AS (
   SELECT {ev_cols},
     coalesce(Op, 'I') AS op, {COMMIT_TS_SQL} AS commit_ts, file_path, row_index,
     time_bucket(INTERVAL 10 MINUTE, landed_at, TIMESTAMP '2000-01-01') + INTERVAL 10 MINUTE AS batch
   FROM landed
 ),
+ev AS (SELECT * FROM ev0 {"WHERE batch <= TIMESTAMP '" + upto + "'" if upto else ""}),
 w AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {kl}, batch
     ORDER BY commit_ts DESC NULLS FIRST, file_path DESC, row_index DESC) AS rn FROM ev) WHERE rn = 1
@@ -171,6 +172,147 @@ GROUP BY 1"""),
     }
 
 
+KEYED = """pos AS (SELECT DISTINCT * FROM landed_changes WHERE file_path LIKE 'raw/ecommerce/%'),
+ch AS (
+  SELECT regexp_extract(file_path, '^raw/[^/]+/([^/]+)/', 1) AS src_table, * FROM pos
+),
+keyed AS (
+  SELECT src_table,
+         CASE src_table
+           WHEN 'customers' THEN json_extract_string(row_image, '$.customer_id')
+           WHEN 'sellers' THEN json_extract_string(row_image, '$.seller_id')
+           WHEN 'products' THEN json_extract_string(row_image, '$.product_id')
+           WHEN 'product_category_name_translation' THEN json_extract_string(row_image, '$.product_category_name')
+           WHEN 'orders' THEN json_extract_string(row_image, '$.order_id')
+           WHEN 'order_items' THEN json_extract_string(row_image, '$.order_id') || '|' || json_extract_string(row_image, '$.order_item_id')
+           WHEN 'order_payments' THEN json_extract_string(row_image, '$.order_id') || '|' || json_extract_string(row_image, '$.payment_sequential')
+         END AS row_key,
+         coalesce(Op, 'I') AS op, COMMIT_TS AS commit_ts, file_path AS src_file, row_index AS src_row, landed_at,
+         time_bucket(INTERVAL 10 MINUTE, landed_at, TIMESTAMP '2000-01-01') + INTERVAL 10 MINUTE AS batch_time
+  FROM ch
+  WHERE src_table IN ('customers', 'sellers', 'products', 'product_category_name_translation', 'orders', 'order_items', 'order_payments')
+)"""
+
+
+def _keyed() -> str:
+    return KEYED.replace("COMMIT_TS", COMMIT_TS_SQL)
+
+
+SNAP_KEYS = """snap AS (
+  SELECT 'customers' AS src_table, customer_id AS row_key FROM shop_customers UNION
+  SELECT 'sellers', seller_id FROM shop_sellers UNION
+  SELECT 'products', product_id FROM shop_products UNION
+  SELECT 'product_category_name_translation', product_category_name FROM category_names UNION
+  SELECT 'orders', order_id FROM shop_orders UNION
+  SELECT 'order_items', order_id || '|' || CAST(order_item_id AS VARCHAR) FROM order_lines UNION
+  SELECT 'order_payments', order_id || '|' || CAST(payment_sequential AS VARCHAR) FROM payments
+)"""
+
+HISTORY = """w AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY src_table, row_key, batch_time
+    ORDER BY commit_ts DESC NULLS FIRST, src_file DESC, src_row DESC) AS rn FROM keyed) WHERE rn = 1
+),
+h AS (
+  SELECT w.*,
+    w.row_key IS NOT NULL AND (s.row_key IS NOT NULL OR coalesce(max(CASE WHEN op <> 'D' THEN 1 ELSE 0 END) OVER (
+      PARTITION BY w.src_table, w.row_key ORDER BY batch_time ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) = 1) AS present,
+    lag(op) OVER (PARTITION BY w.src_table, w.row_key ORDER BY batch_time) AS prev_op
+  FROM w LEFT JOIN snap s ON w.src_table = s.src_table AND w.row_key = s.row_key
+),
+hh AS (SELECT *, present AND coalesce(prev_op = 'D', false) AS deleted_before, present OR op <> 'D' AS applied FROM h)"""
+
+
+def history() -> dict[str, str]:
+    base = f"WITH {_keyed()},\n{SNAP_KEYS},\n{HISTORY}\n"
+    return {
+        "merge_batch_stats": f"""WITH {_keyed()},
+{SNAP_KEYS},
+{HISTORY},
+ev AS (SELECT batch_time, src_table, count(*) AS events FROM keyed GROUP BY ALL),
+st AS (
+  SELECT batch_time, src_table, count(*) AS winners,
+    count(*) FILTER (WHERE op <> 'D' AND NOT present) AS inserted,
+    count(*) FILTER (WHERE op <> 'D' AND present) AS updated,
+    count(*) FILTER (WHERE op = 'D' AND present) AS tombstoned,
+    count(*) FILTER (WHERE op = 'D' AND NOT present) AS ignored_deletes,
+    count(*) FILTER (WHERE op <> 'D' AND present AND deleted_before) AS revived
+  FROM hh GROUP BY ALL)
+SELECT ev.batch_time, ev.src_table, events, winners, inserted, updated, tombstoned, ignored_deletes, revived
+FROM ev JOIN st USING (batch_time, src_table)""",
+        "revived_keys": base + """
+SELECT src_table, row_key,
+  count(*) FILTER (WHERE op = 'D' AND present) AS times_deleted,
+  count(*) FILTER (WHERE op <> 'D' AND present AND deleted_before) AS times_revived,
+  max(batch_time) FILTER (WHERE op <> 'D' AND present AND deleted_before) AS last_revived_at,
+  coalesce(arg_max(op, batch_time) FILTER (WHERE applied) = 'D', false) AS final_deleted
+FROM hh WHERE row_key IS NOT NULL GROUP BY ALL
+HAVING count(*) FILTER (WHERE op <> 'D' AND present AND deleted_before) > 0""",
+        "late_event_report": f"""WITH {_keyed()},
+c AS (SELECT * FROM keyed WHERE row_key IS NOT NULL AND commit_ts IS NOT NULL),
+pb AS (SELECT src_table, row_key, batch_time, max(commit_ts) AS bmax FROM c GROUP BY ALL),
+pr AS (SELECT src_table, row_key, batch_time, max(bmax) OVER (PARTITION BY src_table, row_key ORDER BY batch_time
+         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newer_commit_ts FROM pb)
+SELECT c.src_table, c.row_key, src_file, src_row, c.batch_time, commit_ts, newer_commit_ts
+FROM c JOIN pr USING (src_table, row_key, batch_time) WHERE newer_commit_ts > commit_ts""",
+        "hot_keys_topk": f"""WITH {_keyed()},
+n AS (SELECT src_table, row_key, count(*) AS events FROM keyed GROUP BY ALL)
+SELECT * FROM (SELECT *, CAST(rank() OVER (ORDER BY events DESC) AS INTEGER) AS rnk FROM n) WHERE rnk <= 10""",
+    }
+
+
+def landing() -> dict[str, str]:
+    pos = "(SELECT DISTINCT * FROM landed_changes WHERE file_path LIKE 'raw/ecommerce/%')"
+    tbl = "regexp_extract(file_path, '^raw/[^/]+/([^/]+)/', 1)"
+    return {
+        "change_volume_anomalies": f"""WITH hourly AS (
+  SELECT {tbl} AS src_table, date_trunc('hour', landed_at) AS hour_start, count(*) AS events FROM {pos} GROUP BY ALL),
+span AS (SELECT src_table, min(hour_start) AS lo, max(hour_start) AS hi FROM hourly GROUP BY 1),
+grid AS (SELECT src_table, unnest(generate_series(lo, hi, INTERVAL 1 HOUR)) AS hour_start FROM span),
+full_ AS (SELECT g.src_table, g.hour_start, coalesce(h.events, 0) AS events FROM grid g LEFT JOIN hourly h USING (src_table, hour_start)),
+stats AS (SELECT src_table, avg(events) AS mean, stddev_pop(events) AS stddev FROM full_ GROUP BY 1)
+SELECT src_table, hour_start, events, mean, stddev FROM full_ JOIN stats USING (src_table) WHERE events > mean + 3 * stddev""",
+        "schema_drift_report": f"""WITH k AS (
+  SELECT {tbl} AS src_table, unnest(json_keys(row_image)) AS column_name, landed_at FROM {pos}),
+known AS (SELECT * FROM (VALUES {", ".join(f"('{t}', '{c}')" for t, spec in _specs().items() for c in spec.column_names)}) AS v(src_table, column_name))
+SELECT src_table, column_name, count(*) AS rows, min(landed_at) AS first_landed_at
+FROM k ANTI JOIN known USING (src_table, column_name) GROUP BY ALL""",
+        "connector_redelivery_dedupe": "SELECT DISTINCT * FROM connector_messages",
+        "select_tables": "SELECT * FROM landed_changes WHERE regexp_extract(file_path, '^raw/([^/]+)/', 1) = 'ecommerce' AND " + tbl + " LIKE '%'",
+    }
+
+
+def _specs():
+    from tidewater.specs import SHOP_SPECS
+
+    return SHOP_SPECS
+
+
+def source() -> dict[str, str]:
+    rank = "row_number() OVER (ORDER BY order_purchase_timestamp ASC NULLS LAST, order_id)"
+    cut = "(SELECT count(*) * 70 // 100 FROM shop_orders)"
+    return {
+        "full_load_events": "SELECT 'I' AS Op, '2025-05-01 00:00:00.000000' AS dms_commit_ts, * FROM shop_orders",
+        "initial_state": f"""SELECT order_id, customer_id, 'processing' AS order_status, order_purchase_timestamp, order_approved_at,
+       CAST(NULL AS TIMESTAMP) AS order_delivered_carrier_date, CAST(NULL AS TIMESTAMP) AS order_delivered_customer_date,
+       order_estimated_delivery_date
+FROM (SELECT *, {rank} AS rk FROM shop_orders) WHERE rk > {cut}""",
+        "cascade_delete": """WITH gone AS (SELECT order_id FROM shop_orders ORDER BY order_purchase_timestamp DESC NULLS LAST, order_id LIMIT 100)
+SELECT 'shop_orders' AS table_name, order_id AS row_key FROM shop_orders WHERE order_id IN (SELECT order_id FROM gone)
+UNION ALL SELECT 'order_lines', order_id || '|' || CAST(order_item_id AS VARCHAR) FROM order_lines WHERE order_id IN (SELECT order_id FROM gone)
+UNION ALL SELECT 'payments', order_id || '|' || CAST(payment_sequential AS VARCHAR) FROM payments WHERE order_id IN (SELECT order_id FROM gone)""",
+        "referential_subset": """WITH o AS (SELECT * FROM shop_orders WHERE starts_with(order_id, '0')),
+l AS (SELECT * FROM order_lines WHERE order_id IN (SELECT order_id FROM o)),
+p AS (SELECT * FROM payments WHERE order_id IN (SELECT order_id FROM o))
+SELECT 'shop_orders' AS table_name, order_id AS row_key FROM o
+UNION ALL SELECT 'order_lines', order_id || '|' || CAST(order_item_id AS VARCHAR) FROM l
+UNION ALL SELECT 'payments', order_id || '|' || CAST(payment_sequential AS VARCHAR) FROM p
+UNION ALL SELECT 'shop_customers', customer_id FROM shop_customers WHERE customer_id IN (SELECT customer_id FROM o)
+UNION ALL SELECT 'shop_products', product_id FROM shop_products WHERE product_id IN (SELECT product_id FROM l)
+UNION ALL SELECT 'shop_sellers', seller_id FROM shop_sellers WHERE seller_id IN (SELECT seller_id FROM l)
+UNION ALL SELECT 'category_names', product_category_name FROM category_names""",
+    }
+
+
 def statements() -> dict[str, str]:
     names = [
         "mirror_orders", "event_counts", "change_file_listing", "change_volume_by_hour", "key_change_history",
@@ -181,6 +323,10 @@ def statements() -> dict[str, str]:
     for t in ("customers", "sellers", "products", "product_category_name_translation", "order_items", "order_payments"):
         out[MIRROR_QUERY[t]] = mirror_sql(t)
     out.update(analytics())
+    out.update(history())
+    out.update(landing())
+    out.update(source())
+    out["mirror_point_in_time"] = mirror_sql("orders", upto="2025-06-01 00:00:00")
     out["live_status_counts"] = over_orders_mirror(
         "SELECT order_status, count(*) AS cnt FROM m WHERE NOT _deleted GROUP BY 1 ORDER BY cnt DESC, order_status"
     )
