@@ -6,4 +6,4 @@ merged into soft-deleting mirror tables.  Everything is expressed with the
 DataFrame API so Catalyst can prune, push down and plan the shuffles.
 """
 
-__all__ = ["specs"]
+__version__ = "0.1.0"

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions import commit_time
-from tidewater.operators.decode import decode_errors, decode_payload, route_by_table
+from tidewater.operators.decode import decode_errors, decode_payload
 from tidewater.operators.envelope import RAW_COLUMNS, RAW_DDL, raw_envelope
 from tidewater.operators.latest import latest_per_key
 from tidewater.operators.merge import create_mirror, merge_winners, mirror_from_snapshot
