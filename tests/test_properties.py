@@ -298,3 +298,19 @@ def test_status_transitions_equal_per_order_window(spark, request, root_fixture)
         F.col("f").alias("from_status"), F.col("order_status").alias("to_status")
     ).agg(F.count(F.lit(1)).alias("transitions"), F.count_distinct("order_id").alias("orders"))
     assert spark_rows(order_history.order_status_transitions(spark, root)) == spark_rows(brute)
+
+
+def test_load_without_ledger_entry_is_still_known(spark, sf001):
+    from tidewater.sources import fs
+    from tidewater.session import new_work_dir
+
+    store = sync.MirrorStore(spark, new_work_dir(spark, "ledger_repair"))
+    landed = read_landed(spark, sf001)
+    first = landed.where(F.col("landed_at") < F.lit(dt.datetime(2025, 6, 1)).cast("timestamp_ntz"))
+    store.ingest(first)
+    # As if the job stopped after the load was renamed in, before its ledger entry.
+    fs.rename(spark, f"{store.ledger_path}/load_id=0", f"{store.base}/_moved_ledger")
+    assert store.ingest(first) == 0
+    assert store.ingest(landed) > 0
+    log = store.read_log()
+    assert log.count() == log.select("src_file", "src_row").distinct().count() == mirrors.raw_log(spark, sf001).count()

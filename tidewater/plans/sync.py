@@ -8,6 +8,8 @@ Layout below the store's base folder:
   whole or not at all, and a repeated load id is skipped;
 * ``raw_log_quarantine/load_id=<n>/`` — loaded rows whose commit time is missing or
   unparsable (they still reach the merge, which orders them as newest);
+* ``raw_log_files/load_id=<n>/`` — the files of each load, checked before the
+  next load so a file is loaded once;
 * ``mirrors/<table>/v<seq>/`` — one folder per published version;
 * ``manifests/<seq>.json`` — which version of every table is current and the
   last merged batch.  A new manifest is written beside the old ones and
@@ -115,6 +117,27 @@ class MirrorStore:
     def log_path(self) -> str:
         return f"{self.base}/{self.log_name}"
 
+    @property
+    def ledger_path(self) -> str:
+        """One row per loaded file: far smaller than the log it guards."""
+        return f"{self.base}/{self.log_name}_files"
+
+    def loaded_files(self) -> DataFrame:
+        """Files already in the log."""
+        ledger_ids = {
+            int(n.split("=", 1)[1])
+            for n in fs.list_names(self.spark, self.ledger_path)
+            if n.startswith("load_id=") and fs.exists(self.spark, f"{self.ledger_path}/{n}/_SUCCESS")
+        }
+        missing = [i for i in self.load_ids() if i not in ledger_ids]
+        files = self.spark.createDataFrame([], "src_file string")
+        if ledger_ids:
+            paths = [f"{self.ledger_path}/load_id={i}" for i in sorted(ledger_ids)]
+            files = self.spark.read.schema("src_file string").parquet(*paths)
+        if missing:
+            files = files.unionByName(self.read_log().where(F.col("load_id").isin(missing)).select("src_file").distinct())
+        return files
+
     @property
     def quarantine_path(self) -> str:
         return f"{self.base}/{self.log_name}_quarantine"
@@ -145,8 +168,7 @@ class MirrorStore:
             return 0
         rows = raw_envelope(landed, self.schema, self.batch_minutes)
         if ids:
-            loaded = self.read_log().select("src_file").distinct()
-            rows = rows.join(loaded, "src_file", "left_anti")
+            rows = rows.join(self.loaded_files(), "src_file", "left_anti")
         stage = self._stage()
         rows.select(*RAW_COLUMNS).write.partitionBy("src_table").parquet(stage)
         staged = self.spark.read.schema(RAW_DDL).parquet(stage)
@@ -157,6 +179,10 @@ class MirrorStore:
         quarantine = quarantined(staged)
         quarantine.write.parquet(f"{self.quarantine_path}/load_id={load_id}")
         fs.rename(self.spark, stage, target)
+        files = self.spark.read.schema(RAW_DDL).parquet(target).select("src_file").distinct()
+        # Written after the load is in place, so the ledger never names a file
+        # the log lacks; a load without its ledger entry is read from the log.
+        files.write.parquet(f"{self.ledger_path}/load_id={load_id}")
         return appended
 
     def read_quarantine(self) -> DataFrame:
