@@ -314,3 +314,30 @@ def test_load_without_ledger_entry_is_still_known(spark, sf001):
     assert store.ingest(landed) > 0
     log = store.read_log()
     assert log.count() == log.select("src_file", "src_row").distinct().count() == mirrors.raw_log(spark, sf001).count()
+
+
+def test_change_file_stream_loads_every_file_once(spark, sf0001):
+    from tidewater.session import new_work_dir
+    from tidewater.sources.change_files import change_file_sink
+
+    work = new_work_dir(spark, "change_file_stream")
+    landing = f"{work}/landing"
+    landed = read_landed(spark, sf0001).where(F.col("file_path").startswith("raw/ecommerce/"))
+    change_file_sink(spark, landed, landing)
+    store = sync.MirrorStore(spark, f"{work}/store")
+    streams.change_file_stream(spark, store, landing)
+    streams.change_file_stream(spark, store, landing)  # restart: nothing new
+    log = store.read_log()
+    assert log.count() == landed.count()
+    # Every file is new, so each written row is loaded once, with its op and image.
+    table = F.regexp_extract("file_path", r"^raw/[^/]+/([^/]+)/", 1).alias("src_table")
+    assert spark_rows(log.groupBy("src_table", "op").count()) == spark_rows(
+        landed.groupBy(table, F.coalesce("Op", F.lit("I")).alias("op")).count()
+    )
+    # Written files hold every landed row, copies included, each at its own position.
+    from tidewater.operators.envelope import raw_envelope
+
+    def keys(df):
+        return df.select("src_table", "op", F.get_json_object("payload", "$.order_id").alias("k"))
+
+    assert spark_rows(keys(log)) == spark_rows(keys(raw_envelope(landed, positions_once=False)))

@@ -105,6 +105,52 @@ def change_file_scan(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+# A URI scheme and its slashes ("file:///", "s3a://"), replaced by one "/".
+SCHEME = r"^[a-zA-Z][a-zA-Z0-9+.-]*:/+"
+
+
+def _plain(path: str) -> str:
+    return re.sub(SCHEME, "/", path)
+
+
+def landed_from_files(spark: SparkSession, root: str, paths: list[str]) -> DataFrame:
+    """Change files as landed rows: path relative to ``root`` as ``raw/...``,
+    position in the file, arrival time, Op, commit time and the row image.
+
+    Files are grouped by their table folder and each group is read with
+    ``mergeSchema``, so tables with different columns, or a column added
+    later, read correctly.  ``paths`` is one micro-batch of file names, so the
+    list is bounded by the trigger size.
+    """
+    base = _plain(root.rstrip("/"))
+    groups: dict[str, list[str]] = {}
+    for p in paths:
+        rel = _plain(p)[len(base) + 1 :]
+        folder = "/".join(rel.split("/")[:2])
+        groups.setdefault(folder, []).append(p)
+    frames = []
+    for folder, files in sorted(groups.items()):
+        df = spark.read.option("mergeSchema", "true").parquet(*files)
+        image = [c for c in df.columns if c not in ("Op", "dms_commit_ts")]
+        op = F.col("Op") if "Op" in df.columns else F.lit(None).cast("string")
+        ts = F.col("dms_commit_ts") if "dms_commit_ts" in df.columns else F.lit(None).cast("string")
+        plain = F.regexp_replace(F.col("_metadata.file_path"), SCHEME, "/")
+        frames.append(
+            df.select(
+                F.concat(F.lit("raw/"), F.substring(plain, len(base) + 2, 1 << 20)).alias("file_path"),
+                F.col("_metadata.row_index").alias("row_index"),
+                F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+                op.alias("Op"),
+                ts.cast("string").alias("dms_commit_ts"),
+                F.to_json(F.struct(*image), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}).alias("row_image"),
+            )
+        )
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def change_file_write(spark: SparkSession, root: str) -> DataFrame:
     """Landed rows written back as change files and read back unchanged."""
     from tidewater.session import new_work_dir

@@ -80,6 +80,35 @@ def incremental_ingest_stream(spark: SparkSession, root: str) -> DataFrame:
     return store.read_log().select(*RAW_COLUMNS)
 
 
+def change_file_stream(spark: SparkSession, store: MirrorStore, landing: str) -> None:
+    """Load new Parquet change files under ``landing/<schema>/<table>/`` into the raw log.
+
+    Only file paths are streamed (the binary content is never read), so one
+    checkpoint covers every table, including tables and columns that appear
+    later.  Each micro-batch reads its files per table folder and is loaded
+    as one commit under its batch id.
+    """
+    from tidewater.sources.change_files import landed_from_files
+
+    paths = (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.parquet")
+        .option("maxFilesPerTrigger", 1000)
+        .load(landing)
+        .select("path")
+    )
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        # One micro-batch of file names, bounded by maxFilesPerTrigger.
+        names = [r["path"] for r in batch.collect()]
+        if names:
+            store.ingest(landed_from_files(spark, landing, names), load_id=batch_id)
+
+    run_available(paths, load, f"{store.base}/checkpoints/change_files")
+
+
 # -- delivery of raw rows to the merges -----------------------------------------
 
 SECOND_LOAD_FROM = dt.datetime(2025, 6, 1, 0, 0, 0)
