@@ -341,3 +341,13 @@ def test_change_file_stream_loads_every_file_once(spark, sf0001):
         return df.select("src_table", "op", F.get_json_object("payload", "$.order_id").alias("k"))
 
     assert spark_rows(keys(log)) == spark_rows(keys(raw_envelope(landed, positions_once=False)))
+
+
+def test_freshness_and_quarantine_reports(spark, sf001):
+    fresh = reports.mirror_freshness(spark, sf001).collect()
+    assert {r["src_table"] for r in fresh} == set(SHOP_SPECS)
+    assert all(r["behind_seconds"] >= 0 for r in fresh)
+    q = reports.quarantine_by_table(spark, sf001)
+    unreadable = reports._changes(spark, sf001).where(F.col("commit_ts").isNull()).count()
+    totals = q.agg(F.sum("rows"), F.sum("winning_rows")).first()
+    assert totals[0] == unreadable and 0 <= totals[1] <= totals[0]
