@@ -351,3 +351,24 @@ def test_freshness_and_quarantine_reports(spark, sf001):
     unreadable = reports._changes(spark, sf001).where(F.col("commit_ts").isNull()).count()
     totals = q.agg(F.sum("rows"), F.sum("winning_rows")).first()
     assert totals[0] == unreadable and 0 <= totals[1] <= totals[0]
+
+
+def test_list_and_scan_change_files(spark, sf0001):
+    from tidewater.session import new_work_dir
+    from tidewater.sources.change_files import change_file_scan, change_file_sink, list_change_files
+
+    landing = f"{new_work_dir(spark, 'list_change_files')}/landing"
+    landed = read_landed(spark, sf0001)
+    change_file_sink(spark, landed, landing)
+    files = list_change_files(spark, landing)
+    tables = {(r["schema_name"], r["src_table"]) for r in files.select("schema_name", "src_table").distinct().collect()}
+    expected = {
+        (r[0], r[1])
+        for r in landed.select(
+            F.regexp_extract("file_path", r"^raw/([^/]+)/", 1), F.regexp_extract("file_path", r"^raw/[^/]+/([^/]+)/", 1)
+        ).distinct().collect()
+    }
+    assert tables == expected and files.where(F.col("length") <= 0).count() == 0
+    only_orders = change_file_scan(spark, landing, pattern=r"/orders/")
+    assert only_orders.select("src_table").distinct().collect()[0][0] == "orders"
+    assert only_orders.count() == landed.where(F.col("file_path").startswith("raw/ecommerce/orders/")).count()

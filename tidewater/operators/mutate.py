@@ -74,6 +74,19 @@ def cascade_delete(
     return remaining, removed
 
 
+def recently_synced(mirror: DataFrame, key: str, prefix: str) -> DataFrame:
+    """Mirror rows whose ``key`` starts with ``prefix``, tombstones included, last synced first."""
+    return mirror.where(F.col(key).startswith(prefix)).orderBy(F.col("_synced_at").desc(), F.col(key).asc())
+
+
+def newest_rows(df: DataFrame, predicate: Column, ts: str, key: list[str], k: int = 1) -> DataFrame:
+    """Top ``k`` rows matching ``predicate`` by ``ts`` descending (NULLs last), then key ascending.
+
+    Planned as a distributed take-ordered: each partition keeps its own top k.
+    """
+    return df.where(predicate).orderBy(F.col(ts).desc_nulls_last(), *[F.col(c).asc() for c in key]).limit(k)
+
+
 def key_text(spec: TableSpec) -> Column:
     """Key columns as text joined by '|'."""
     return F.concat_ws("|", *[F.col(c).cast("string") for c in spec.key])

@@ -78,11 +78,10 @@ def status_counts(live_orders: DataFrame) -> DataFrame:
 
 def demo_orders_synced(spark: SparkSession, root: str) -> DataFrame:
     """Demo orders in the mirror, tombstones included, most recently synced first."""
-    return (
-        mirrors.mirror_orders(spark, root)
-        .where(F.col("order_id").startswith("demo"))
-        .select("order_id", "order_status", "_deleted", "_synced_at")
-        .orderBy(F.col("_synced_at").desc(), F.col("order_id").asc())
+    from tidewater.operators.mutate import recently_synced
+
+    return recently_synced(mirrors.mirror_orders(spark, root), "order_id", "demo").select(
+        "order_id", "order_status", "_deleted", "_synced_at"
     )
 
 

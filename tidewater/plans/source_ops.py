@@ -62,7 +62,7 @@ def referential_subset(spark: SparkSession, root: str, prefix: str = "0") -> Dat
 
 def latest_orders_keys(orders: DataFrame, k: int) -> DataFrame:
     """The k orders with the latest purchase time (NULLs last, ties by id)."""
-    return orders.orderBy(F.col("order_purchase_timestamp").desc_nulls_last(), F.col("order_id").asc()).limit(k).select("order_id")
+    return mutate.newest_rows(orders, F.lit(True), "order_purchase_timestamp", ["order_id"], k).select("order_id")
 
 
 def cascade_delete(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
@@ -126,11 +126,9 @@ def _live_end(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def newest_demo_of(orders: DataFrame, k: int = 1) -> DataFrame:
-    return (
-        orders.where(F.col("order_id").like(f"{DEMO_PREFIX}%"))
-        .orderBy(F.col("order_purchase_timestamp").desc_nulls_last(), F.col("order_id").asc())
-        .limit(k)
-        .select("order_id", "order_purchase_timestamp")
+    demo = F.col("order_id").like(f"{DEMO_PREFIX}%")
+    return mutate.newest_rows(orders, demo, "order_purchase_timestamp", ["order_id"], k).select(
+        "order_id", "order_purchase_timestamp"
     )
 
 

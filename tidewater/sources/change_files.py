@@ -76,11 +76,35 @@ def change_file_sink(spark: SparkSession, landed: DataFrame, root: str) -> list[
     return folders
 
 
-def change_file_scan(spark: SparkSession, root: str) -> DataFrame:
+def list_change_files(spark: SparkSession, root: str) -> DataFrame:
+    """The change files under ``root/<schema>/<table>/``: path, size, arrival time, schema and table.
+
+    Only file metadata is read, never the content.
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.parquet")
+        .load(root)
+        .select("path", "length", "modificationTime")
+    )
+    rel = F.substring(F.regexp_replace("path", SCHEME, "/"), len(_plain(root.rstrip("/"))) + 2, 1 << 20)
+    return files.select(
+        "path",
+        "length",
+        F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
+        F.split(rel, "/")[0].alias("schema_name"),
+        F.split(rel, "/")[1].alias("src_table"),
+    )
+
+
+def change_file_scan(spark: SparkSession, root: str, pattern: str | None = None) -> DataFrame:
     """Read every table folder under ``root/<schema>/`` back as (src_table, op, dms_commit_ts, row_image).
 
     Each folder is read with its own merged schema, so tables with different
-    columns, or a column added later, read correctly.
+    columns, or a column added later, read correctly.  ``pattern`` keeps only
+    files whose path matches the regular expression; the filter is applied to
+    the file path the reader exposes.
     """
     frames = []
     for schema in fs.list_names(spark, root):
@@ -91,6 +115,8 @@ def change_file_scan(spark: SparkSession, root: str) -> DataFrame:
                 continue
             df = spark.read.option("mergeSchema", "true").parquet(f"{root.rstrip('/')}/{schema}/{table}")
             image = [c for c in df.columns if c not in ("Op", "dms_commit_ts")]
+            if pattern is not None:
+                df = df.where(F.col("_metadata.file_path").rlike(pattern))
             frames.append(
                 df.select(
                     F.lit(table).alias("src_table"),

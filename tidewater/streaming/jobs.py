@@ -48,10 +48,21 @@ def stream_table(spark: SparkSession, root: str, stem: str, ddl: str) -> DataFra
     )
 
 
-def run_available(stream: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str) -> None:
-    """Process everything available now, then stop (restartable from ``checkpoint``)."""
-    q = stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def run_available(
+    stream: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str, every: str | None = None
+):
+    """Run ``fn`` on each micro-batch, restartable from ``checkpoint``.
+
+    By default everything available is processed and the query stops; with
+    ``every`` (such as ``"10 minutes"``) it keeps running on that
+    processing-time trigger and the running query is returned.
+    """
+    w = stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
+    if every is not None:
+        return w.trigger(processingTime=every).start()
+    q = w.trigger(availableNow=True).start()
     q.awaitTermination()
+    return q
 
 
 def _max_window_start(df: DataFrame, ts: str) -> dt.datetime | None:
@@ -156,8 +167,19 @@ def change_stream_delivery(spark: SparkSession, root: str, split_at: dt.datetime
 # -- streamed mirror sync -------------------------------------------------------
 
 
-def sync_stream(spark: SparkSession, store: MirrorStore, root: str, on_publish: Callable[[MirrorStore], None] | None = None) -> None:
-    """Stream landed rows into the raw log and merge every complete window."""
+def sync_stream(
+    spark: SparkSession,
+    store: MirrorStore,
+    root: str,
+    on_publish: Callable[[MirrorStore], None] | None = None,
+    every: str | None = None,
+):
+    """Stream landed rows into the raw log and merge every complete window.
+
+    With ``every`` the query keeps running on a processing-time trigger (the
+    scheduled job's interval) and is returned; otherwise it drains what is
+    available and then merges the last window too.
+    """
 
     def merge(upto: dt.datetime | None) -> None:
         before = store.manifest()["seq"]
@@ -174,8 +196,11 @@ def sync_stream(spark: SparkSession, store: MirrorStore, root: str, on_publish:
             # Windows ending before the newest window started are complete.
             merge(newest)
 
-    run_available(stream_table(spark, root, "landed_changes", LANDED_DDL), step, f"{store.base}/checkpoints/sync")
+    q = run_available(stream_table(spark, root, "landed_changes", LANDED_DDL), step, f"{store.base}/checkpoints/sync", every)
+    if every is not None:
+        return q
     merge(None)  # drained: the last window is complete too
+    return q
 
 
 def mirror_sync_stream(spark: SparkSession, root: str) -> DataFrame:
