@@ -75,6 +75,25 @@ def quarantined(raw: DataFrame) -> DataFrame:
     )
 
 
+def write_all(writes: dict[str, DataFrame]) -> None:
+    """Write independent tables as concurrent Spark jobs; any failure is raised
+    after all have finished, before anything is published."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, len(writes))) as pool:
+        futures = [pool.submit(df.write.parquet, path) for path, df in writes.items()]
+    for f in futures:
+        f.result()
+
+
+def count_all(frames: dict[str, DataFrame]) -> dict[str, int]:
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, len(frames))) as pool:
+        futures = {name: pool.submit(df.count) for name, df in frames.items()}
+    return {name: f.result() for name, f in futures.items()}
+
+
 def table_winners(raw: DataFrame, specs: dict[str, TableSpec]) -> DataFrame:
     """The winning raw row per table, key and load batch, for all tables at once.
 
@@ -202,7 +221,7 @@ class MirrorStore:
         cur = self.manifest()
         seq = cur["seq"] + 1
         # Row counts of the new versions come from the Parquet footers.
-        counts = {name: self.spark.read.parquet(path).count() for name, path in tables.items()}
+        counts = count_all({name: self.spark.read.parquet(path) for name, path in tables.items()})
         doc = {
             "seq": seq,
             "log": self.log_name,
@@ -227,12 +246,12 @@ class MirrorStore:
 
     def initialise(self, snapshots: dict[str, DataFrame], synced_at: dt.datetime) -> dict:
         """Publish mirrors of source snapshots, all live, as the first version."""
-        paths = {}
-        for name, spec in self.specs.items():
-            path = f"{self.base}/mirrors/{name}/v0-initial"
-            mirror_from_snapshot(snapshots[name], spec, synced_at).write.parquet(path)
-            paths[name] = path
-        return self.publish(paths, None)
+        writes = {
+            f"{self.base}/mirrors/{name}/v0-initial": mirror_from_snapshot(snapshots[name], spec, synced_at)
+            for name, spec in self.specs.items()
+        }
+        write_all(writes)
+        return self.publish({name: f"{self.base}/mirrors/{name}/v0-initial" for name in self.specs}, None)
 
     # -- merge -----------------------------------------------------------------
     def pending(self, upto: dt.datetime | None = None) -> DataFrame:
@@ -285,7 +304,7 @@ class MirrorStore:
         manifest = self.manifest()
         seq = manifest["seq"] + 1
         mirror_rows = manifest.get("rows", {})
-        paths = {}
+        paths, writes = {}, {}
         for name in sorted(rows):
             spec = self.specs[name]
             winners = decode_payload(
@@ -293,11 +312,11 @@ class MirrorStore:
             )
             # Winners are at most the table's pending rows, which bounds the broadcast.
             small = rows[name] <= min(BROADCAST_KEYS, BROADCAST_SHARE * mirror_rows.get(name, 0))
-            merged = merge_winners(self.mirror(name), winners, spec, broadcast_pending=small)
             path = f"{self.base}/mirrors/{name}/v{seq}"
-            merged.write.parquet(path)
+            writes[path] = merge_winners(self.mirror(name), winners, spec, broadcast_pending=small)
             paths[name] = path
             result.touched.append(name)
+        write_all(writes)
         self.publish(paths, last)
         result.last_batch = last
         return result
