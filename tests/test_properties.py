@@ -372,3 +372,25 @@ def test_list_and_scan_change_files(spark, sf0001):
     only_orders = change_file_scan(spark, landing, pattern=r"/orders/")
     assert only_orders.select("src_table").distinct().collect()[0][0] == "orders"
     assert only_orders.count() == landed.where(F.col("file_path").startswith("raw/ecommerce/orders/")).count()
+
+
+def test_replay_step_and_load_counts(spark, sf001):
+    orders = read_snapshot(spark, sf001, "orders")
+    ranked, cut = split.chronological_split(orders)
+    batched = split.assign_batches(ranked, cut)
+    got = replay.replay_apply_next_batch(spark, sf001)
+    initial = ranked.where(F.col("is_initial")).select(*ORDERS.column_names)
+    done = batched.where(F.col("batch_id") <= 2).select(*ORDERS.column_names)
+    open_ = split.initial_state(batched.where(F.col("batch_id") == 3)).select(*ORDERS.column_names)
+    assert spark_rows(got) == spark_rows(initial.unionByName(done).unionByName(open_))
+
+    counts = {(r["batch_id"], r["table_name"], r["action"]): r["rows"] for r in replay.load_counts(spark, sf001).collect()}
+    sizes = {r[0]: r[1] for r in batched.groupBy("batch_id").count().collect()}
+    for b, n in sizes.items():
+        assert counts[(b, "orders", "insert")] == n
+        if b > 1:
+            assert counts[(b, "orders", "update")] == sizes[b - 1]
+    assert (1, "orders", "update") not in counts
+    lines = read_snapshot(spark, sf001, "order_items").join(batched.select("order_id", "batch_id"), "order_id")
+    for r in lines.groupBy("batch_id").count().collect():
+        assert counts[(r[0], "order_items", "insert")] == r[1]
