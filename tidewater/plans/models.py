@@ -85,7 +85,7 @@ def delivery_time_model(spark: SparkSession, root: str) -> DataFrame:
 NUMERIC = ["promised_days", "approval_days", "handover_days", "n_items", "value", "freight"]
 
 
-def late_delivery_pipeline():
+def late_delivery_estimator():
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
@@ -114,7 +114,7 @@ def late_delivery_model(spark: SparkSession, root: str) -> DataFrame:
     """Probability that each shipped, undelivered order arrives after its estimate."""
     f = order_features(_live(spark, root))
     train = late_training_rows(f)
-    model = late_delivery_pipeline().fit(train)
+    model = late_delivery_estimator().fit(train)
     open_ = (
         f.where(F.col("order_delivered_carrier_date").isNotNull() & F.col("order_delivered_customer_date").isNull())
         .withColumn("seller_state", F.coalesce("seller_state", F.lit("?")))

@@ -76,7 +76,7 @@ SELLERS = TableSpec(
     required=("seller_id",),
 )
 
-# The spelling "lenght" is the source's column name and part of the contract.
+# The spelling "lenght" is the source's column name and part of the data's schema.
 PRODUCTS = TableSpec(
     "products",
     (
