@@ -12,6 +12,17 @@ from dataclasses import dataclass, field
 from pyspark.sql import types as T
 
 
+def spark_type(name: str) -> T.DataType:
+    """The Spark type of a column type name used in the specs."""
+    simple = {"string": T.StringType(), "int": T.IntegerType(), "bigint": T.LongType(), "timestamp_ntz": T.TimestampNTZType()}
+    if name in simple:
+        return simple[name]
+    if name.startswith("decimal(") and name.endswith(")"):
+        precision, scale = (int(x) for x in name[len("decimal(") : -1].split(","))
+        return T.DecimalType(precision, scale)
+    raise ValueError(f"unknown column type {name}")
+
+
 @dataclass(frozen=True)
 class Reference:
     """A foreign key: ``column`` of the child points at ``parent``'s key."""
@@ -41,7 +52,7 @@ class TableSpec:
 
     @property
     def schema(self) -> T.StructType:
-        return T.StructType([T.StructField(c, T._parse_datatype_string(t), True) for c, t in self.columns])
+        return T.StructType([T.StructField(c, spark_type(t), True) for c, t in self.columns])
 
     @property
     def ddl(self) -> str:
