@@ -394,3 +394,16 @@ def test_replay_step_and_load_counts(spark, sf001):
     lines = read_snapshot(spark, sf001, "order_items").join(batched.select("order_id", "batch_id"), "order_id")
     for r in lines.groupBy("batch_id").count().collect():
         assert counts[(r[0], "order_items", "insert")] == r[1]
+
+
+def test_two_runs_equal_one_and_read_only_new_loads(spark, sf001):
+    landed = read_landed(spark, sf001)
+    cut = F.lit(dt.datetime(2025, 6, 1)).cast("timestamp_ntz")
+    store = sync.open_store(spark, sf001, "two_runs")
+    store.sync(landed.where(F.col("landed_at") < cut))
+    store.ingest(landed.where(F.col("landed_at") >= cut))
+    pending_files = store.pending().inputFiles()
+    assert pending_files and all("load_id=1" in f for f in pending_files)
+    store.merge_pending()
+    for name in SHOP_SPECS:
+        assert spark_rows(store.mirror(name)) == spark_rows(mirrors.build_mirror(spark, sf001, name)), name

@@ -10,6 +10,8 @@ Layout below the store's base folder:
   unparsable (they still reach the merge, which orders them as newest);
 * ``raw_log_files/load_id=<n>/`` — the files of each load, checked before the
   next load so a file is loaded once;
+* ``raw_log_loads/<n>.json`` — rows and newest batch of each load, so a merge
+  reads only the loads that can still hold pending batches;
 * ``mirrors/<table>/v<seq>/`` — one folder per published version;
 * ``manifests/<seq>.json`` — which version of every table is current and the
   last merged batch.  A new manifest is written beside the old ones and
@@ -191,13 +193,20 @@ class MirrorStore:
         stage = self._stage()
         rows.select(*RAW_COLUMNS).write.partitionBy("src_table").parquet(stage)
         staged = self.spark.read.schema(RAW_DDL).parquet(stage)
-        appended = staged.count()
+        summary = staged.agg(F.count(F.lit(1)).alias("n"), F.max("loaded_at").alias("hi")).first()
+        appended = summary["n"]
         if appended == 0:
             fs.delete_own(self.spark, stage)
             return 0
         quarantine = quarantined(staged)
         quarantine.write.parquet(f"{self.quarantine_path}/load_id={load_id}")
         fs.rename(self.spark, stage, target)
+        # The load's newest batch lets later merges skip loads already merged.
+        fs.write_text(
+            self.spark,
+            f"{self.base}/{self.log_name}_loads/{load_id:012d}.json",
+            json.dumps({"load_id": load_id, "rows": appended, "last_batch": summary["hi"].isoformat()}),
+        )
         files = self.spark.read.schema(RAW_DDL).parquet(target).select("src_file").distinct()
         # Written after the load is in place, so the ledger never names a file
         # the log lacks; a load without its ledger entry is read from the log.
@@ -254,10 +263,36 @@ class MirrorStore:
         return self.publish({name: f"{self.base}/mirrors/{name}/v0-initial" for name in self.specs}, None)
 
     # -- merge -----------------------------------------------------------------
+    def pending_loads(self, last: str | None) -> list[int] | None:
+        """Loads that may hold batches after ``last``; None if some load has no index entry."""
+        ids = self.load_ids()
+        index = {}
+        for n in fs.list_names(self.spark, f"{self.base}/{self.log_name}_loads"):
+            if n.endswith(".json") and not n.startswith("_"):
+                doc = json.loads(fs.read_text(self.spark, f"{self.base}/{self.log_name}_loads/{n}"))
+                index[doc["load_id"]] = doc["last_batch"]
+        if any(i not in index for i in ids):
+            return None
+        if last is None:
+            return ids
+        cut = dt.datetime.fromisoformat(last)
+        return [i for i in ids if dt.datetime.fromisoformat(index[i]) > cut]
+
     def pending(self, upto: dt.datetime | None = None) -> DataFrame:
-        """Raw rows of batches not yet merged (and ending at or before ``upto``)."""
-        log = self.read_log()
+        """Raw rows of batches not yet merged (and ending at or before ``upto``).
+
+        Only loads whose newest batch is after the last merged one are read, so
+        a merge costs the new data, not the whole history of the log.
+        """
         last = self.manifest().get("last_batch")
+        loads = self.pending_loads(last)
+        if loads is None:
+            log = self.read_log()
+        elif not loads:
+            return self.spark.createDataFrame([], RAW_DDL + ", load_id int")
+        else:
+            paths = [f"{self.log_path}/load_id={i}" for i in loads]
+            log = self.spark.read.schema(RAW_DDL + ", load_id int").option("basePath", self.log_path).parquet(*paths)
         if last:
             log = log.where(F.col("loaded_at") > F.lit(dt.datetime.fromisoformat(last)).cast("timestamp_ntz"))
         if upto is not None:

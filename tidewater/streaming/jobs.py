@@ -191,9 +191,10 @@ def sync_stream(
 
     def step(batch: DataFrame, batch_id: int) -> None:
         store.ingest(batch, load_id=batch_id)
-        newest = _max_window_start(store.read_log(), "loaded_at")
+        # Rows arrive in landing order, so windows ending before the newest
+        # row's window started are complete; only this micro-batch is read.
+        newest = _max_window_start(batch, "landed_at")
         if newest is not None:
-            # Windows ending before the newest window started are complete.
             merge(newest)
 
     q = run_available(stream_table(spark, root, "landed_changes", LANDED_DDL), step, f"{store.base}/checkpoints/sync", every)
@@ -323,8 +324,7 @@ def connector_mirror_stream(spark: SparkSession, root: str) -> DataFrame:
             stage = f"{store.base}/_staging/{uuid.uuid4().hex}"
             typed.write.parquet(stage)
             fs.rename(spark, stage, target)
-        all_ev = read_events()
-        newest = _max_window_start(all_ev, "msg_time") if all_ev is not None else None
+        newest = _max_window_start(batch, "msg_time")
         if newest is not None:
             merge(newest)
 
