@@ -407,3 +407,22 @@ def test_two_runs_equal_one_and_read_only_new_loads(spark, sf001):
     store.merge_pending()
     for name in SHOP_SPECS:
         assert spark_rows(store.mirror(name)) == spark_rows(mirrors.build_mirror(spark, sf001, name)), name
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
+    from tidewater.plans import order_history
+
+    runs = {}
+    for zone in ("UTC", "America/Sao_Paulo"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            runs[zone] = [
+                spark_rows(mirrors.mirror_point_in_time(spark, sf001)),
+                spark_rows(reports.order_lifecycle_durations(spark, sf001)),
+                spark_rows(reports.daily_revenue(spark, sf001)),
+                spark_rows(order_history.orders_as_of_commit_time(spark, sf001)),
+                spark_rows(reports.change_volume_by_hour(spark, sf001)),
+            ]
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert runs["UTC"] == runs["America/Sao_Paulo"]

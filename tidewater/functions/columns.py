@@ -63,6 +63,23 @@ def window_end(ts: Column | str, minutes: int = 10) -> Column:
     return window_start(ts, minutes) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(minutes), F.lit(0))
 
 
+def ntz_lit(value) -> Column:
+    """A TIMESTAMP_NTZ literal for a naive datetime, independent of any time zone.
+
+    ``lit(datetime)`` would go through the Python and session zones; a text
+    literal cast to TIMESTAMP_NTZ does not.
+    """
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
+def utc_wall_clock(instant: Column | str) -> Column:
+    """An instant (TIMESTAMP) as its UTC wall-clock TIMESTAMP_NTZ, whatever the session zone."""
+    micros = F.unix_micros(_col(instant))
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(
+        F.lit(0), F.lit(0), F.lit(0), (micros.cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    )
+
+
 def all_not_null(cols: list[str]) -> Column:
     return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
 

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.functions import all_not_null
+from tidewater.functions import all_not_null, ntz_lit
 from tidewater.specs import TableSpec
 
 MIRROR_META = ["_synced_at", "_deleted"]
@@ -49,7 +49,7 @@ def mirror_from_snapshot(snapshot: DataFrame, spec: TableSpec, synced_at: dt.dat
     """A mirror holding a source snapshot, every row live."""
     return snapshot.select(
         *[F.col(c).cast(t).alias(c) for c, t in spec.columns],
-        F.lit(synced_at).cast("timestamp_ntz").alias("_synced_at"),
+        ntz_lit(synced_at).alias("_synced_at"),
         F.lit(False).alias("_deleted"),
     )
 

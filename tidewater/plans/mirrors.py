@@ -12,6 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions import ntz_lit
+
 from tidewater.operators.decode import decode_payload, route_by_table
 from tidewater.operators.envelope import raw_envelope
 from tidewater.operators.latest import latest_per_key
@@ -52,7 +54,7 @@ def build_mirror(
     raw = raw if raw is not None else mirror_log(spark, root)
     events = table_events(raw, table)
     if upto is not None:
-        events = events.where(F.col("loaded_at") <= F.lit(upto).cast("timestamp_ntz"))
+        events = events.where(F.col("loaded_at") <= ntz_lit(upto))
     winners = latest_per_key(events, spec.key)
     start = mirror_from_snapshot(read_snapshot(spark, root, table), spec, CAPTURE_START)
     return merge_winners(start, winners, spec)

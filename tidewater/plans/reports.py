@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.functions import commit_time, path_schema, path_table, window_start
+from tidewater.functions import commit_time, ntz_lit, path_schema, path_table, window_start
 from tidewater.operators.decode import decode_payload, route_by_table
 from tidewater.operators.envelope import distinct_positions
 from tidewater.operators.history import applied_history, key_batch_winners
@@ -120,7 +120,7 @@ def tombstone_age_report(spark: SparkSession, root: str, cutoff: dt.datetime = T
                 F.count(F.lit(1)).alias("tombstones"),
                 F.min("_synced_at").alias("oldest_synced_at"),
                 F.max("_synced_at").alias("newest_synced_at"),
-                F.count(F.when(F.col("_synced_at") < F.lit(cutoff).cast("timestamp_ntz"), 1)).alias("older_than_7d"),
+                F.count(F.when(F.col("_synced_at") < ntz_lit(cutoff), 1)).alias("older_than_7d"),
             )
         )
     out = parts[0]

@@ -8,6 +8,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewater.functions import ntz_lit
+
 from tidewater.operators import capture, mutate, relations, split
 from tidewater.operators.merge import live_rows
 from tidewater.plans import mirrors
@@ -140,7 +142,7 @@ def newest_demo_order(spark: SparkSession, root: str) -> DataFrame:
 def demo_order_deliver(spark: SparkSession, root: str, now: dt.datetime = DELIVER_TIME) -> DataFrame:
     """Mark undelivered live demo orders delivered at ``now``; flag the changed rows."""
     orders = _live_end(spark, root)["orders"]
-    t = F.lit(now).cast("timestamp_ntz")
+    t = ntz_lit(now)
     pred = F.col("order_id").like(f"{DEMO_PREFIX}%") & (F.col("order_status") != F.lit("delivered"))
     updated, _ = mutate.update_where(
         orders, pred, {"order_status": F.lit("delivered"), "order_delivered_carrier_date": t, "order_delivered_customer_date": t}
@@ -157,7 +159,7 @@ def demo_delete_events(removed: dict[str, DataFrame], commit_ts: dt.datetime) ->
     with an earlier commit time, so a consumer applies them first.
     """
     order = {"order_items": 0, "order_payments": 1, "orders": 2}
-    stamp = F.lit(commit_ts).cast("timestamp_ntz")
+    stamp = ntz_lit(commit_ts)
     # Row positions within each file: the rows of the deleted orders only, so
     # the unpartitioned window is bounded by what was deleted.
     return mutate.union_all(

@@ -31,7 +31,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions import commit_time
+from tidewater.functions import commit_time, ntz_lit
 from tidewater.operators.decode import decode_errors, decode_payload
 from tidewater.operators.envelope import RAW_COLUMNS, RAW_DDL, raw_envelope
 from tidewater.operators.latest import latest_per_key
@@ -294,9 +294,9 @@ class MirrorStore:
             paths = [f"{self.log_path}/load_id={i}" for i in loads]
             log = self.spark.read.schema(RAW_DDL + ", load_id int").option("basePath", self.log_path).parquet(*paths)
         if last:
-            log = log.where(F.col("loaded_at") > F.lit(dt.datetime.fromisoformat(last)).cast("timestamp_ntz"))
+            log = log.where(F.col("loaded_at") > ntz_lit(dt.datetime.fromisoformat(last)))
         if upto is not None:
-            log = log.where(F.col("loaded_at") <= F.lit(upto).cast("timestamp_ntz"))
+            log = log.where(F.col("loaded_at") <= ntz_lit(upto))
         return log
 
     def merge_pending(self, upto: dt.datetime | None = None) -> SyncResult:
@@ -325,7 +325,7 @@ class MirrorStore:
         result.failed_batch = first_bad
         if first_bad is not None:
             result.error = "a number in the batch does not cast to its column type"
-            pending = pending.where(F.col("loaded_at") < F.lit(first_bad).cast("timestamp_ntz"))
+            pending = pending.where(F.col("loaded_at") < ntz_lit(first_bad))
             his = pending.groupBy("src_table").agg(F.count(F.lit(1)).alias("n"), F.max("loaded_at").alias("hi")).collect()
         else:
             his = stats

@@ -8,7 +8,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions import path_schema, path_table
+from tidewater.functions import path_schema, path_table, utc_wall_clock
 from tidewater.sources import fs
 
 _FIELD = re.compile(r"\s*([^:]+):\s*(.+)\s*")
@@ -92,7 +92,7 @@ def list_change_files(spark: SparkSession, root: str) -> DataFrame:
     return files.select(
         "path",
         "length",
-        F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
+        utc_wall_clock("modificationTime").alias("landed_at"),
         F.split(rel, "/")[0].alias("schema_name"),
         F.split(rel, "/")[1].alias("src_table"),
     )
@@ -165,7 +165,7 @@ def landed_from_files(spark: SparkSession, root: str, paths: list[str]) -> DataF
             df.select(
                 F.concat(F.lit("raw/"), F.substring(plain, len(base) + 2, 1 << 20)).alias("file_path"),
                 F.col("_metadata.row_index").alias("row_index"),
-                F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+                utc_wall_clock(F.col("_metadata.file_modification_time")).alias("landed_at"),
                 op.alias("Op"),
                 ts.cast("string").alias("dms_commit_ts"),
                 F.to_json(F.struct(*image), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}).alias("row_image"),

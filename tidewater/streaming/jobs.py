@@ -22,7 +22,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions import commit_time, window_end, window_start
+from tidewater.functions import commit_time, ntz_lit, window_end, window_start
 from tidewater.operators.envelope import RAW_COLUMNS, RAW_DDL
 from tidewater.operators.latest import latest_per_key
 from tidewater.operators.merge import live_rows, merge_winners
@@ -156,7 +156,7 @@ def change_stream_delivery(spark: SparkSession, root: str, split_at: dt.datetime
         batch.unpersist()
 
     landed = read_landed(spark, root)
-    cut = F.lit(split_at).cast("timestamp_ntz")
+    cut = ntz_lit(split_at)
     store.ingest(landed.where(F.col("landed_at") < cut))
     deliver_stream(spark, store, deliver)
     store.ingest(landed.where(F.col("landed_at") >= cut))
@@ -303,9 +303,9 @@ def connector_mirror_stream(spark: SparkSession, root: str) -> DataFrame:
             return
         last = store.manifest().get("last_batch")
         if last:
-            ev = ev.where(F.col("loaded_at") > F.lit(dt.datetime.fromisoformat(last)).cast("timestamp_ntz"))
+            ev = ev.where(F.col("loaded_at") > ntz_lit(dt.datetime.fromisoformat(last)))
         if upto is not None:
-            ev = ev.where(F.col("loaded_at") <= F.lit(upto).cast("timestamp_ntz"))
+            ev = ev.where(F.col("loaded_at") <= ntz_lit(upto))
         ev = ev.drop("batch_id").distinct()
         hi = ev.agg(F.max("loaded_at").alias("hi")).first()["hi"]
         if hi is None:
