@@ -27,15 +27,23 @@ CAPTURE_SCHEMA = "ecommerce"
 BATCH_MINUTES = 10
 
 
-def raw_log(spark: SparkSession, root: str) -> DataFrame:
-    """The raw change log of every landed row of the capture schema."""
-    return raw_envelope(read_landed(spark, root), CAPTURE_SCHEMA, BATCH_MINUTES)
+def _landed(spark: SparkSession, root: str, table: str | None) -> DataFrame:
+    landed = read_landed(spark, root)
+    if table is not None:
+        # A path prefix reaches the Parquet scan as StringStartsWith.
+        landed = landed.where(F.col("file_path").startswith(f"raw/{CAPTURE_SCHEMA}/{table}/"))
+    return landed
 
 
-def mirror_log(spark: SparkSession, root: str) -> DataFrame:
+def raw_log(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """The raw change log of every landed row of the capture schema (or of one table)."""
+    return raw_envelope(_landed(spark, root, table), CAPTURE_SCHEMA, BATCH_MINUTES)
+
+
+def mirror_log(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """The raw log as the merges read it: copies of a landed position are kept,
     since they cannot change a winner."""
-    return raw_envelope(read_landed(spark, root), CAPTURE_SCHEMA, BATCH_MINUTES, positions_once=False)
+    return raw_envelope(_landed(spark, root, table), CAPTURE_SCHEMA, BATCH_MINUTES, positions_once=False)
 
 
 def table_events(raw: DataFrame, table: str, strict: bool = True) -> DataFrame:
@@ -51,7 +59,7 @@ def build_mirror(
 ) -> DataFrame:
     """One mirror after every batch (or every batch ending at or before ``upto``)."""
     spec = SHOP_SPECS[table]
-    raw = raw if raw is not None else mirror_log(spark, root)
+    raw = raw if raw is not None else mirror_log(spark, root, table)
     events = table_events(raw, table)
     if upto is not None:
         events = events.where(F.col("loaded_at") <= ntz_lit(upto))
@@ -61,8 +69,7 @@ def build_mirror(
 
 
 def build_mirrors(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    raw = mirror_log(spark, root)
-    return {t: build_mirror(spark, root, t, raw=raw) for t in SHOP_SPECS}
+    return {t: build_mirror(spark, root, t) for t in SHOP_SPECS}
 
 
 def mirror_orders(spark: SparkSession, root: str) -> DataFrame:

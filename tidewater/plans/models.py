@@ -18,9 +18,8 @@ from tidewater.plans import mirrors
 
 
 def _live(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    raw = mirrors.mirror_log(spark, root)
     return {
-        t: live_rows(mirrors.build_mirror(spark, root, t, raw=raw))
+        t: live_rows(mirrors.build_mirror(spark, root, t))
         for t in ("orders", "order_items", "customers", "sellers")
     }
 

@@ -37,12 +37,12 @@ def event_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def route_orders(spark: SparkSession, root: str) -> DataFrame:
     """The raw-log rows of the orders table."""
-    return route_by_table(mirrors.raw_log(spark, root), "orders")
+    return route_by_table(mirrors.raw_log(spark, root, "orders"), "orders")
 
 
 def decode_orders(spark: SparkSession, root: str) -> DataFrame:
     """Raw order events as typed order columns, op, commit time and lineage."""
-    raw = route_by_table(mirrors.raw_log(spark, root), "orders")
+    raw = route_by_table(mirrors.raw_log(spark, root, "orders"), "orders")
     return decode_payload(raw, SHOP_SPECS["orders"], keep=["src_file", "src_row"])
 
 
@@ -50,7 +50,7 @@ def latest_orders(spark: SparkSession, root: str) -> DataFrame:
     """The winning order event per load batch and order key."""
     from tidewater.operators.latest import latest_per_key
 
-    events = mirrors.table_events(mirrors.raw_log(spark, root), "orders")
+    events = mirrors.table_events(mirrors.raw_log(spark, root, "orders"), "orders")
     winners = latest_per_key(events, ["order_id"])
     return winners.select("loaded_at", *ORDER_COLUMNS, "op", "commit_ts", "src_file", "src_row")
 
@@ -145,8 +145,7 @@ def sold_lines(items: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def _sold(spark: SparkSession, root: str) -> tuple[DataFrame, dict[str, DataFrame]]:
-    raw = mirrors.mirror_log(spark, root)
-    m = {t: mirrors.build_mirror(spark, root, t, raw=raw) for t in SHOP_SPECS}
+    m = {t: mirrors.build_mirror(spark, root, t) for t in SHOP_SPECS}
     return sold_lines(m["order_items"], m["orders"]), m
 
 
@@ -197,9 +196,8 @@ def seller_revenue_rank(spark: SparkSession, root: str, k: int = 100) -> DataFra
 
 def repeat_customers(spark: SparkSession, root: str) -> DataFrame:
     """People with more than one live order, across their customer ids."""
-    raw = mirrors.mirror_log(spark, root)
-    orders = live_rows(mirrors.build_mirror(spark, root, "orders", raw=raw))
-    customers = live_rows(mirrors.build_mirror(spark, root, "customers", raw=raw))
+    orders = live_rows(mirrors.build_mirror(spark, root, "orders"))
+    customers = live_rows(mirrors.build_mirror(spark, root, "customers"))
     joined = orders.select("order_id", "customer_id", "order_purchase_timestamp").join(
         customers.select("customer_id", "customer_unique_id"), "customer_id"
     )
@@ -217,8 +215,7 @@ def repeat_customers(spark: SparkSession, root: str) -> DataFrame:
 
 def orphan_children(spark: SparkSession, root: str) -> DataFrame:
     """Live items and payments whose order is tombstoned or missing in the mirror."""
-    raw = mirrors.mirror_log(spark, root)
-    orders = mirrors.build_mirror(spark, root, "orders", raw=raw)
+    orders = mirrors.build_mirror(spark, root, "orders")
     order_state = (
         orders.where(F.col("order_id").isNotNull())
         .groupBy("order_id")
@@ -226,7 +223,7 @@ def orphan_children(spark: SparkSession, root: str) -> DataFrame:
     )
     parts = []
     for table, seq in (("order_items", "order_item_id"), ("order_payments", "payment_sequential")):
-        children = live_rows(mirrors.build_mirror(spark, root, table, raw=raw))
+        children = live_rows(mirrors.build_mirror(spark, root, table))
         j = children.join(order_state, "order_id", "left")
         parts.append(
             j.where(F.col("_live").isNull() | (F.col("_live") == 0)).select(

@@ -120,9 +120,8 @@ DELIVER_TIME = dt.datetime(2025, 7, 1, 0, 0, 0)
 
 
 def _live_end(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    raw = mirrors.mirror_log(spark, root)
     return {
-        t: live_rows(mirrors.build_mirror(spark, root, t, raw=raw)).drop("_synced_at", "_deleted")
+        t: live_rows(mirrors.build_mirror(spark, root, t)).drop("_synced_at", "_deleted")
         for t in ("orders", "order_items", "order_payments")
     }
 
