@@ -29,11 +29,12 @@ def sliced(batches: Iterable[pa.RecordBatch], text: str) -> Iterator[tuple[pa.Re
             yield part, column.cast(pa.large_binary() if pa.types.is_large_string(column.type) else pa.binary()).to_pylist()
 
 
-def per_text(df: DataFrame, text: str, keep: list[str], schema: str, make: Callable[[], Callable]) -> DataFrame:
+def per_text(df: DataFrame, text: str, keep: list[str], schema: str, make: Callable[[], Callable], also: str | None = None) -> DataFrame:
     """One row per row of df: the columns to keep, then what a function returns for the text.
 
     make() is called once per task and returns a function from a text (UTF-8
-    bytes or None) to a tuple in the order of schema, a DDL string.
+    bytes or None), and the value of the column `also` if one is named, to a
+    tuple in the order of schema, a DDL string.
     """
     kept = df.select(*keep).schema
     added = StructType.fromDDL(schema)
@@ -42,11 +43,13 @@ def per_text(df: DataFrame, text: str, keep: list[str], schema: str, make: Calla
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = make()
         for part, texts in sliced(batches, "_text"):
-            columns = zip(*map(function, texts), strict=True)
+            more = [part.column(len(keep) + 1).to_pylist()] if also else []
+            columns = zip(*map(function, texts, *more), strict=True)
             new = [pa.array(c, type=f.type) for c, f in zip(columns, arrow, strict=True)]
             yield pa.RecordBatch.from_arrays([*(part.column(i) for i in range(len(keep))), *new], names=[*keep, *arrow.names])
 
-    return df.select(*[df[c].alias(c) for c in keep], df[text].alias("_text")).mapInArrow(run, StructType([*kept.fields, *added.fields]))
+    given = [df[c].alias(c) for c in keep] + [df[text].alias("_text")] + ([df[also].alias("_also")] if also else [])
+    return df.select(*given).mapInArrow(run, StructType([*kept.fields, *added.fields]))
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
