@@ -52,6 +52,18 @@ def per_text(df: DataFrame, text: str, keep: list[str], schema: str, make: Calla
     return df.select(*given).mapInArrow(run, StructType([*kept.fields, *added.fields]))
 
 
+def filtered(df: DataFrame, text: str, make: Callable[[], Callable], also: str | None = None) -> DataFrame:
+    """The rows of df for whose text a function is true; make and also are those of per_text."""
+    at = [df.columns.index(c) for c in (text, also) if c]
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        function = make()
+        for part, texts in sliced(batches, text):
+            yield part.filter(pa.array(map(function, texts, *(part.column(i).to_pylist() for i in at[1:])), pa.bool_()))
+
+    return df.mapInArrow(run, df.schema)
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """The rows, written once as Parquet to the cluster's shared folder and read back.
 

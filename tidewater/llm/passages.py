@@ -204,15 +204,15 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     return settled.unionByName(matched.unionByName(single.join(counted, "digest").select("row", "start")).withColumn("n", F.lit(1)))
 
 
-def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", window: int = 35) -> DataFrame:
-    """(key, n_words, n_removed, kept): every text without the words of windows that occur anywhere else, too.
+def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", window: int = 35, also: tuple[str, ...] = ()) -> DataFrame:
+    """(key, columns named in also, n_words, n_removed, kept): every text without the words of windows that occur anywhere else, too.
 
     A window is `window` words in a row; all of its occurrences go, the first
     included, and windows are judged on the texts as given.  kept holds the other
     words, joined by one space.  Null, empty and short texts lose nothing; repeated
     rows are copies of each other.  One row per row of docs.
     """
-    rows = docs.select(F.col(key).alias("_key"), F.col(text).alias("text"), F.xxhash64(key, text).alias("row"))
+    rows = docs.select(F.struct(key, *also).alias("_key"), F.col(text).alias("text"), F.xxhash64(key, text).alias("row"))
     found = repeated_windows(rows.select("row", "text"), window).groupBy("row").agg(F.collect_list(F.struct("start", "n")).alias("_spans"))
 
     def make() -> Callable:
@@ -230,7 +230,7 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
         return one
 
     joined = rows.join(found, "row", "left")
-    return per_text(joined, "text", ["_key"], "n_words long, n_removed long, kept string", make, also="_spans").withColumnRenamed("_key", key)
+    return per_text(joined, "text", ["_key"], "n_words long, n_removed long, kept string", make, also="_spans").select("_key.*", "n_words", "n_removed", "kept")
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:

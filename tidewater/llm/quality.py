@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import per_text, saved, sliced, words
+from tidewater.llm.common import filtered, per_text, saved, sliced, words
 
 #: Character classes of the histograms; every character beyond ASCII counts as a letter.
 CLASSES = ["white space", "letter", "capital", "digit", "punctuation", "symbol"]
@@ -175,6 +175,31 @@ def _reference(counts: dict[bytes, int], share: float) -> Reference:
     return Reference(common, np.append(shares, max(0.0, 1 - shares.sum())), classes / max(1, classes.sum()))
 
 
+def verdict(references: dict[str | None, Reference], limits: Limits = Limits()) -> Callable[[bytes | None, str | None], tuple]:
+    """A function from a text and its language to the columns of judge, in their order."""
+
+    def one(value: bytes | None, own_lang: str | None) -> tuple:
+        value = value or b""
+        own, count = words(value), byte_counts(value)
+        n, repeated = len(own), repeated_words(own)
+        classes = count @ _BY_CLASS
+        lines = [line for line in value.split(b"\n") if line.split()]
+        failed = n < 20 or 100 * repeated > 30 * n
+        counts = (n, int(classes[1:].sum()), int(count[list(SYMBOLS)].sum()), len(lines) - len(set(lines)), repeated, failed)
+        reference = references.get(own_lang) or references.get(None)
+        if not n or not reference:
+            return *counts, None, None, not failed
+        seen = Counter(common_form(value))
+        common = np.array([seen[w] for w in reference.common], float)
+        total = max(1, seen.total())
+        by_class = distance(classes / classes.sum(), reference.classes)
+        by_word = distance(np.append(common, total - common.sum()) / total, reference.words)
+        near = n < limits.min_words or by_class <= limits.characters and by_word <= limits.words + limits.words_noise / np.sqrt(n)
+        return *counts, by_class, by_word, bool(not failed and near)
+
+    return one
+
+
 def judge(docs: DataFrame, references: dict[str | None, Reference], key: str = "doc_id", text: str = "text", lang: str = "lang", limits: Limits = Limits()) -> DataFrame:
     """Counts, distances and verdict of every document, one row per row of docs.
 
@@ -184,30 +209,18 @@ def judge(docs: DataFrame, references: dict[str | None, Reference], key: str = "
     A null text is like an empty one, which fails.
     """
 
+    schema = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, char_distance double, word_distance double, kept boolean"
+    return per_text(docs, text, [key], schema, lambda: verdict(references, limits), also=lang)
+
+
+def good_documents(docs: DataFrame, references: dict[str | None, Reference], text: str = "text", lang: str = "lang", limits: Limits = Limits()) -> DataFrame:
+    """The documents that judge keeps, with all their columns."""
+
     def make() -> Callable:
-        def one(value: bytes | None, own_lang: str | None) -> tuple:
-            value = value or b""
-            own, count = words(value), byte_counts(value)
-            n, repeated = len(own), repeated_words(own)
-            classes = count @ _BY_CLASS
-            lines = [line for line in value.split(b"\n") if line.split()]
-            failed = n < 20 or 100 * repeated > 30 * n
-            counts = (n, int(classes[1:].sum()), int(count[list(SYMBOLS)].sum()), len(lines) - len(set(lines)), repeated, failed)
-            reference = references.get(own_lang) or references.get(None)
-            if not n or not reference:
-                return *counts, None, None, not failed
-            seen = Counter(common_form(value))
-            common = np.array([seen[w] for w in reference.common], float)
-            total = max(1, seen.total())
-            by_class = distance(classes / classes.sum(), reference.classes)
-            by_word = distance(np.append(common, total - common.sum()) / total, reference.words)
-            near = n < limits.min_words or by_class <= limits.characters and by_word <= limits.words + limits.words_noise / np.sqrt(n)
-            return *counts, by_class, by_word, bool(not failed and near)
-
-        return one
+        one = verdict(references, limits)
+        return lambda value, own_lang: one(value, own_lang)[-1]
 
-    schema = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, char_distance double, word_distance double, kept boolean"
-    return per_text(docs, text, [key], schema, make, also=lang)
+    return filtered(docs, text, make, also=lang)
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -231,6 +231,16 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     return prints.join(named, "_code").select(key, F.lpad(F.lower(F.hex("_code")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The document with the smallest key of each near-duplicate group, with all its columns.
+
+    Of rows that repeat a key one stays; rows without a key can't be told apart and all stay.
+    """
+    groups = near_duplicates(docs.select(key, text), key, text)
+    first = groups.where(F.col(key) == F.col("component_id")).select(key).distinct()
+    return docs.join(first, key, "left_semi").dropDuplicates([key]).unionByName(docs.where(F.col(key).isNull()))
+
+
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
     """The near-duplicate group of every row of the table documents."""
     return near_duplicates(spark.read.parquet(f"{root}/documents.parquet"))

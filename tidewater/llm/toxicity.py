@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import per_text, saved
+from tidewater.llm.common import filtered, per_text, saved
 
 #: Common insults, which vote from the start; the other voters are found in labelled texts.
 LEXICON = """
@@ -153,6 +153,11 @@ def scored(docs: DataFrame, classifier: Classifier, key: str = "doc_id", text: s
     return per_text(docs, text, [key], "score double, predicted int", make)
 
 
+def clean_documents(docs: DataFrame, classifier: Classifier, text: str = "text") -> DataFrame:
+    """The documents whose score is under 0.5, with all their columns."""
+    return filtered(docs, text, lambda: lambda value: classifier.score(value) < 0.5)
+
+
 def fold(key: str, folds: int):
     """The fold of a key: the CRC-32 of its text modulo the number of folds."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % folds
