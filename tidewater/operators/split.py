@@ -1,9 +1,10 @@
 """Global ranking without a single-partition window, and the splits built on it.
 
 ``orderBy`` range-partitions the rows on the sort key (sampled bounds, so a
-skewed time column still spreads), and each partition is sorted.  The rank is
-then the partition's offset plus the row's position inside it; offsets come
-from a per-partition count, a table with one row per partition.
+skewed time column still spreads), and each partition is sorted.  The sorted rows are
+stored once with their partition and position, so that offsets and rows come
+from the same sort; the rank is then the partition's offset plus the position.
+Offsets come from a per-partition count, a table with one row per partition.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.session import new_work_dir
+
 POSITION_BITS = 33  # monotonically_increasing_id keeps the partition id above bit 33
 
 
@@ -25,6 +28,9 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> D
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), POSITION_BITS))
     )
+    path = f"{new_work_dir(df.sparkSession, 'global_rank')}/sorted"
+    ranked.write.parquet(path)
+    ranked = df.sparkSession.read.schema(ranked.schema).parquet(path)
     counts = ranked.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     # One row per partition, so this window and the broadcast are bounded.

@@ -174,7 +174,7 @@ class ReplayStore:
         seq = cur["seq"] + 1
         paths = dict(cur["tables"])
         for name, df in tables.items():  # parents first
-            path = f"{self.base}/tables/{name}/v{seq}"
+            path = f"{self.base}/tables/{name}/v{seq}-{uuid.uuid4().hex[:12]}"  # an attempt that failed is not in the way
             df.write.parquet(path)
             paths[name] = path
         doc = {"seq": seq, "cursor": cursor, "tables": paths}

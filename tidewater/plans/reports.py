@@ -31,8 +31,7 @@ UNSOLD_STATUSES = ["canceled", "unavailable"]
 
 def event_counts(spark: SparkSession, root: str) -> DataFrame:
     """Raw-log events per source table and operation."""
-    raw = mirrors.raw_log(spark, root)
-    return raw.groupBy("src_table", "op").agg(F.count(F.lit(1)).alias("rows_cnt")).orderBy("src_table", "op")
+    return _positions(spark, root).groupBy("src_table", "op").agg(F.count(F.lit(1)).alias("rows_cnt")).orderBy("src_table", "op")
 
 
 def route_orders(spark: SparkSession, root: str) -> DataFrame:
@@ -249,8 +248,7 @@ def order_lifecycle_durations(spark: SparkSession, root: str) -> DataFrame:
         F.avg(_hours("order_delivered_carrier_date", "order_approved_at") / 24).alias("avg_carrier_days"),
         F.avg(_hours("order_delivered_customer_date", "order_delivered_carrier_date") / 24).alias("avg_delivery_days"),
         (
-            F.count(F.when(delivered <= F.col("order_estimated_delivery_date"), 1))
-            / F.count(delivered)
+            F.try_divide(F.count(F.when(delivered <= F.col("order_estimated_delivery_date"), 1)), F.count(delivered))
         ).alias("on_time_share"),
     )
 
@@ -275,17 +273,20 @@ def select_tables(spark: SparkSession, root: str, schema: str = "ecommerce", tab
     return landed.where((path_schema("file_path") == F.lit(schema)) & path_table("file_path").like(table_like))
 
 
-def _positions(spark: SparkSession, root: str) -> DataFrame:
-    """Landed positions of the capture schema, each once, with table and op."""
+def _positions(spark: SparkSession, root: str, image: bool = False) -> DataFrame:
+    """Landed positions of the capture schema, each once, with table and op.
+
+    Row images are read and shuffled only on request.
+    """
     landed = read_landed(spark, root).where(F.col("file_path").startswith(f"raw/{mirrors.CAPTURE_SCHEMA}/"))
-    return distinct_positions(landed).select(
+    return distinct_positions(landed if image else landed.drop("row_image")).select(
         path_table("file_path").alias("src_table"),
         F.coalesce(F.col("Op"), F.lit("I")).alias("op"),
         "file_path",
         "row_index",
         "landed_at",
         "dms_commit_ts",
-        "row_image",
+        *(["row_image"] if image else []),
     )
 
 
@@ -331,7 +332,7 @@ def commit_time_quarantine_rows(landed: DataFrame) -> DataFrame:
 
 def schema_drift_report(spark: SparkSession, root: str) -> DataFrame:
     """Image keys and tables the mirrors do not know, with counts and first arrival."""
-    pos = _positions(spark, root)
+    pos = _positions(spark, root, image=True)
     keys = pos.select("src_table", "landed_at", F.explode(F.json_object_keys("row_image")).alias("column_name"))
     known = spark.createDataFrame(
         [(t, c) for t, s in SHOP_SPECS.items() for c in s.column_names], "src_table string, column_name string"
@@ -367,8 +368,14 @@ def replication_lag_quantiles(spark: SparkSession, root: str, accuracy: int = 20
 
 
 def distinct_keys_changed_approx(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct keys changed per table and landing day (HyperLogLog++)."""
-    ch = keyed_changes(read_landed(spark, root))
+    """Approximate distinct keys changed per table and landing day (HyperLogLog++).
+
+    Tables without a known key count as one NULL key a day.
+    """
+    keyless = _positions(spark, root).where(~F.col("src_table").isin(list(SHOP_SPECS)))
+    ch = keyed_changes(read_landed(spark, root)).select("src_table", "landed_at", "row_key").unionByName(
+        keyless.select("src_table", "landed_at", F.lit(None).cast("string").alias("row_key"))
+    )
     # NULL keys count as one value; the marker cannot be a key text.
     key = F.coalesce(F.col("row_key"), F.lit("\u0000"))
     return ch.groupBy("src_table", F.to_date("landed_at").alias("landed_date")).agg(

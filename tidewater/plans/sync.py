@@ -6,13 +6,14 @@ Layout below the store's base folder:
 * ``raw_log/load_id=<n>/src_table=<t>/`` — the append-only log; each load is
   written to a staging folder and renamed into place, so a load appears
   whole or not at all, and a repeated load id is skipped;
-* ``raw_log_quarantine/load_id=<n>/`` — loaded rows whose commit time is missing or
+* ``raw_log/load_id=<n>/_quarantine/`` — the load's rows whose commit time is missing or
   unparsable (they still reach the merge, which orders them as newest);
 * ``raw_log_files/load_id=<n>/`` — the files of each load, checked before the
   next load so a file is loaded once;
 * ``raw_log_loads/<n>.json`` — rows and newest batch of each load, so a merge
   reads only the loads that can still hold pending batches;
-* ``mirrors/<table>/v<seq>/`` — one folder per published version;
+* ``mirrors/<table>/v<seq>-<attempt>/`` — one folder per version; only the manifest
+  says which is current, so a failed run leaves nothing in the way of the next;
 * ``manifests/<seq>.json`` — which version of every table is current and the
   last merged batch.  A new manifest is written beside the old ones and
   renamed into place last, so the seven mirrors change together.
@@ -159,10 +160,6 @@ class MirrorStore:
             files = files.unionByName(self.read_log().where(F.col("load_id").isin(missing)).select("src_file").distinct())
         return files
 
-    @property
-    def quarantine_path(self) -> str:
-        return f"{self.base}/{self.log_name}_quarantine"
-
     def _stage(self) -> str:
         return f"{self.base}/_staging/{uuid.uuid4().hex}"
 
@@ -176,11 +173,12 @@ class MirrorStore:
         return self.spark.read.schema(RAW_DDL + ", load_id int").parquet(self.log_path)
 
     def ingest(self, landed: DataFrame, load_id: int | None = None) -> int:
-        """Append landed rows of files not loaded before; returns rows appended.
+        """Append landed rows that are not in the log yet; returns rows appended.
 
-        A file counts as loaded once any of its rows is in the log, so a file
-        delivered again, or a rerun, adds nothing.  Every file's rows land in
-        one commit: the whole load is renamed into place at once.
+        A file delivered again, or a rerun, adds nothing; a file whose rows
+        arrive in several parts is loaded part by part.  The load is renamed into
+        place at once.  Rows whose window has been merged already belong to the
+        next one, so none is left behind.
         """
         ids = self.load_ids()
         load_id = (ids[-1] + 1 if ids else 0) if load_id is None else load_id
@@ -189,7 +187,13 @@ class MirrorStore:
             return 0
         rows = raw_envelope(landed, self.schema, self.batch_minutes)
         if ids:
-            rows = rows.join(self.loaded_files(), "src_file", "left_anti")
+            # Positions are read only for files that come again.
+            again = self.loaded_files().join(rows.select("src_file").distinct(), "src_file", "left_semi")
+            seen = self.read_log().join(again, "src_file", "left_semi").select("src_file", "src_row")
+            rows = rows.join(seen, ["src_file", "src_row"], "left_anti")
+        merged = self.manifest()
+        if merged["last_batch"] and merged.get("log") == self.log_name:
+            rows = rows.withColumn("loaded_at", F.greatest("loaded_at", ntz_lit(self.next_batch(merged["last_batch"]))))
         stage = self._stage()
         rows.select(*RAW_COLUMNS).write.partitionBy("src_table").parquet(stage)
         staged = self.spark.read.schema(RAW_DDL).parquet(stage)
@@ -198,8 +202,7 @@ class MirrorStore:
         if appended == 0:
             fs.delete_own(self.spark, stage)
             return 0
-        quarantine = quarantined(staged)
-        quarantine.write.parquet(f"{self.quarantine_path}/load_id={load_id}")
+        quarantined(staged).write.parquet(f"{stage}/_quarantine")
         fs.rename(self.spark, stage, target)
         # The load's newest batch lets later merges skip loads already merged.
         fs.write_text(
@@ -214,10 +217,17 @@ class MirrorStore:
         return appended
 
     def read_quarantine(self) -> DataFrame:
-        path = self.quarantine_path
-        if not fs.list_names(self.spark, path):
-            return self.spark.createDataFrame([], "file_path string, row_index bigint, dms_commit_ts string, reason string")
-        return self.spark.read.parquet(path).drop("load_id")
+        ddl = "file_path string, row_index bigint, dms_commit_ts string, reason string"
+        paths = [f"{self.log_path}/load_id={i}/_quarantine" for i in self.load_ids()]
+        return self.spark.read.schema(ddl).parquet(*paths) if paths else self.spark.createDataFrame([], ddl)
+
+    def next_batch(self, last: str) -> dt.datetime:
+        """The end of the window after a merged one."""
+        return dt.datetime.fromisoformat(last) + dt.timedelta(minutes=self.batch_minutes)
+
+    def new_version(self, table: str, seq: int) -> str:
+        """A folder for one attempt at a mirror version."""
+        return f"{self.base}/mirrors/{table}/v{seq}-{uuid.uuid4().hex[:12]}"
 
     # -- manifests -------------------------------------------------------------
     def manifest(self) -> dict:
@@ -255,12 +265,9 @@ class MirrorStore:
 
     def initialise(self, snapshots: dict[str, DataFrame], synced_at: dt.datetime) -> dict:
         """Publish mirrors of source snapshots, all live, as the first version."""
-        writes = {
-            f"{self.base}/mirrors/{name}/v0-initial": mirror_from_snapshot(snapshots[name], spec, synced_at)
-            for name, spec in self.specs.items()
-        }
-        write_all(writes)
-        return self.publish({name: f"{self.base}/mirrors/{name}/v0-initial" for name in self.specs}, None)
+        paths = {name: self.new_version(name, 0) for name in self.specs}
+        write_all({paths[name]: mirror_from_snapshot(snapshots[name], spec, synced_at) for name, spec in self.specs.items()})
+        return self.publish(paths, None)
 
     # -- merge -----------------------------------------------------------------
     def pending_loads(self, last: str | None) -> list[int] | None:
@@ -347,7 +354,7 @@ class MirrorStore:
             )
             # Winners are at most the table's pending rows, which bounds the broadcast.
             small = rows[name] <= min(BROADCAST_KEYS, BROADCAST_SHARE * mirror_rows.get(name, 0))
-            path = f"{self.base}/mirrors/{name}/v{seq}"
+            path = self.new_version(name, seq)
             writes[path] = merge_winners(self.mirror(name), winners, spec, broadcast_pending=small)
             paths[name] = path
             result.touched.append(name)

@@ -38,14 +38,14 @@ LANDED_DDL = "file_path string, row_index bigint, landed_at timestamp_ntz, Op st
 
 
 def stream_table(spark: SparkSession, root: str, stem: str, ddl: str) -> DataFrame:
-    """A table folder read as a file stream; new Parquet files are new input."""
-    return (
-        spark.readStream.format("parquet")
-        .schema(ddl)
-        .option("pathGlobFilter", f"{stem}.parquet")
-        .option("maxFilesPerTrigger", 1)
-        .load(root)
-    )
+    """A table read as a file stream; new Parquet files are new input.
+
+    The table is one file, or a folder of part files.
+    """
+    files = spark.readStream.format("parquet").schema(ddl).option("maxFilesPerTrigger", 1)
+    if fs.is_folder(spark, f"{root}/{stem}.parquet"):
+        return files.option("pathGlobFilter", "*.parquet").load(f"{root}/{stem}.parquet")
+    return files.option("pathGlobFilter", f"{stem}.parquet").load(root)
 
 
 def run_available(
@@ -139,21 +139,19 @@ def change_stream_delivery(spark: SparkSession, root: str, split_at: dt.datetime
     """
     from tidewater.session import new_work_dir
 
-    store = MirrorStore(spark, new_work_dir(spark, "change_stream_delivery"))
+    store = open_store(spark, root, "change_stream_delivery")
     delivered = f"{store.base}/delivered"
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         target = f"{delivered}/batch_id={batch_id}"
         if fs.exists(spark, target):
             return
-        batch = batch.persist()
-        for name, spec in SHOP_SPECS.items():
-            # Each merge reads the same persisted micro-batch.
-            M.table_events(batch, name).select(*spec.key).count()
+        result = store.merge_pending()  # all seven merges, over the rows of this delivery
+        if result.failed_batch is not None:
+            raise MergeFailed(result.failed_batch, result.error or "")
         stage = f"{store.base}/_staging/{uuid.uuid4().hex}"
         batch.select(*RAW_COLUMNS, F.col("loaded_at").alias("batch_time")).write.parquet(stage)
         fs.rename(spark, stage, target)
-        batch.unpersist()
 
     landed = read_landed(spark, root)
     cut = ntz_lit(split_at)
@@ -177,8 +175,9 @@ def sync_stream(
     """Stream landed rows into the raw log and merge every complete window.
 
     With ``every`` the query keeps running on a processing-time trigger (the
-    scheduled job's interval) and is returned; otherwise it drains what is
-    available and then merges the last window too.
+    scheduled job's interval), merges windows as they end and is returned.
+    Otherwise it first loads all that is available, as part files need not come in
+    the order of landing, and then merges every window at once.
     """
 
     def merge(upto: dt.datetime | None) -> None:
@@ -191,6 +190,8 @@ def sync_stream(
 
     def step(batch: DataFrame, batch_id: int) -> None:
         store.ingest(batch, load_id=batch_id)
+        if every is None:
+            return
         # Rows arrive in landing order, so windows ending before the newest
         # row's window started are complete; only this micro-batch is read.
         newest = _max_window_start(batch, "landed_at")
@@ -200,7 +201,7 @@ def sync_stream(
     q = run_available(stream_table(spark, root, "landed_changes", LANDED_DDL), step, f"{store.base}/checkpoints/sync", every)
     if every is not None:
         return q
-    merge(None)  # drained: the last window is complete too
+    merge(None)
     return q
 
 
@@ -218,10 +219,14 @@ def live_status_counts_stream(spark: SparkSession, root: str) -> DataFrame:
     counts = f"{store.base}/status_counts"
 
     def refresh(s: MirrorStore) -> None:
-        seq = s.manifest()["seq"]
-        status_counts(live_rows(s.mirror("orders"))).write.parquet(f"{counts}/v{seq:012d}")
+        version = f"{counts}/v{s.manifest()['seq']:012d}"
+        if not fs.exists(spark, version):
+            stage = f"{s.base}/_staging/{uuid.uuid4().hex}"
+            status_counts(live_rows(s.mirror("orders"))).write.parquet(stage)
+            fs.rename(spark, stage, version)
 
     sync_stream(spark, store, root, refresh)
+    refresh(store)  # a run that stopped after publishing left no counts
     latest = [n for n in fs.list_names(spark, counts) if n.startswith("v")]
     return spark.read.parquet(f"{counts}/{latest[-1]}").orderBy(F.col("cnt").desc(), F.col("order_status").asc())
 
@@ -312,7 +317,7 @@ def connector_mirror_stream(spark: SparkSession, root: str) -> DataFrame:
             return
         winners = latest_per_key(ev, ["order_id"], order=connector_winner_order())
         seq = store.manifest()["seq"] + 1
-        path = f"{store.base}/mirrors/orders/v{seq}"
+        path = store.new_version("orders", seq)
         merge_winners(store.mirror("orders"), winners, spec).write.parquet(path)
         store.publish({"orders": path}, hi)
 
@@ -321,12 +326,11 @@ def connector_mirror_stream(spark: SparkSession, root: str) -> DataFrame:
         if not fs.exists(spark, target):
             ev = connector_events(batch).where(F.col("src_table") == F.lit("orders"))
             typed = decode_image(ev, spec).withColumn("loaded_at", window_end("msg_time", M.BATCH_MINUTES))
+            if last := store.manifest()["last_batch"]:  # late messages belong to the next window
+                typed = typed.withColumn("loaded_at", F.greatest("loaded_at", ntz_lit(store.next_batch(last))))
             stage = f"{store.base}/_staging/{uuid.uuid4().hex}"
             typed.write.parquet(stage)
             fs.rename(spark, stage, target)
-        newest = _max_window_start(batch, "msg_time")
-        if newest is not None:
-            merge(newest)
 
     run_available(stream_table(spark, root, "connector_messages", MESSAGE_DDL), step, f"{store.base}/checkpoints/connector")
     merge(None)
