@@ -231,9 +231,9 @@ def test_lag_quantiles_within_rank_error(spark, sf001):
 def test_chronological_split_plan_has_no_single_partition_window(spark, sf001):
     ranked, _ = split.chronological_split(read_snapshot(spark, sf001, "orders"))
     plan = ranked._jdf.queryExecution().executedPlan().toString()
-    # The rows are range-partitioned on the sort key; only the per-partition
-    # counts (one row per partition) pass through a single task.
-    assert "rangepartitioning(order_purchase_timestamp" in plan
+    # The sorted rows are stored and read back; only the per-partition counts
+    # (one row per partition, read without any other column) pass through a single task.
+    assert "global_rank" in plan and "ReadSchema: struct<_pid:int>" in plan
 
 
 def test_latest_per_key_keeps_one_row_per_batch_and_key(spark, sf001):
