@@ -262,12 +262,12 @@ def test_batch_stats_agree_with_mirrors(spark, sf001):
     assert spark_rows(open_versions) == spark_rows(final.select(*open_versions.columns))
 
 
-def test_compacted_log_decides_the_mirror_sync_times(spark, sf001):
-    kept = reports.raw_log_winners(spark, sf001).where("src_table = 'orders'")
-    mirror = mirrors.mirror_orders(spark, sf001).where(F.col("order_id").isNotNull())
-    j = kept.join(mirror, kept.row_key == mirror.order_id)
-    assert j.where(F.col("loaded_at") != F.col("_synced_at")).count() == 0
-    assert j.where((F.col("op") == "D") != F.col("_deleted")).count() == 0
+def test_merging_the_compacted_log_gives_the_mirrors(spark, sf0001):
+    kept = sync.raw_log_compaction(spark, sf0001).selectExpr("src_file as file_path", "src_row as row_index")
+    store = sync.open_store(spark, sf0001, "compacted")
+    store.sync(read_landed(spark, sf0001).join(kept.distinct(), ["file_path", "row_index"], "left_semi"))
+    for name in SHOP_SPECS:
+        assert spark_rows(store.mirror(name)) == spark_rows(mirrors.build_mirror(spark, sf0001, name)), name
 
 
 def test_reconcile_lists_only_real_differences(spark, sf001):

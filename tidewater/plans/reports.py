@@ -477,12 +477,21 @@ def late_event_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def raw_log_winners(spark: SparkSession, root: str) -> DataFrame:
-    """Per key, the winner of the last batch that touched it (NULL keys left out)."""
-    winners = key_batch_winners(_changes(spark, root)).where(F.col("row_key").isNotNull())
-    last = winners.groupBy("src_table", "row_key").agg(
-        F.max(F.struct("batch_time", "op", "src_file", "src_row")).alias("_w")
+    """The events that decide the mirrors.
+
+    Per key, the winner of the last batch that touched it and, if that is a
+    delete, the last one before it that is not, as the tombstone has its values.
+    NULL keys match no mirror row, so each of their winners adds one unless it is
+    a delete.
+    """
+    event = F.struct("batch_time", "op", "src_file", "src_row")
+    winners = key_batch_winners(_changes(spark, root))
+    keyed = winners.where(F.col("row_key").isNotNull()).groupBy("src_table", "row_key").agg(
+        F.max(event).alias("last"), F.max(F.when(F.col("op") != "D", event)).alias("values")
     )
-    return last.select(
+    kept = keyed.select("src_table", "row_key", F.explode(F.array_distinct(F.array("last", F.when(F.col("last.op") == "D", F.col("values")).otherwise(F.col("last"))))).alias("_w"))
+    loose = winners.where(F.col("row_key").isNull() & (F.col("op") != "D")).select("src_table", "row_key", event.alias("_w"))
+    return kept.where("_w is not null").unionByName(loose).select(
         "src_table", "row_key", F.col("_w.op").alias("op"), F.col("_w.src_file").alias("src_file"),
         F.col("_w.src_row").alias("src_row"), F.col("_w.batch_time").alias("loaded_at"),
     )
