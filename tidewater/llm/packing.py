@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import struct
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
@@ -12,9 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
-from tokenizers import Tokenizer
 
 from tidewater.llm.common import per_text, saved, words
+from tidewater.llm.word_bpe import word_encoder
 
 #: Words whose ids a task remembers at most before it starts afresh.
 REMEMBERED = 400_000
@@ -26,24 +25,22 @@ SHARES = 256
 def token_pieces(docs: DataFrame, tokenizer: str, size: int, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, piece, start, length, ids): each document's tokens and a closing id 0, cut into pieces of at most `size`.
 
-    tokenizer: the JSON text of a tokenizer that drops white space, so that a
+    tokenizer: the JSON text of a tokenizer as word_encoder takes it, so that a
     text's ids are those of its words.  Null and blank texts are just the
     closing token.  ids are little-endian unsigned 32-bit integers.
     """
 
     def make() -> Callable:
-        model = Tokenizer.from_str(tokenizer)
-        model.encode_special_tokens = True  # their strings are ordinary text
+        encode = word_encoder(tokenizer)
         known: dict[bytes, bytes] = {}
 
         def one(value: bytes | None) -> tuple[list[bytes]]:
             own = words(value)
-            if new := [w for w in set(own) if w not in known]:
+            if new := set(own).difference(known):
                 if len(known) > REMEMBERED:
                     known.clear()
-                    new = list(set(own))
-                for word, made in zip(new, model.encode_batch([w.decode() for w in new], add_special_tokens=False), strict=True):
-                    known[word] = struct.pack(f"<{len(made.ids)}I", *made.ids)
+                    new = set(own)
+                known.update(encode(new))
             ids = b"".join(map(known.__getitem__, own)) + bytes(4)
             return ([ids[at : at + 4 * size] for at in range(0, len(ids), 4 * size)],)
 
