@@ -16,11 +16,16 @@ def table(spark, rows):
     return spark.createDataFrame([(i, u, h, "x") for i, u, h in rows], "page_id long, url string, html string, text string")
 
 
+def alone(page):
+    """The main text of a page without a template."""
+    return pages.main_text(pages.blocks(page)[0], pages.Template({}))
+
+
 def test_article_only():
-    assert pages.main_text(FRAME.format(ARTICLE), None) == MAIN
-    assert pages.main_text("just text & more", None) == "just text & more"
-    assert pages.main_text("<p>open <b>bold</p", None) == "open bold</p"
-    assert pages.main_text("", None) == "" and pages.main_text("<script>x", None) == ""
+    assert alone(FRAME.format(ARTICLE)) == MAIN
+    assert alone("just text & more") == "just text & more"
+    assert alone("<p>open <b>bold</p") == "open bold</p"
+    assert alone("") == "" and alone("<script>x") == ""
 
 
 def test_template_finds_what_all_pages_say(spark):

@@ -5,14 +5,14 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable
+from functools import lru_cache
 
-import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import per_text, sliced
+from tidewater.llm.common import per_text
 
 #: A comment, declaration or tag; values in quotes may hold >.
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
@@ -107,32 +107,74 @@ def _is_aside(path: str) -> bool:
     return False
 
 
-def main_text(page: str, template: dict[str, bool] | None) -> str:
-    """The blocks of the page's main slots, joined by one space.
+class Template:
+    """The elements that the pages of a host share, and which blocks of a page they leave to its article.
 
-    template: the paths that the host's pages share, and whether their text is
-    the same on all pages.  A block belongs to the slot of the innermost
-    template element around it; without a template every element is a slot.
+    same: for each path of the template, whether its text is the same on all
+    pages.  A block belongs to the slot of the innermost template element
+    around it; without a template every element is a slot.
     """
-    found, opened = blocks(page)
-    slots = []
-    for path, text in found:
-        slot = path
-        while template and slot and slot not in template:
-            slot = slot.rpartition("/")[0]
-        same = bool(template and template.get(slot))
-        article = any(step.split(".")[0] in ARTICLE for step in path.split("/"))
-        slots.append((article, same and not article, _is_aside(path), text))
-    articles = any(article and not aside for article, _, aside, _ in slots)
-    return " ".join(text for article, same, aside, text in slots if not aside and not same and (article or not articles))
+
+    REMEMBERED = 10_000
+
+    def __init__(self, same: dict[str, bool]):
+        self.same = same
+        self.known: dict[str, tuple[bool, bool]] = {}
+
+    def slot(self, path: str) -> tuple[bool, bool]:
+        """Whether blocks on the path stand in an article, and whether they can be main text."""
+        if path not in self.known:
+            slot = path
+            while self.same and slot and slot not in self.same:
+                slot = slot.rpartition("/")[0]
+            article = any(step.split(".")[0] in ARTICLE for step in path.split("/"))
+            if len(self.known) >= self.REMEMBERED:
+                self.known.clear()
+            self.known[path] = article, not _is_aside(path) and (article or not self.same.get(slot, False))
+        return self.known[path]
+
+
+def main_text(found: list[tuple[str, str]], template: Template) -> str:
+    """The (path, text) blocks of the page's main slots, joined by one space; only those in articles, if there are any."""
+    slots = [(*template.slot(path), text) for path, text in found]
+    articles = any(article and main for article, main, _ in slots)
+    return " ".join(text for article, main, text in slots if main and (article or not articles))
+
+
+@lru_cache(maxsize=64)
+def _read_template(lines: str | None) -> Template:
+    """The template from lines of a path after = (the same text everywhere) or ~."""
+    return Template({line[1:]: line[0] == "=" for line in (lines or "").split("\n") if line})
 
 
 def host(url: str) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/@?#]*@)?([^/:?#]*)", 1))
 
 
+def parsed(pages: DataFrame, keep: list[str]) -> DataFrame:
+    """The columns to keep and what each page's html holds.
+
+    blocks: a line with the path and a line with the text of each block; neither
+    can hold a line end.  paths, times, held: the elements, how often each
+    opens and a hash of its text.
+    """
+
+    def make() -> Callable:
+        def one(value: bytes | None) -> tuple[str, list[str], list[int], list[int]]:
+            found, opened = blocks((value or b"").decode())
+            texts: dict[str, list[str]] = {}
+            for path, text in found:
+                texts.setdefault(path, []).append(text)
+            held = [xxhash.xxh64_intdigest(" ".join(texts.get(path, []))) >> 1 for path in opened]
+            return "\n".join(line for block in found for line in block), list(opened), list(opened.values()), held
+
+        return one
+
+    return per_text(pages, "html", keep, "blocks string, paths array<string>, times array<int>, held array<long>", make)
+
+
 def templates(pages: DataFrame, least_pages: int = 3, share: float = 0.1) -> DataFrame:
-    """(host, template) from (host, page, html): the elements that make up each host's template.
+    """(host, template) from parsed pages (host, page, paths, times, held): the elements of each host's template, a line each.
 
     Elements that open equally often on every page of a host have equal
     occurrence vectors and form a class.  A class counts if it has at least two
@@ -141,24 +183,13 @@ def templates(pages: DataFrame, least_pages: int = 3, share: float = 0.1) -> Dat
     exclusive or of a hash of each page and count, which adds up in parts, so a
     host with very many pages is never gathered.
     """
-
-    def opened(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, texts in sliced(batches, "html"):
-            rows = []
-            for own_host, page, value in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), texts, strict=True):
-                found, counts = blocks((value or b"").decode())
-                held: dict[str, list[str]] = {}
-                for path, text in found:
-                    held.setdefault(path, []).append(text)
-                rows += [{"host": own_host, "path": p, "page": page, "times": n, "held": xxhash.xxh64_intdigest(" ".join(held.get(p, []))) >> 1} for p, n in counts.items()]
-            yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([("host", pa.string()), ("path", pa.string()), ("page", pa.int64()), ("times", pa.int32()), ("held", pa.int64())]))
-
-    elements = pages.select("host", "page", "html").mapInArrow(opened, "host string, path string, page long, times int, held long").groupBy("host", "path").agg(
+    elements = pages.select("host", "page", F.inline(F.arrays_zip("paths", "times", "held"))).groupBy("host", F.col("paths").alias("path")).agg(
         F.count(F.lit(1)).alias("pages"), F.bit_xor(F.xxhash64("page", "times")).alias("vector"), (F.min("held") == F.max("held")).alias("same"))
-    classes = elements.groupBy("host", "vector", "pages").agg(F.collect_list(F.struct("path", "same")).alias("elements"))
+    line = F.concat(F.when(F.col("same"), "=").otherwise("~"), "path")
+    classes = elements.groupBy("host", "vector", "pages").agg(F.collect_list(line).alias("elements"))
     sizes = elements.where("path = ''").select("host", F.col("pages").alias("of"))
     valid = classes.where((F.size("elements") > 1) & (F.col("pages") >= least_pages)).join(sizes, "host").where(F.col("pages") >= F.col("of") * share)
-    return valid.groupBy("host").agg(F.flatten(F.collect_list("elements")).alias("template"))
+    return valid.groupBy("host").agg(F.array_join(F.array_sort(F.flatten(F.collect_list("elements"))), "\n").alias("template"))
 
 
 def extract(pages: DataFrame, key: str = "page_id", url: str = "url", page: str = "html") -> DataFrame:
@@ -166,18 +197,21 @@ def extract(pages: DataFrame, key: str = "page_id", url: str = "url", page: str
 
     White space inside a block is one space, blocks follow in page order, and
     character references are decoded.  A null or empty page has an empty text;
-    pages without a readable host share one template.
+    pages without a readable host share one template.  Pages are parsed for the
+    templates and again for their text, which takes less disk than storing it.
     """
     named = pages.select(F.col(key).alias("_key"), F.col(url).alias("_url"), F.col(page).alias("html"), host(url).alias("host"), F.xxhash64(key, url).alias("page"))
-    joined = named.join(templates(named), "host", "left")
+    read = parsed(named, ["_key", "_url", "host", "page"])
+    joined = read.select("_key", "_url", "host", "blocks").join(templates(read), "host", "left")
 
     def make() -> Callable:
-        def one(value: bytes | None, template: list[dict] | None) -> tuple[str]:
-            return (main_text((value or b"").decode(), {e["path"]: e["same"] for e in template} if template else None),)
+        def one(value: bytes | None, template: str | None) -> tuple[str]:
+            lines = (value or b"").decode().split("\n")
+            return (main_text(list(zip(lines[::2], lines[1::2])), _read_template(template)),)
 
         return one
 
-    return per_text(joined, "html", ["_key", "_url"], "text string", make, also="template").withColumnsRenamed({"_key": key, "_url": url})
+    return per_text(joined, "blocks", ["_key", "_url"], "text string", make, also="template").withColumnsRenamed({"_key": key, "_url": url})
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
