@@ -58,6 +58,20 @@ def test_references_count_every_word(docs, prose, monkeypatch):
     assert quality.judge(docs([]), {}).collect() == []
 
 
+def test_every_language_has_its_own_measure(spark):
+    rng = random.Random(3)
+    languages = {k: [f"{k}{a}{b}" for a in "bcdfgh" for b in "aeiou"] for k in ("en", "fr", "rare")}
+    text = lambda k, n=200: " ".join(rng.choices(languages[k], range(1, 31), k=n))
+    rows = [(i, text("en"), "en") for i in range(400)] + [(1000 + i, text("fr"), "fr") for i in range(30)] + [(2000 + i, text("rare"), "rare") for i in range(5)]
+    rows += [(3000, text("fr"), None), (3001, text("fr"), " "), (3002, text("en"), None), (3003, " ".join(f"w{i}" for i in range(300)), None)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    references = quality.language_references(frame)
+    got = {r.doc_id: r for r in quality.judge(frame, references).collect()}
+    assert references.keys() == {"en", "fr"}
+    assert {i for i, r in got.items() if not r.kept} == {3003}
+    assert {i for i, r in got.items() if r.word_distance is None} == {2000 + i for i in range(5)}
+
+
 def test_distance_bounds():
     one, other = np.array([1.0, 0.0]), np.array([0.0, 1.0])
     assert quality.distance(one, one) == 0 and quality.distance(one, other) == pytest.approx(1)

@@ -94,25 +94,25 @@ class Reference:
     classes: np.ndarray
 
 
-def language_references(docs: DataFrame, text: str = "text", lang: str = "lang", share: float = 0.002, least: float = 0.001) -> dict[str | None, Reference]:
-    """The reference of every language, over all texts.
+def language_references(docs: DataFrame, text: str = "text", lang: str = "lang", share: float = 0.002, least: int = 5000) -> dict[str, Reference]:
+    """The reference of every language with at least `least` words, over all its texts.
 
     A word is common if it makes up at least `share` of its language's words, so
-    a language has at most 1 / share of them.  Languages with less than `least`
-    of all words, and documents without one, use the reference under None, which
-    is made of all documents; so there are at most 1 / least others.  Counts are
-    exact: a word that is common overall is common in some blocks of text, which
-    a first pass finds, and a second pass counts those words everywhere.
+    a language has at most 1 / share of them.  Fewer than `least` words give no
+    stable shares, however small or large the corpus is.  Documents with a null or
+    blank language are in no reference.  Counts are exact: a word that is common
+    overall is common in some blocks of text, which a first pass finds, and a
+    second pass counts those words everywhere.
     """
-    texts = docs.select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("_text"))
+    texts = docs.select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("_text")).where(F.trim("lang") != "")
 
     def often(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks: dict[str | None, Counter] = {}
+        blocks: dict[str, Counter] = {}
 
-        def flushed(own: str | None) -> pa.RecordBatch:
+        def flushed(own: str) -> pa.RecordBatch:
             block = blocks.pop(own)
             total = block.total()
-            return _counts({k: {w: n for w, n in block.items() if 2 * n >= share * total} | {_TOTAL: total} for k in {own, None}})
+            return _counts({own: {w: n for w, n in block.items() if 2 * n >= share * total} | {_TOTAL: total}})
 
         for part, values in sliced(batches, "_text"):
             for own, value in zip(part.column(0).to_pylist(), values, strict=True):
@@ -124,27 +124,25 @@ def language_references(docs: DataFrame, text: str = "text", lang: str = "lang",
             yield flushed(own)
 
     found = saved(_summed(texts.mapInArrow(often, _COUNTED)), "common_words")
-    total = F.col("word") == _TOTAL.decode()
-    every = found.where(total & F.col("lang").isNull() & (F.col("n") > 0)).first()
-    if every is None:
-        return {}
-    sizes = found.where(total & (F.col("lang").isNull() | (F.col("n") >= every["n"] * least))).select(F.col("lang").alias("_lang"), F.col("n").alias("_total"))
-    likely: dict[str | None, list[bytes]] = {}
-    for r in found.join(sizes, F.col("lang").eqNullSafe(F.col("_lang"))).where(F.col("n") >= F.col("_total") * (share / 2)).collect():
+    sizes = found.where((F.col("word") == _TOTAL.decode()) & (F.col("n") >= least)).select("lang", F.col("n").alias("_total"))
+    likely: dict[str, list[bytes]] = {}
+    for r in found.join(sizes, "lang").where(F.col("n") >= F.col("_total") * (share / 2)).collect():
         likely.setdefault(r["lang"], []).append(r["word"].encode())
+    if not likely:
+        return {}
 
     def exactly(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = {k: np.zeros(len(own) + len(CLASSES), np.int64) for k, own in likely.items()}
         for part, values in sliced(batches, "_text"):
             for own, value in zip(part.column(0).to_pylist(), values, strict=True):
+                if own not in likely:
+                    continue
                 seen = Counter(common_form(value or b""))
                 seen[_TOTAL] = seen.total()
-                classes = byte_counts(value or b"") @ _BY_CLASS
-                for k in {own, None} & likely.keys():
-                    sums[k] += np.concatenate(([seen[w] for w in likely[k]], classes))
+                sums[own] += np.concatenate(([seen[w] for w in likely[own]], byte_counts(value or b"") @ _BY_CLASS))
         yield _counts({k: dict(zip([*likely[k], *(f" {c}".encode() for c in CLASSES)], v.tolist())) for k, v in sums.items()})
 
-    exact: dict[str | None, dict[bytes, int]] = {}
+    exact: dict[str, dict[bytes, int]] = {}
     for r in _summed(texts.mapInArrow(exactly, _COUNTED)).collect():
         exact.setdefault(r["lang"], {})[r["word"].encode()] = r["n"]
     return {k: _reference(own, share) for k, own in exact.items()}
@@ -158,7 +156,7 @@ _COUNTED = "lang string, word string, n long"
 BLOCK_WORDS = 200_000
 
 
-def _counts(by_lang: dict[str | None, dict[bytes, int]]) -> pa.RecordBatch:
+def _counts(by_lang: dict[str, dict[bytes, int]]) -> pa.RecordBatch:
     rows = [{"lang": k, "word": w.decode(), "n": n} for k, own in by_lang.items() for w, n in own.items()]
     return pa.RecordBatch.from_pylist(rows, schema=pa.schema([("lang", pa.string()), ("word", pa.string()), ("n", pa.int64())]))
 
@@ -175,7 +173,12 @@ def _reference(counts: dict[bytes, int], share: float) -> Reference:
     return Reference(common, np.append(shares, max(0.0, 1 - shares.sum())), classes / max(1, classes.sum()))
 
 
-def verdict(references: dict[str | None, Reference], limits: Limits = Limits()) -> Callable[[bytes | None, str | None], tuple]:
+def _word_distance(seen: Counter, reference: Reference) -> float:
+    common, total = np.array([seen[w] for w in reference.common], float), max(1, seen.total())
+    return distance(np.append(common, total - common.sum()) / total, reference.words)
+
+
+def verdict(references: dict[str, Reference], limits: Limits = Limits()) -> Callable[[bytes | None, str | None], tuple]:
     """A function from a text and its language to the columns of judge, in their order."""
 
     def one(value: bytes | None, own_lang: str | None) -> tuple:
@@ -186,34 +189,34 @@ def verdict(references: dict[str | None, Reference], limits: Limits = Limits())
         lines = [line for line in value.split(b"\n") if line.split()]
         failed = n < 20 or 100 * repeated > 30 * n
         counts = (n, int(classes[1:].sum()), int(count[list(SYMBOLS)].sum()), len(lines) - len(set(lines)), repeated, failed)
-        reference = references.get(own_lang) or references.get(None)
-        if not n or not reference:
+        likely = [references[own_lang]] if own_lang in references else [] if (own_lang or "").strip(" ") else references.values()
+        if not n or not likely:
             return *counts, None, None, not failed
         seen = Counter(common_form(value))
-        common = np.array([seen[w] for w in reference.common], float)
-        total = max(1, seen.total())
+        by_word, reference = min(((_word_distance(seen, r), r) for r in likely), key=lambda found: found[0])
         by_class = distance(classes / classes.sum(), reference.classes)
-        by_word = distance(np.append(common, total - common.sum()) / total, reference.words)
         near = n < limits.min_words or by_class <= limits.characters and by_word <= limits.words + limits.words_noise / np.sqrt(n)
         return *counts, by_class, by_word, bool(not failed and near)
 
     return one
 
 
-def judge(docs: DataFrame, references: dict[str | None, Reference], key: str = "doc_id", text: str = "text", lang: str = "lang", limits: Limits = Limits()) -> DataFrame:
+def judge(docs: DataFrame, references: dict[str, Reference], key: str = "doc_id", text: str = "text", lang: str = "lang", limits: Limits = Limits()) -> DataFrame:
     """Counts, distances and verdict of every document, one row per row of docs.
 
     Columns: the key, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     base_failed (under 20 words, or over 30 % of them in repeated windows),
     char_distance and word_distance (null without words or reference), and kept.
-    A null text is like an empty one, which fails.
+    A null text is like an empty one, which fails.  A document with a null or blank
+    language is compared with the reference whose words are nearest; one in a
+    language without a reference is judged by the counts alone.
     """
 
     schema = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, char_distance double, word_distance double, kept boolean"
     return per_text(docs, text, [key], schema, lambda: verdict(references, limits), also=lang)
 
 
-def good_documents(docs: DataFrame, references: dict[str | None, Reference], text: str = "text", lang: str = "lang", limits: Limits = Limits()) -> DataFrame:
+def good_documents(docs: DataFrame, references: dict[str, Reference], text: str = "text", lang: str = "lang", limits: Limits = Limits()) -> DataFrame:
     """The documents that judge keeps, with all their columns."""
 
     def make() -> Callable:
