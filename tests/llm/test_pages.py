@@ -45,3 +45,14 @@ def test_template_finds_what_all_pages_say(spark):
 def test_repeated_articles_stay(spark):
     rows = [(i, "http://a.example/", FRAME.format(ARTICLE)) for i in range(9)]
     assert {r.text for r in pages.extract(table(spark, rows)).collect()} == {MAIN}
+
+
+def test_template_decides_beside_and_inside_articles(spark):
+    rng = random.Random(7)
+    texts = [" ".join("".join(rng.choices("abcdef", k=5)) for _ in range(40)) for _ in range(12)]
+    beside = "<html><body><div class=text><p>{}</div><article><p>Teaser {}</p></article><div class=end>Made with care</div></body></html>"
+    inside = "<html><body><main><div class=top>Welcome to this site</div><div class=text>{}</div><div class=by>{}</div></main><div class=x>{}</div></body></html>"
+    rows = [(i, "http://a.example/", beside.format(t, i)) for i, t in enumerate(texts)]
+    rows += [(100 + i, "http://b.example/", inside.format(t, f"By {i}", f"{i} readers")) for i, t in enumerate(texts)]
+    got = {r.page_id: r.text for r in pages.extract(table(spark, rows)).collect()}
+    assert got == {i: t for i, t in enumerate(texts)} | {100 + i: f"{t} By {i}" for i, t in enumerate(texts)}

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 from collections.abc import Callable
 from functools import lru_cache
+from typing import NamedTuple
 
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,8 +17,8 @@ from tidewater.llm.common import per_text
 
 #: A comment, declaration or tag; values in quotes may hold >.
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
-NAMED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 WORD = re.compile(r"[a-z]+")
+NAMED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 #: Elements that stand inside a line of text.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -27,9 +28,9 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 HIDDEN = frozenset("script style noscript template textarea title select option svg iframe object canvas".split())
 #: Elements that end where the next one of their kind begins.
 SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
-#: Elements, and words in class, id and role, that mark what is not part of an article.
+#: Elements, and names in class, id and role, that mark what is not part of an article.
 ASIDE = frozenset("nav footer aside form button dialog menu head".split())
-ASIDE_WORDS = frozenset(
+ASIDE_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer footer form header login menu nav navbar "
     "navigation newsletter notice notices pager pagination popup promo promoted promotion related respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
@@ -96,49 +97,69 @@ def blocks(page: str) -> tuple[list[tuple[str, str]], Counter]:
     return found, opened
 
 
-def _is_aside(path: str) -> bool:
-    """Whether an element on the path marks menus, adverts and the like; a header inside an article is its own."""
-    inside = False
-    for step in path.split("/")[1:]:
-        name, *marks = step.split(".")
-        if name in ASIDE or name == "header" and not inside or any(w in ASIDE_WORDS for m in marks for w in WORD.findall(m)):
-            return True
-        inside = inside or name in ARTICLE
-    return False
+class Place(NamedTuple):
+    """What the path of a block says about it.
+
+    slot: the innermost template element around it.  varies: whether its text
+    can differ between pages.  article: whether it stands in an article.  aside:
+    whether elements around it, or their names, rule it out.
+    """
+
+    slot: str
+    varies: bool
+    article: bool
+    aside: bool
+
+
+def _place(path: str, same: dict[str, bool]) -> Place:
+    steps = path.split("/")
+    names = [step.split(".")[0] for step in steps]
+    articles = [i for i, name in enumerate(names) if name in ARTICLE]
+    # A header inside an article is its own.
+    aside = any(name in ASIDE or name == "header" and not (articles and articles[0] < i) for i, name in enumerate(names))
+    named = any(w in ASIDE_NAMES for step in steps for mark in step.split(".")[1:] for w in WORD.findall(mark))
+    slot = path
+    while slot and slot not in same:
+        slot = slot.rpartition("/")[0]
+    return Place(slot if same else path, not same.get(path, False), bool(articles), aside or named)
 
 
 class Template:
-    """The elements that the pages of a host share, and which blocks of a page they leave to its article.
+    """The elements that the pages of a host share, and what they say about the blocks of a page.
 
     same: for each path of the template, whether its text is the same on all
-    pages.  A block belongs to the slot of the innermost template element
-    around it; without a template every element is a slot.
+    pages.  Blocks in elements that only some pages have can vary; without a
+    template every element is a slot that can.
     """
 
     REMEMBERED = 10_000
 
     def __init__(self, same: dict[str, bool]):
         self.same = same
-        self.known: dict[str, tuple[bool, bool]] = {}
+        self.known: dict[str, Place] = {}
 
-    def slot(self, path: str) -> tuple[bool, bool]:
-        """Whether blocks on the path stand in an article, and whether they can be main text."""
+    def place(self, path: str) -> Place:
         if path not in self.known:
-            slot = path
-            while self.same and slot and slot not in self.same:
-                slot = slot.rpartition("/")[0]
-            article = any(step.split(".")[0] in ARTICLE for step in path.split("/"))
             if len(self.known) >= self.REMEMBERED:
                 self.known.clear()
-            self.known[path] = article, not _is_aside(path) and (article or not self.same.get(slot, False))
+            self.known[path] = _place(path, self.same)
         return self.known[path]
 
 
 def main_text(found: list[tuple[str, str]], template: Template) -> str:
-    """The (path, text) blocks of the page's main slots, joined by one space; only those in articles, if there are any."""
-    slots = [(*template.slot(path), text) for path, text in found]
-    articles = any(article and main for article, main, _ in slots)
-    return " ".join(text for article, main, text in slots if main and (article or not articles))
+    """The (path, text) blocks of the page's main slots, joined by one space.
+
+    Of the slots that vary, those in articles are the main ones, unless the
+    template shows that another slot holds more text than all of them, as beside
+    a teaser.
+    """
+    placed = [(place, text) for path, text in found if (place := template.place(path)).varies and not place.aside]
+    sizes = Counter()
+    for place, text in placed:
+        sizes["" if place.article else f"slot {place.slot}"] += len(text)
+    in_articles = sizes.pop("", 0)
+    article = in_articles > 0 and (not template.same or in_articles >= max(sizes.values(), default=0))
+    return " ".join(text for place, text in placed if place.article == article)
 
 
 @lru_cache(maxsize=64)
@@ -181,10 +202,11 @@ def templates(pages: DataFrame, least_pages: int = 3, share: float = 0.1) -> Dat
     elements, `least_pages` pages and a `share` of the host's.  As elements are named
     by their paths, classes nest in each other.  Vectors are compared by the
     exclusive or of a hash of each page and count, which adds up in parts, so a
-    host with very many pages is never gathered.
+    host with very many pages is never gathered.  A text is that of the site if it
+    is the same on pages that differ elsewhere, not on copies of one page.
     """
-    elements = pages.select("host", "page", F.inline(F.arrays_zip("paths", "times", "held"))).groupBy("host", F.col("paths").alias("path")).agg(
-        F.count(F.lit(1)).alias("pages"), F.bit_xor(F.xxhash64("page", "times")).alias("vector"), (F.min("held") == F.max("held")).alias("same"))
+    elements = pages.select("host", "page", F.xxhash64("held").alias("whole"), F.inline(F.arrays_zip("paths", "times", "held"))).groupBy("host", F.col("paths").alias("path")).agg(
+        F.count(F.lit(1)).alias("pages"), F.bit_xor(F.xxhash64("page", "times")).alias("vector"), ((F.min("held") == F.max("held")) & (F.min("whole") != F.max("whole"))).alias("same"))
     line = F.concat(F.when(F.col("same"), "=").otherwise("~"), "path")
     classes = elements.groupBy("host", "vector", "pages").agg(F.collect_list(line).alias("elements"))
     sizes = elements.where("path = ''").select("host", F.col("pages").alias("of"))
