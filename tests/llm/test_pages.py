@@ -56,3 +56,10 @@ def test_template_decides_beside_and_inside_articles(spark):
     rows += [(100 + i, "http://b.example/", inside.format(t, f"By {i}", f"{i} readers")) for i, t in enumerate(texts)]
     got = {r.page_id: r.text for r in pages.extract(table(spark, rows)).collect()}
     assert got == {i: t for i, t in enumerate(texts)} | {100 + i: f"{t} By {i}" for i, t in enumerate(texts)}
+
+
+def test_names_around_the_article_do_not_drop_it():
+    for name in ("no-sidebar", "has-header", "content-with-sidebar", "sidebar", "widget login"):
+        assert alone(f"<html class='{name}'><body class='{name}'><p>Text</body></html>") == "Text"
+        assert alone(f"<body><div class='{name}'><article>Text<div class=share>tell</div></article><div class=comments><article>first!</article></div></div></body>") == "Text"
+    assert alone("<body><div class=content-with-sidebar>Text</div><div class='box site-footer'>us</div></body>") == "Text"

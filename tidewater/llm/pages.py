@@ -17,7 +17,6 @@ from tidewater.llm.common import per_text
 
 #: A comment, declaration or tag; values in quotes may hold >.
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
-WORD = re.compile(r"[a-z]+")
 NAMED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 #: Elements that stand inside a line of text.
@@ -32,7 +31,10 @@ SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 ASIDE = frozenset("nav footer aside form button dialog menu head".split())
 ASIDE_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer footer form header login menu nav navbar "
-    "navigation newsletter notice notices pager pagination popup promo promoted promotion related respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+    "navigation newsletter notice notices pager pagination popup promo promoted promotion related respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget "
+    "ad-container breadcrumb-nav comment-form comment-list comments-area cookie-banner cookie-consent cookie-notice main-menu main-navigation nav-links nav-menu newsletter-signup "
+    "page-footer page-header post-navigation related-articles related-posts share-buttons sidebar-left sidebar-right site-footer site-header site-navigation social-links "
+    "social-share widget-area".split()
 )
 ARTICLE = frozenset("article main".split())
 
@@ -102,13 +104,16 @@ class Place(NamedTuple):
 
     slot: the innermost template element around it.  varies: whether its text
     can differ between pages.  article: whether it stands in an article.  aside:
-    whether elements around it, or their names, rule it out.
+    whether elements around it rule it out.  outer, inner: the elements named
+    like menus and adverts, those that contain its article and the others.
     """
 
     slot: str
     varies: bool
     article: bool
     aside: bool
+    outer: frozenset[str]
+    inner: frozenset[str]
 
 
 def _place(path: str, same: dict[str, bool]) -> Place:
@@ -117,11 +122,13 @@ def _place(path: str, same: dict[str, bool]) -> Place:
     articles = [i for i, name in enumerate(names) if name in ARTICLE]
     # A header inside an article is its own.
     aside = any(name in ASIDE or name == "header" and not (articles and articles[0] < i) for i, name in enumerate(names))
-    named = any(w in ASIDE_NAMES for step in steps for mark in step.split(".")[1:] for w in WORD.findall(mark))
+    named = [i for i, step in enumerate(steps) if names[i] not in ("html", "body") and not ASIDE_NAMES.isdisjoint(step.split(".")[1:])]
+    upto = lambda i: "/".join(steps[: i + 1])
+    last = articles[-1] if articles else 0
     slot = path
     while slot and slot not in same:
         slot = slot.rpartition("/")[0]
-    return Place(slot if same else path, not same.get(path, False), bool(articles), aside or named)
+    return Place(slot if same else path, not same.get(path, False), bool(articles), aside, frozenset(upto(i) for i in named if i < last), frozenset(upto(i) for i in named if i >= last))
 
 
 class Template:
@@ -151,9 +158,14 @@ def main_text(found: list[tuple[str, str]], template: Template) -> str:
 
     Of the slots that vary, those in articles are the main ones, unless the
     template shows that another slot holds more text than all of them, as beside
-    a teaser.
+    a teaser.  Names like those of menus and adverts rule a slot out, but not if
+    they are on an element that contains the article.
     """
     placed = [(place, text) for path, text in found if (place := template.place(path)).varies and not place.aside]
+    around = [place.outer for place, _ in placed if place.article and not place.inner]
+    fewest = min(map(len, around), default=0)
+    containing = frozenset().union(*(outer for outer in around if len(outer) == fewest))
+    placed = [(place, text) for place, text in placed if place.outer | place.inner <= containing]
     sizes = Counter()
     for place, text in placed:
         sizes["" if place.article else f"slot {place.slot}"] += len(text)
