@@ -1,6 +1,7 @@
 """Licence scans against the same normal form in plain Python, and on rewritten licences."""
 
 import hashlib
+import textwrap
 
 import regex
 
@@ -29,6 +30,24 @@ def test_rewritten_licences_match(spark, docs):
     assert licences.licence_scan(docs([]), licences.known_licences(spark)).collect() == []
 
 
+def test_entire_long_licences_and_identifiers(spark, docs):
+    entire = {path.stem: path.read_text() for path in (licences.TEXTS / "entire").glob("*.txt")}
+    assert {"GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "GFDL-1.3", "Apache-2.0", "MPL-2.0", "CC0-1.0"} <= entire.keys()
+    names = sorted(entire)
+    narrow = lambda text: "\n".join(line if regex.search(licences.COPYRIGHT_LINE, line.lower()) else textwrap.fill(line, 40, break_long_words=False) for line in text.splitlines())
+    rows = [(i, narrow(entire[name])) for i, name in enumerate(names)]
+    want = {i: (name, []) for i, name in enumerate(names)}
+    stated = [
+        ("GPL-3.0", None, entire["GPL-3.0"].split("How to Apply These Terms")[0]), ("MIT", ["MIT"], "// SPDX-License-Identifier: MIT"),
+        (None, ["Apache-2.0", "GPL-2.0"], "x = 1\n# SPDX-License-Identifier: (GPL-2.0-or-later WITH Classpath-exception-2.0 OR Apache-2.0)\n"), (None, [], "SPDX-License-Identifier: LicenseRef-Mine"),
+    ]
+    rows += [(100 + i, text) for i, (_, _, text) in enumerate(stated)]
+    want |= {100 + i: (name, notices or []) for i, (name, notices, _) in enumerate(stated)}
+    got = {r.doc_id: (r.licence, r.notices) for r in licences.licence_scan(docs(rows), licences.known_licences(spark)).collect()}
+    assert {i: found[0] for i, found in got.items()} == {i: found[0] for i, found in want.items()}
+    assert {i: found[1] for i, found in got.items() if i > 100} == {i: found[1] for i, found in want.items() if i > 100}
+
+
 def test_known_texts_differ(spark):
     known = licences.known_licences(spark).collect()
     assert {"MIT", "ISC", "0BSD", "BSD-2-Clause", "BSD-3-Clause", "Zlib", "Apache-2.0"} <= {r.licence for r in known}
