@@ -48,3 +48,13 @@ def test_without_labels_the_lexicon_speaks(spark, docs):
     frame = docs([(1, "You idiot!"), (2, "a good day")])
     assert [r.predicted for r in toxicity.scored(frame, toxicity.train(frame, none)).orderBy("doc_id").collect()] == [1, 0]
     assert toxicity.scored(docs([]), toxicity.train(docs([]), none)).collect() == []
+
+
+def test_only_near_copies_merge_and_keep_the_labelled_text(spark):
+    rng = random.Random(4)
+    text = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    halves = [(label, f"{shared} {text(50)}") for shared in (text(50) for _ in range(60)) for label in (0, 1)]
+    copies = [(0, "a b c " * 5), (1, "a b c " * 6)]
+    got = toxicity.without_copies(spark.createDataFrame(halves + copies, "_label int, _value string")).collect()
+    assert len(got) > 115
+    assert {(r._label, r._value) for r in got} <= {*halves, copies[1]}

@@ -31,11 +31,22 @@ def traits(text: bytes | None) -> set[str]:
     return own | {f"{w[:n]}~" for w in own for n in STEMS if len(w) > n}
 
 
-def _sketch(text: bytes | None) -> int:
-    """The least hash of the text's word triples, which most near copies of a text share."""
+#: Each makes another order of the same hashes.
+_ORDERS = np.random.default_rng(0).integers(0, 1 << 63, (5, 1)).astype(np.uint64)
+
+
+def _sketch(text: bytes | None) -> list[int]:
+    """The first of the text's word triples in several orders; most near copies share all of them, and other texts hardly ever do."""
     own = (text or b"").split()
     triples = {b" ".join(own[i : i + 3]) for i in range(max(1, len(own) - 2))}
-    return min(map(xxhash.xxh64_intdigest, triples)) >> 1
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, triples), np.uint64, len(triples)) >> np.uint64(1)
+    return (hashes ^ _ORDERS).min(axis=1).tolist()
+
+
+def without_copies(texts: DataFrame) -> DataFrame:
+    """(_value, _label) of labelled texts, near copies once: with the highest label, and a text that has it."""
+    sketched = per_text(texts, "_value", ["_label", "_value"], "_sketch array<long>", lambda: lambda t: (_sketch(t),))
+    return sketched.groupBy("_sketch").agg(F.min_by("_value", F.struct(-F.col("_label"), "_value")).alias("_value"), F.max("_label").alias("_label"))
 
 
 @dataclass(frozen=True)
@@ -105,8 +116,7 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     drawn = labels.where(F.col(key).isNotNull() & F.col(label).isNotNull()).select(F.col(key).alias("_key"), F.col(label).cast("int").alias("_label"))
     drawn = drawn.dropDuplicates(["_key"]).orderBy(F.xxhash64("_key"), "_key").limit(sample)
     texts = docs.select(F.col(key).alias("_key"), F.col(text).alias("_value")).join(F.broadcast(drawn), "_key")
-    sketched = per_text(saved(texts, "labelled"), "_value", ["_label", "_value"], "_sketch long", lambda: lambda t: (_sketch(t),))
-    texts = saved(sketched.groupBy("_sketch").agg(F.min_by("_value", F.struct("_label", "_value")).alias("_value"), F.max("_label").alias("_label")), "labelled_once")
+    texts = saved(without_copies(saved(texts, "labelled")), "labelled_once")
 
     found = per_text(texts.where("_label = 1"), "_value", ["_label"], "trait array<string>", lambda: lambda t: (sorted(traits(t)),))
     often = found.select(F.explode("trait").alias("trait")).groupBy("trait").count().where(F.col("count") >= least)
