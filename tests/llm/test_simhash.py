@@ -65,3 +65,12 @@ def test_empty_table_and_repeated_rows(docs):
     assert simhash.near_duplicates(docs([])).collect() == []
     got = simhash.near_duplicates(docs([(7, "a b c d e"), (7, "a b c d e"), (None, "q r s t u v")])).collect()
     assert sorted((r.doc_id or 0, r.component_id) for r in got) == [(0, None), (7, 7), (7, 7)]
+
+
+def test_one_of_each_tells_rows_apart(docs):
+    rng = random.Random(5)
+    a, b, c, d = (" ".join(f"w{rng.randrange(10**6)}" for _ in range(60)) for _ in range(4))
+    rows = [(1, a), (1, b), (2, a), (None, c), (None, c), (None, a), (None, d), (3, d)]
+    got = simhash.one_of_each(docs(rows))
+    assert got.columns == docs(rows).columns
+    assert sorted(map(str, ((r.doc_id, r.text) for r in got.collect()))) == sorted(map(str, [(1, a), (1, b), (None, c), (3, d)]))

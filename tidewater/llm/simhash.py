@@ -232,13 +232,16 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
 
 
 def one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The document with the smallest key of each near-duplicate group, with all its columns.
+    """The row with the smallest key of each near-duplicate group, with all its columns.
 
-    Of rows that repeat a key one stays; rows without a key can't be told apart and all stay.
+    Rows are told apart by a number of their own, which is stored with them, so
+    different texts under one key, or without a key, are documents like any other.
+    A row without a key stays only if no row of its group has one.
     """
-    groups = near_duplicates(docs.select(key, text), key, text)
-    first = groups.where(F.col(key) == F.col("component_id")).select(key).distinct()
-    return docs.join(first, key, "left_semi").dropDuplicates([key]).unionByName(docs.where(F.col(key).isNull()))
+    rows = saved(docs.withColumn("_row", F.struct(F.col(key).isNull().alias("keyless"), F.col(key).alias("key"), F.monotonically_increasing_id().alias("number"))), "numbered")
+    groups = near_duplicates(rows.select("_row", text), "_row", text)
+    first = groups.where(F.col("_row").eqNullSafe(F.col("component_id"))).select(F.col("_row.number").alias("_number"))
+    return rows.join(first, F.col("_row.number") == F.col("_number"), "left_semi").drop("_row")
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
