@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.compare import spark_rows
-from tidewater.operators import capture, mutate, relations, split
+from tidewater.operators import capture, heavy, mutate, relations, split
 from tidewater.operators.decode import decode_payload
 from tidewater.operators.latest import latest_per_key
 from tidewater.operators.merge import live_rows, merge_winners, mirror_from_snapshot
@@ -182,6 +182,13 @@ def test_heavy_hitter_bounds(spark, sf001):
         assert abs(v - exact[k]) <= 0.001 * n
 
 
+def test_heavy_hitters_spread_over_partitions(spark):
+    rows = [("hot" if i % 50 == 0 else f"k{i}",) for i in range(20_000)]
+    got = heavy.heavy_hitters(spark.createDataFrame(rows, "k string").repartition(7), ["k"], share=0.02)
+    assert [tuple(r) for r in got.collect()] == [("hot", 400)]
+    assert "MapInPandas" not in got._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_hot_keys_topk_ties(spark, sf001):
     top = reports.hot_keys_topk(spark, sf001).collect()
     exact = sorted((r[2] for r in _exact_counts(spark, sf001).collect()), reverse=True)

@@ -1,46 +1,16 @@
-"""Approximate heavy hitters with a bounded error.
-
-Each partition counts its keys and keeps only those above 1/k of its rows
-(at most k per partition); the kept counts are summed per key.  A key loses
-at most 1/k of each partition's rows, so every estimate is low by at most
-N/k in total.  Only candidates are shuffled, never every distinct key.
-"""
+"""Heavy hitters: keys that hold a large share of all rows."""
 
 from __future__ import annotations
 
-import math
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-
-def _candidates(keys: list[str], counters: int):
-    def per_partition(batches):
-        parts = [b for b in batches]
-        if not parts:
-            return
-        pdf = pd.concat(parts, ignore_index=True)
-        n = len(pdf)
-        counts = pdf.groupby(keys, dropna=False, sort=False).size().reset_index(name="n")
-        kept = counts[counts["n"] * counters > n]
-        yield kept
-
-    return per_partition
 
 
-def heavy_hitters(df: DataFrame, keys: list[str], share: float = 0.01, error: float = 0.001) -> DataFrame:
-    """Keys holding at least ``share`` of all rows, with estimated counts.
+def heavy_hitters(df: DataFrame, keys: list[str], share: float = 0.01) -> DataFrame:
+    """Keys holding at least ``share`` of all rows, with their counts.
 
-    Estimates are within ``error`` * N of the true count (low, never high);
-    every key with at least ``share`` * N rows is returned and none with less
-    than ``share / 2`` * N.
+    Spark adds up the counts of each partition before the shuffle, so neither a
+    hot key nor a large partition is ever gathered.
     """
-    counters = math.ceil(4 / error)
-    total = df.count()
-    schema = T.StructType([df.schema[k] for k in keys] + [T.StructField("n", T.LongType())])
-    cand = df.select(*keys).mapInPandas(_candidates(keys, counters), schema)
-    est = cand.groupBy(*keys).agg(F.sum("n").alias("est_events"))
-    floor = (share * 0.75) * total
-    return est.where(F.col("est_events") >= F.lit(floor))
+    floor = share * df.count()
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("est_events")).where(F.col("est_events") >= F.lit(floor))

@@ -414,11 +414,11 @@ def hot_keys_topk(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     return top_k_with_ties(_key_counts(spark, root), "events", k).select("src_table", "row_key", "events", "rnk")
 
 
-def hot_keys_approx(spark: SparkSession, root: str, share: float = 0.01, error: float = 0.001) -> DataFrame:
-    """Keys holding at least ``share`` of all change events, counted approximately."""
+def hot_keys_approx(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
+    """Keys holding at least ``share`` of all change events, with their counts."""
     from tidewater.operators.heavy import heavy_hitters
 
-    return heavy_hitters(_changes(spark, root).select("src_table", "row_key"), ["src_table", "row_key"], share, error)
+    return heavy_hitters(_changes(spark, root).select("src_table", "row_key"), ["src_table", "row_key"], share)
 
 
 def _history(spark: SparkSession, root: str) -> DataFrame:
