@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -74,3 +76,32 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = f"{new_work_dir(spark, name)}/rows"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def integer_vectors(df: DataFrame, vector: str, scale: int, keep: list[str], exact: int) -> tuple[DataFrame, int, int]:
+    """(rows, width, largest): the kept columns and the vector with each component x as the integer floor(scale * x).
+
+    Vectors that are null or empty, hold null or non-finite components or are not
+    as long as most take no part.  The rows are stored; `largest` is the greatest
+    absolute component.  Sums of `exact` products of two components for each place must
+    fit in 64 bits, or this raises an OverflowError.
+    """
+    usable = F.expr(f"size(`{vector}`) > 0 and forall(`{vector}`, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))")
+    scaled = F.transform(df[vector], lambda x: F.floor(x.cast("double") * scale))
+    rows = saved(df.where(usable).select(*keep, scaled.alias("vector")), "vectors")
+    sizes = rows.groupBy(F.size("vector").alias("n")).agg(F.count(F.lit(1)).alias("rows"), F.max(F.array_max("vector")).alias("high"), F.min(F.array_min("vector")).alias("low"))
+    most = sizes.orderBy(F.desc("rows"), F.desc("n")).first()
+    if most is None:
+        return rows, 0, 0
+    largest = max(most["high"], -most["low"])
+    if most["n"] * exact * largest**2 >= 1 << 63:
+        raise OverflowError(f"components of up to {largest} are too large for exact 64-bit sums")
+    return rows.where(F.size("vector") == most["n"]), most["n"], largest
+
+
+def integer_product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The product of integer matrices as int64; doubles, which multiply faster, do it where they hold all sums exactly."""
+    largest = [max(int(m.max(initial=0)), -int(m.min(initial=0))) for m in (a, b)]
+    if largest[0] * largest[1] * a.shape[1] < 1 << 53:
+        return (a.astype(np.float64) @ b.astype(np.float64)).astype(np.int64)
+    return a.astype(np.int64) @ b.astype(np.int64)
