@@ -43,6 +43,15 @@ def test_label_model_weighs_repeated_voters_once():
     assert np.mean((posterior > 0.5) == truth) > 0.96
 
 
+def test_votes_put_wrong_labels_right():
+    rng = np.random.default_rng(1)
+    truth = rng.random(6000) < 0.15
+    votes = np.stack([np.where(truth, rng.random(6000) < 0.3, rng.random(6000) < 0.004) for _ in range(20)], axis=1).astype(np.float32)
+    flipped = rng.random(6000) < 0.1
+    posterior = toxicity.label_posterior(votes, truth ^ flipped)
+    assert np.mean((posterior > 0.5)[flipped] == truth[flipped]) > 0.95
+
+
 def test_without_labels_the_lexicon_speaks(spark, docs):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     frame = docs([(1, "You idiot!"), (2, "a good day")])

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import filtered, per_text, saved
+from tidewater.llm.common import filtered, per_text, saved, sliced
 
 #: Common insults, which vote from the start; the other voters are found in labelled texts.
 LEXICON = """
@@ -61,28 +62,32 @@ class Classifier:
         return float(1 / (1 + np.exp(-np.clip(total, -30, 30))))
 
 
-def label_posterior(votes: np.ndarray, start: np.ndarray, rounds: int = 20) -> np.ndarray:
-    """How likely each row is positive, by a generative model of its votes.
+def label_posterior(votes: np.ndarray, start: np.ndarray, rounds: int = 5, alike: int = 25) -> np.ndarray:
+    """How likely each row is positive, by a generative model of its votes alone.
 
-    Each class has its rate of every vote, which gives a voter's accuracy, and
-    both share the votes' covariance, so that voters which say the same thing
-    again count about once.  Rates, covariance and class share are estimated
-    in turn with the posterior, from its first guess `start` on, which must not
-    be one of the votes: that vote would explain the classes fully and stay.
+    Each class casts every vote at its own rate, which gives a voter's accuracy: a
+    vote weighs the logarithm of the ratio of both rates.  Voters that are
+    correlated within the classes share one weight, so that those which say the
+    same thing again count about once.  The summed weight of a row has a histogram in each
+    class, in steps of about `alike` rows.  Rates, correlations and histograms are
+    estimated in turn with the posterior.  Its first guess `start` tells the
+    classes apart and must not be one of the votes.
     """
-    posterior = start.astype(float)
+    posterior = start.astype(np.float32)
+    together = (votes.T @ votes).astype(float) / len(votes)
+    steps = max(2, len(votes) // alike)
     for _ in range(rounds):
-        sizes = np.array([np.sum(1 - posterior), np.sum(posterior)]) + 1
-        rates = np.stack([(1 - posterior) @ votes, posterior @ votes]) / sizes[:, None]
-        second = votes.T @ votes / len(votes)
-        shares = sizes / sizes.sum()
-        covariance = second - (rates.T * shares) @ rates + np.eye(votes.shape[1]) * 1e-3
-        weights = np.linalg.solve(covariance, rates[1] - rates[0])
-        logit = (votes - rates.mean(axis=0)) @ weights + np.log(shares[1] / shares[0])
-        new = 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
-        if np.abs(new - posterior).max() < 1e-4:
-            return new
-        posterior = new
+        positive = float(posterior.sum())
+        sizes = np.array([len(votes) - positive, positive])
+        rates = (np.stack([(1 - posterior) @ votes, posterior @ votes]) + 0.01) / (sizes[:, None] + 1)
+        covariance = together - (rates.T * (sizes / len(votes))) @ rates
+        spread = np.sqrt(np.maximum(covariance.diagonal(), 1e-9))
+        correlation = np.clip(covariance / spread / spread[:, None], 0, 1)
+        np.fill_diagonal(correlation, 1)
+        total = votes @ (np.log(rates[1] / rates[0]) / correlation.sum(axis=0)).astype(votes.dtype)
+        step = np.searchsorted(np.unique(np.quantile(total, np.arange(1, steps) / steps)), total)
+        shares = np.bincount(step, posterior) / np.maximum(np.bincount(step), 1)
+        posterior = np.maximum.accumulate(shares).astype(np.float32)[step]  # more weight is never less likely
     return posterior
 
 
@@ -103,51 +108,68 @@ def linear_classifier(rows: np.ndarray, columns: np.ndarray, n_columns: int, tar
     return weights, bias
 
 
-def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
-          sample: int = 20_000, least: int = 5, candidates: int = 20_000, voters: int = 400) -> Classifier:
+def _counts(texts: DataFrame, names: list[str]) -> np.ndarray:
+    """How many texts, and how many positive ones, hold each named trait; each task adds up its own."""
+    place = {t: i for i, t in enumerate(names)}
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros((2, len(place)), np.int64)
+        for part, values in sliced(batches, "_value"):
+            for value, label in zip(values, part.column(0).to_pylist()):
+                held = [place[t] for t in place.keys() & traits(value)]
+                seen[0, held] += 1
+                seen[1, held] += label
+        yield pa.RecordBatch.from_arrays([pa.array([seen.tobytes()], pa.binary())], names=["seen"])
+
+    total = np.zeros((2, len(place)), np.int64)
+    for row in texts.select("_label", "_value").mapInArrow(count, "seen binary").toLocalIterator():
+        total += np.frombuffer(row["seen"], np.int64).reshape(2, -1)
+    return total
+
+
+def _held(texts: DataFrame, names: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The labels of all texts, and the pairs of a text's number and the place of a named trait that it holds."""
+    place = {t: i for i, t in enumerate(names)}
+    make = lambda: lambda t: (np.array(sorted(place[x] for x in place.keys() & traits(t)), np.int32).tobytes(),)
+    found = per_text(texts, "_value", ["_label"], "held binary", make).toPandas()
+    sizes = found["held"].map(len).to_numpy(np.int64) // 4
+    return found["_label"].to_numpy(np.float32), np.repeat(np.arange(len(found), dtype=np.int32), sizes), np.frombuffer(b"".join(found["held"]), np.int32)
+
+
+def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic", sample: int = 20_000, least: int = 5) -> Classifier:
     """A classifier from at most `sample` labelled texts, drawn by a hash of their keys.
 
-    Near copies of a text count once.  Traits of at least `least` positive texts
-    (the `candidates` most frequent) are counted in the sample; up to `voters` of
-    them that mark positive texts best vote, beside the lexicon and the given labels,
-    which can be wrong.  Null labels and keys are left out.  Without texts of both
-    classes, only the lexicon speaks.
+    Near copies of a text count once.  The given labels, which can be wrong, only
+    choose the voters and start the label model: every trait of at least `least`
+    positive texts that is clearly more frequent in those votes, beside the
+    lexicon, and the votes alone decide which texts count as positive.  Null
+    labels and keys are left out.  Without texts of both classes, only the
+    lexicon speaks.
     """
     drawn = labels.where(F.col(key).isNotNull() & F.col(label).isNotNull()).select(F.col(key).alias("_key"), F.col(label).cast("int").alias("_label"))
     drawn = drawn.dropDuplicates(["_key"]).orderBy(F.xxhash64("_key"), "_key").limit(sample)
     texts = docs.select(F.col(key).alias("_key"), F.col(text).alias("_value")).join(F.broadcast(drawn), "_key")
     texts = saved(without_copies(saved(texts, "labelled")), "labelled_once")
 
+    sizes = texts.agg(F.count(F.lit(1)).alias("all"), F.sum("_label").alias("positive")).first()
+    if not sizes["positive"] or sizes["positive"] == sizes["all"]:
+        return Classifier(dict.fromkeys(LEXICON, 4.0), -3.0)
     found = per_text(texts.where("_label = 1"), "_value", ["_label"], "trait array<string>", lambda: lambda t: (sorted(traits(t)),))
     often = found.select(F.explode("trait").alias("trait")).groupBy("trait").count().where(F.col("count") >= least)
-    names = sorted({r["trait"] for r in often.orderBy(F.desc("count"), "trait").limit(candidates).collect()} | set(LEXICON))
-    place = {t: i for i, t in enumerate(names)}
+    names = sorted({r["trait"] for r in often.select("trait").collect()} | set(LEXICON))
 
-    held = per_text(texts, "_value", ["_label"], "held array<int>", lambda: lambda t: (sorted(place[x] for x in place.keys() & traits(t)),)).toPandas()
-    given = held["_label"].to_numpy().astype(float)
-    if len(held) == 0 or given.min() == given.max():
-        return Classifier(dict.fromkeys(LEXICON, 4.0), -3.0)
-    sizes = held["held"].map(len).to_numpy()
-    rows, columns = np.repeat(np.arange(len(held)), sizes), np.concatenate(held["held"].to_numpy()).astype(np.int64)
-
-    total = np.bincount(columns, minlength=len(names))
-    positive = np.bincount(columns, given[rows], len(names))
-    share = given.mean()
+    total, positive = _counts(texts, names)
+    share = sizes["positive"] / sizes["all"]
     marks = (positive - total * share) / np.sqrt(total * share * (1 - share) + 1)
-    telling = np.flatnonzero((marks > 4) & (positive > 0.5 * total) | np.isin(names, LEXICON) & (total > 0))
-    telling = telling[np.argsort(-marks[telling], kind="stable")]
-    number = np.full(len(names), -1)
-    number[telling] = np.arange(len(telling))
-    kept = number[columns] >= 0
-    rows, columns = rows[kept], number[columns[kept]]
-
-    votes = np.zeros((len(held), min(voters, len(telling)) + 1))
-    votes[:, -1] = given
-    voting = columns < votes.shape[1] - 1
-    votes[rows[voting], columns[voting]] = 1
-    posterior = label_posterior(votes, (given + votes[:, :-1].any(axis=1)) / 2)
+    telling = [names[i] for i in np.flatnonzero((marks > 4) & (positive > 0.5 * total) | np.isin(names, LEXICON) & (total > 0))]
+    if not telling:
+        return Classifier(dict.fromkeys(LEXICON, 4.0), -3.0)
+    given, rows, columns = _held(texts, telling)
+    votes = np.zeros((len(given), len(telling)), np.float32)
+    votes[rows, columns] = 1
+    posterior = label_posterior(votes, given)
     weights, bias = linear_classifier(rows, columns, len(telling), posterior)
-    return Classifier({names[t]: float(w) for t, w in zip(telling, weights)}, float(bias))
+    return Classifier({t: float(w) for t, w in zip(telling, weights)}, float(bias))
 
 
 def scored(docs: DataFrame, classifier: Classifier, key: str = "doc_id", text: str = "text") -> DataFrame:
