@@ -30,3 +30,13 @@ def test_empty_table(spark, sf0001, tmp_path):
 
 def test_odd_rows(spark, odd):
     assert corpus_pipeline.run(spark, odd).count() > 0
+
+
+def test_other_columns_stay_whatever_their_names(spark, odd):
+    docs = spark.read.parquet(f"{odd}/documents.parquet")
+    more = ("n_words", "kept", "row", "_row", "_text", "score", "component_id", "doc")
+    docs = docs.withColumns({c: F.concat(F.lit(c), F.col("doc_id")) for c in more})
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = saved(stage(spark, docs, odd), name)
+    assert docs.count() > 0 and docs.where(" or ".join(f"{c} <> concat('{c}', doc_id)" for c in more)).count() == 0
+    assert corpus_pipeline.STAGES[-1][1](spark, docs, odd).count() > 0

@@ -238,10 +238,11 @@ def one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     different texts under one key, or without a key, are documents like any other.
     A row without a key stays only if no row of its group has one.
     """
-    rows = saved(docs.withColumn("_row", F.struct(F.col(key).isNull().alias("keyless"), F.col(key).alias("key"), F.monotonically_increasing_id().alias("number"))), "numbered")
-    groups = near_duplicates(rows.select("_row", text), "_row", text)
-    first = groups.where(F.col("_row").eqNullSafe(F.col("component_id"))).select(F.col("_row.number").alias("_number"))
-    return rows.join(first, F.col("_row.number") == F.col("_number"), "left_semi").drop("_row")
+    number = F.struct(F.col(key).isNull().alias("keyless"), F.col(key).alias("key"), F.monotonically_increasing_id().alias("number"))
+    rows = saved(docs.select(F.struct("*").alias("doc"), number.alias("row")), "numbered")
+    groups = near_duplicates(rows.select("row", F.col("doc")[text].alias("text")), "row", "text")
+    first = groups.where(F.col("row").eqNullSafe(F.col("component_id"))).select(F.col("row.number").alias("_number"))
+    return rows.join(first, F.col("row.number") == F.col("_number"), "left_semi").select("doc.*")
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
