@@ -31,9 +31,10 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cuts passages of 35 words or more that occur more than once; n_chars is that of the new text."""
-    others = tuple(c for c in docs.columns if c not in ("doc_id", "text", "n_chars"))
-    cut = passages.without_repeats(docs, also=others)
-    return cut.withColumns({"text": F.col("kept"), "n_chars": F.length("kept").cast("long")}).select(*docs.columns)
+    others = F.struct(*[c for c in docs.columns if c not in ("text", "n_chars")])
+    cut = passages.without_repeats(docs.select("doc_id", "text", others.alias("doc")), also=("doc",))
+    new = {"text": F.col("kept"), "n_chars": F.length("kept").cast("long")}
+    return cut.select(*[(new[c] if c in new else F.col("doc")[c]).alias(c) for c in docs.columns])
 
 
 def packed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
