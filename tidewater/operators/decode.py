@@ -62,20 +62,35 @@ def decode_payload(raw: DataFrame, spec: TableSpec, strict: bool = True, keep: l
     )
 
 
-def decode_errors(raw: DataFrame, specs: dict[str, TableSpec]) -> Column:
-    """True where a row's payload holds a number that does not cast to its
-    column in the row's own table; one expression for all tables."""
-    v = F.parse_json("payload")
+def _misfit(v: Column, column: str, dtype: str) -> Column:
+    """Whether a value is neither null nor a number that fits its column."""
+    path = F.lit(f"$.{column}")
+    return F.variant_get(v, path, "string").isNotNull() & F.try_variant_get(v, path, dtype).isNull()
+
+
+def _by_table(specs: dict[str, TableSpec], make) -> Column:
+    """One expression for all tables: that of the row's own table, else NULL."""
     expr = None
     for name, spec in specs.items():
-        checks = [
-            F.variant_get(v, F.lit(f"$.{c}"), "string").isNotNull() & F.try_variant_get(v, F.lit(f"$.{c}"), t).isNull()
-            for c, t in _strict_types(spec)
-        ]
-        bad = reduce(lambda a, b: a | b, checks) if checks else F.lit(False)
-        cond = F.col("src_table") == F.lit(name)
-        expr = F.when(cond, bad) if expr is None else expr.when(cond, bad)
-    return F.coalesce(expr, F.lit(False))
+        cond, value = F.col("src_table") == F.lit(name), make(spec)
+        expr = F.when(cond, value) if expr is None else expr.when(cond, value)
+    return expr
+
+
+def decode_errors(raw: DataFrame, specs: dict[str, TableSpec]) -> Column:
+    """True where a row's payload holds a number that does not cast to its column in the row's own table."""
+    v = F.parse_json("payload")
+    bad = lambda spec: reduce(lambda a, b: a | b, [_misfit(v, c, t) for c, t in _strict_types(spec)], F.lit(False))
+    return F.coalesce(_by_table(specs, bad), F.lit(False))
+
+
+def bad_numbers(raw: DataFrame, specs: dict[str, TableSpec]) -> Column:
+    """The (column, value) pairs of a row's payload that ``decode_errors`` finds, as an array."""
+    v = F.parse_json("payload")
+    pair = lambda c: F.struct(F.lit(c).alias("column"), F.variant_get(v, F.lit(f"$.{c}"), "string").alias("value"))
+    found = lambda spec: F.array_compact(F.array(*[F.when(_misfit(v, c, t), pair(c)) for c, t in _strict_types(spec)]))
+    typed = {name: spec for name, spec in specs.items() if _strict_types(spec)}
+    return _by_table(typed, found)
 
 
 def decode_keys(raw: DataFrame, spec: TableSpec) -> DataFrame:

@@ -169,7 +169,7 @@ class ReplayStore:
     def cursor(self) -> int:
         return int(self.manifest()["cursor"] or 0)
 
-    def publish(self, tables: dict[str, DataFrame], cursor: int) -> dict:
+    def publish(self, tables: dict[str, DataFrame], cursor: int, closed: int | None = None) -> dict:
         cur = self.manifest()
         seq = cur["seq"] + 1
         paths = dict(cur["tables"])
@@ -177,7 +177,7 @@ class ReplayStore:
             path = f"{self.base}/tables/{name}/v{seq}-{uuid.uuid4().hex[:12]}"  # an attempt that failed is not in the way
             df.write.parquet(path)
             paths[name] = path
-        doc = {"seq": seq, "cursor": cursor, "tables": paths}
+        doc = {"seq": seq, "cursor": cursor, "closed": closed, "tables": paths}
         tmp = f"{self.base}/manifests/_tmp-{uuid.uuid4().hex}.json"
         fs.write_text(self.spark, tmp, json.dumps(doc))
         if not fs.rename(self.spark, tmp, f"{self.base}/manifests/{seq:012d}.json"):
@@ -233,6 +233,21 @@ def apply_batches(store: ReplayStore, bundles: str, upto: int | None = None) ->
     return last, mutate.union_all(counts).select("batch_id", "table_name", "action", F.col("rows").cast("bigint"))
 
 
+def close_last_batch(store: ReplayStore, bundles: str) -> bool:
+    """Finalise the last applied batch once no further bundle exists; returns whether it changed anything.
+
+    The orders of the batch at the cursor get their final status and dates, all or
+    none, and the cursor stays, so a bundle that arrives later is applied as
+    the next one.
+    """
+    last = store.cursor
+    if last == 0 or store.manifest().get("closed") == last or last + 1 in bundle_batches(store.spark, bundles):
+        return False
+    finals = scan_bundles(store.spark, bundles, last, last)["orders"].select("order_id", *FINAL_COLUMNS)
+    store.publish({"orders": mutate.update_by_key(store.table("orders"), finals, ["order_id"], FINAL_COLUMNS)}, last, closed=last)
+    return True
+
+
 def _fresh(rows: DataFrame, target: DataFrame, key: list[str]) -> DataFrame:
     """New rows whose key is absent from ``target``; the first per key by batch wins."""
     from pyspark.sql import Window
@@ -370,3 +385,11 @@ def replay_history_changes(spark: SparkSession, root: str) -> DataFrame:
         for n, df in (("order_items", lines), ("order_payments", pays))
     ]
     return mutate.union_all([inserts, updates, *children]).withColumn("batch_id", F.col("batch_id").cast("int"))
+
+
+def replay_close_last_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Apply every bundle, then finalise the last batch: all replayed orders are in their final state."""
+    store, bundles = _replay_store(spark, root, "replay_close_last_batch")
+    apply_batches(store, bundles)
+    close_last_batch(store, bundles)
+    return store.table("orders")

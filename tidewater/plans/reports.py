@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions import commit_time, ntz_lit, path_schema, path_table, window_start
+from tidewater.operators.buckets import ROWS_PER_BUCKET, bucket_of, buckets_for
 from tidewater.operators.decode import decode_payload, route_by_table
 from tidewater.operators.envelope import distinct_positions
 from tidewater.operators.history import applied_history, key_batch_winners
@@ -445,6 +446,38 @@ def merge_batch_stats(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def merge_cost_by_batch(spark: SparkSession, root: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """Per batch and mirror: keys touched, rows changed, rows written and rows held afterwards.
+
+    A merge writes every bucket that holds a changed row, so the rows written are
+    those of these buckets after the batch.  Sums over time run per bucket and
+    per table, over at most one row for each batch.
+    """
+    snapshots = snapshot_keys(read_snapshots(spark, root))
+    sizes = {r["src_table"]: r["count"] for r in snapshots.groupBy("src_table").count().collect()}
+    bucket = None
+    for table in SHOP_SPECS:
+        number = bucket_of(F.to_json(F.split("row_key", "[|]")), buckets_for(sizes.get(table, 0), rows_per_bucket))
+        cond = F.col("src_table") == F.lit(table)
+        bucket = F.when(cond, number) if bucket is None else bucket.when(cond, number)
+    start = snapshots.groupBy("src_table", bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("start"))
+    merged = _history(spark, root).groupBy("src_table", bucket.alias("bucket"), "batch_time").agg(
+        F.count(F.lit(1)).alias("touched_keys"),
+        F.count(F.when(F.col("applied"), 1)).alias("changed_rows"),
+        F.count(F.when((F.col("op") != "D") & ~F.col("present"), 1)).alias("inserted"),
+    )
+    held = F.coalesce("start", F.lit(0)) + F.sum("inserted").over(Window.partitionBy("src_table", "bucket").orderBy("batch_time"))
+    written = merged.join(start, ["src_table", "bucket"], "left").withColumn("written", F.when(F.col("changed_rows") > 0, held).otherwise(0))
+    batches = written.groupBy("batch_time", "src_table").agg(
+        *[F.sum(c).alias(c) for c in ("touched_keys", "changed_rows", "inserted")], F.sum("written").alias("rows_rewritten")
+    )
+    whole = start.groupBy("src_table").agg(F.sum("start").alias("start"))
+    rows = F.coalesce("start", F.lit(0)) + F.sum("inserted").over(Window.partitionBy("src_table").orderBy("batch_time"))
+    return batches.join(whole, "src_table", "left").select(
+        "batch_time", "src_table", "touched_keys", "changed_rows", "rows_rewritten", rows.alias("mirror_rows")
+    )
+
+
 def revived_keys(spark: SparkSession, root: str) -> DataFrame:
     """Keys tombstoned by the merge that later came back to life."""
     h = _history(spark, root).where(F.col("row_key").isNotNull())
@@ -500,15 +533,52 @@ def raw_log_winners(spark: SparkSession, root: str) -> DataFrame:
 # -- scheduler history -------------------------------------------------------
 
 
-def run_history(spark: SparkSession, root: str, names: tuple[str, ...] = ("LOAD_CHANGES", "MERGE_MIRROR"), limit: int = 20) -> DataFrame:
-    """Recent load and merge runs, newest first; the limit applies before the name filter."""
-    runs = read_task_runs(spark, root)
-    newest = runs.orderBy(F.col("scheduled_time").desc(), F.col("run_id").desc()).limit(limit)
-    return (
-        newest.where(F.col("name").isin(list(names)))
-        .select("run_id", "name", "state", "scheduled_time", "error_message")
-        .orderBy(F.col("scheduled_time").desc(), F.col("run_id").desc())
-    )
+def recent_runs(runs: DataFrame, names: tuple[str, ...] = ("LOAD_CHANGES", "MERGE_MIRROR"), limit: int = 20) -> DataFrame:
+    """The newest runs that are of the named tasks; the limit applies before the name filter.
+
+    ``runs`` is a scheduler's history or the job's own log (``schedule.RunLog``).
+    """
+    newest_first = [F.col("scheduled_time").desc(), F.col("run_id").desc()]
+    newest = runs.orderBy(*newest_first).limit(limit).where(F.col("name").isin(list(names)))
+    return newest.select("run_id", "name", "state", "scheduled_time", "error_message").orderBy(*newest_first)
+
+
+def run_history(spark: SparkSession, root: str) -> DataFrame:
+    """Recent load and merge runs, newest first."""
+    return recent_runs(read_task_runs(spark, root))
+
+
+def incidents(runs: DataFrame) -> DataFrame:
+    """Outages of each task, from its first failed run to its next success.
+
+    A failed run belongs to the outage that the next success ends, so the number
+    of successes before a run names its outage.  They are counted within days,
+    which split a task's history over many tasks of the cluster, and summed over
+    the days before.
+    """
+    task = ["database_name", "name"]
+    order = ["scheduled_time", "attempt_number", "run_id"]
+    ended = runs.where(F.col("state").isin("FAILED", "SUCCEEDED")).withColumn("_day", F.to_date("scheduled_time"))
+    success = (F.col("state") == "SUCCEEDED").cast("long")
+    earlier = lambda w: F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    days = ended.groupBy(*task, "_day").agg(F.sum(success).alias("_n"))
+    before = days.select(*task, "_day", earlier(Window.partitionBy(*task).orderBy("_day")).alias("_before"))
+    within = ended.withColumn("_n", success).withColumn("_in_day", earlier(Window.partitionBy(*task, "_day").orderBy(*order)))
+    placed = within.join(before, [*task, "_day"]).withColumn("_outage", F.col("_before") + F.col("_in_day"))
+    at = F.struct(*order)
+    failed = placed.where(F.col("state") == "FAILED").groupBy(*task, "_outage").agg(
+        F.min(at).alias("_first"), F.count(F.lit(1)).alias("failed_runs"), F.max_by(F.struct("error_message"), at).alias("_last")
+    )
+    recovered = placed.where(F.col("state") == "SUCCEEDED").select(*task, "_outage", F.col("run_id").alias("recovered_run_id"), F.col("completed_time").alias("recovered_at"))
+    return failed.join(recovered, [*task, "_outage"], "left").select(
+        *task, F.col("_first.run_id").alias("first_run_id"), F.col("_first.scheduled_time").alias("started_at"), "failed_runs",
+        F.col("_last.error_message").alias("last_error_message"), "recovered_run_id", "recovered_at",
+    )
+
+
+def task_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Outages of the scheduled tasks, open ones without a recovery."""
+    return incidents(read_task_runs(spark, root))
 
 
 def task_failure_summary(spark: SparkSession, root: str) -> DataFrame:

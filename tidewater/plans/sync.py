@@ -12,14 +12,14 @@ Layout below the store's base folder:
   next load so a file is loaded once;
 * ``raw_log_loads/<n>.json`` — rows and newest batch of each load, so a merge
   reads only the loads that can still hold pending batches;
-* ``mirrors/<table>/v<seq>-<attempt>/`` — one folder per version; only the manifest
-  says which is current, so a failed run leaves nothing in the way of the next;
+* ``mirrors/<table>/`` — the versions of each mirror, stored in buckets (see ``plans.versions``);
 * ``manifests/<seq>.json`` — which version of every table is current and the
   last merged batch.  A new manifest is written beside the old ones and
-  renamed into place last, so the seven mirrors change together.
+  renamed into place last, so the seven mirrors change together and a failed
+  run leaves nothing in the way of the next.
 
-Plain Parquet has no MERGE, so each touched table is rewritten as a new
-version; untouched tables keep their folder.
+Plain Parquet has no MERGE, so a merge rewrites the buckets that hold a
+changed key; all others, and untouched tables, keep their files.
 """
 
 from __future__ import annotations
@@ -32,23 +32,27 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions import commit_time, ntz_lit
-from tidewater.operators.decode import decode_errors, decode_payload
+from tidewater.functions import commit_time, ntz_lit, window_end
+from tidewater.operators.buckets import ROWS_PER_BUCKET, bucket_of, key_text
+from tidewater.operators.decode import bad_numbers, decode_errors, decode_payload
 from tidewater.operators.envelope import RAW_COLUMNS, RAW_DDL, raw_envelope
 from tidewater.operators.latest import latest_per_key
-from tidewater.operators.merge import create_mirror, merge_winners, mirror_from_snapshot
+from tidewater.operators.merge import mirror_from_snapshot
 from tidewater.plans import mirrors as M
 from tidewater.plans.reports import commit_time_quarantine_rows, mirror_counts
+from tidewater.plans.versions import VersionedTables, utc_now
 from tidewater.sources import fs
 from tidewater.sources.shop import read_landed, read_snapshots
 from tidewater.specs import SHOP_SPECS, TableSpec
 
 # Pending winners are broadcast into the merge, so the mirror is streamed and
-# not shuffled, only when they are at most this many rows and at most this
-# share of the mirror; otherwise both sides are shuffled.
-BROADCAST_KEYS = 2_000_000
+# not shuffled, only when their stored files have at most this many bytes and
+# they are at most this share of the mirror; otherwise both sides are shuffled.
+BROADCAST_BYTES = 16 << 20
 BROADCAST_SHARE = 0.02
 
+MAIN_LOG = "raw_log"
+
 
 class MergeFailed(RuntimeError):
     def __init__(self, batch: dt.datetime, message: str):
@@ -78,44 +82,27 @@ def quarantined(raw: DataFrame) -> DataFrame:
     )
 
 
-def write_all(writes: dict[str, DataFrame]) -> None:
-    """Write independent tables as concurrent Spark jobs; any failure is raised
-    after all have finished, before anything is published."""
-    from concurrent.futures import ThreadPoolExecutor
-
-    with ThreadPoolExecutor(max_workers=max(1, len(writes))) as pool:
-        futures = [pool.submit(df.write.parquet, path) for path, df in writes.items()]
-    for f in futures:
-        f.result()
-
-
-def count_all(frames: dict[str, DataFrame]) -> dict[str, int]:
-    from concurrent.futures import ThreadPoolExecutor
-
-    with ThreadPoolExecutor(max_workers=max(1, len(frames))) as pool:
-        futures = {name: pool.submit(df.count) for name, df in frames.items()}
-    return {name: f.result() for name, f in futures.items()}
-
-
-def table_winners(raw: DataFrame, specs: dict[str, TableSpec]) -> DataFrame:
-    """The winning raw row per table, key and load batch, for all tables at once.
+def table_winners(raw: DataFrame, specs: dict[str, TableSpec], buckets: dict[str, int]) -> DataFrame:
+    """The winning raw row per table, key and load batch, for all tables at once, with the key's bucket.
 
     The key is each table's key columns, typed, as one JSON array: NULL parts
     stay distinct from each other exactly as typed columns would.
     """
     v = F.parse_json("payload")
-    key = None
+    key = bucket = None
     for name, spec in specs.items():
-        parts = F.to_json(F.array(*[F.variant_get(v, F.lit(f"$.{c}"), spec.type_of(c)).cast("string") for c in spec.key]))
+        parts = key_text([F.variant_get(v, F.lit(f"$.{c}"), spec.type_of(c)) for c in spec.key])
         cond = F.col("src_table") == F.lit(name)
         key = F.when(cond, parts) if key is None else key.when(cond, parts)
+        number = bucket_of(F.col("_pk"), buckets[name])
+        bucket = F.when(cond, number) if bucket is None else bucket.when(cond, number)
     ranked = raw.withColumn("_pk", key).withColumn(
         "commit_ts", commit_time(F.get_json_object("payload", "$.dms_commit_ts"))
     )
-    return latest_per_key(ranked, ["src_table", "_pk"]).select(*RAW_COLUMNS)
+    return latest_per_key(ranked, ["src_table", "_pk"]).select(*RAW_COLUMNS, bucket.alias("bucket"))
 
 
-class MirrorStore:
+class MirrorStore(VersionedTables):
     """Raw log, quarantine, mirror versions and manifests below one folder."""
 
     def __init__(
@@ -125,11 +112,10 @@ class MirrorStore:
         specs: dict[str, TableSpec] = SHOP_SPECS,
         schema: str = M.CAPTURE_SCHEMA,
         batch_minutes: int = M.BATCH_MINUTES,
-        log_name: str = "raw_log",
+        log_name: str = MAIN_LOG,
+        rows_per_bucket: int = ROWS_PER_BUCKET,
     ):
-        self.spark = spark
-        self.base = base.rstrip("/")
-        self.specs = specs
+        super().__init__(spark, base, specs, rows_per_bucket)
         self.schema = schema
         self.batch_minutes = batch_minutes
         self.log_name = log_name
@@ -160,9 +146,6 @@ class MirrorStore:
             files = files.unionByName(self.read_log().where(F.col("load_id").isin(missing)).select("src_file").distinct())
         return files
 
-    def _stage(self) -> str:
-        return f"{self.base}/_staging/{uuid.uuid4().hex}"
-
     # -- raw log ---------------------------------------------------------------
     def load_ids(self) -> list[int]:
         return sorted(int(n.split("=", 1)[1]) for n in fs.list_names(self.spark, self.log_path) if n.startswith("load_id="))
@@ -192,9 +175,9 @@ class MirrorStore:
             seen = self.read_log().join(again, "src_file", "left_semi").select("src_file", "src_row")
             rows = rows.join(seen, ["src_file", "src_row"], "left_anti")
         merged = self.manifest()
-        if merged["last_batch"] and merged.get("log") == self.log_name:
+        if merged["last_batch"] and self.log_name == MAIN_LOG:  # a log of another name is loaded from the start
             rows = rows.withColumn("loaded_at", F.greatest("loaded_at", ntz_lit(self.next_batch(merged["last_batch"]))))
-        stage = self._stage()
+        stage = self.stage()
         rows.select(*RAW_COLUMNS).write.partitionBy("src_table").parquet(stage)
         staged = self.spark.read.schema(RAW_DDL).parquet(stage)
         summary = staged.agg(F.count(F.lit(1)).alias("n"), F.max("loaded_at").alias("hi")).first()
@@ -225,49 +208,9 @@ class MirrorStore:
         """The end of the window after a merged one."""
         return dt.datetime.fromisoformat(last) + dt.timedelta(minutes=self.batch_minutes)
 
-    def new_version(self, table: str, seq: int) -> str:
-        """A folder for one attempt at a mirror version."""
-        return f"{self.base}/mirrors/{table}/v{seq}-{uuid.uuid4().hex[:12]}"
-
-    # -- manifests -------------------------------------------------------------
-    def manifest(self) -> dict:
-        names = [n for n in fs.list_names(self.spark, f"{self.base}/manifests") if n.endswith(".json") and not n.startswith("_")]
-        if not names:
-            return {"seq": -1, "last_batch": None, "tables": {}}
-        return json.loads(fs.read_text(self.spark, f"{self.base}/manifests/{names[-1]}"))
-
-    def publish(self, tables: dict[str, str], last_batch: dt.datetime | None) -> dict:
-        cur = self.manifest()
-        seq = cur["seq"] + 1
-        # Row counts of the new versions come from the Parquet footers.
-        counts = count_all({name: self.spark.read.parquet(path) for name, path in tables.items()})
-        doc = {
-            "seq": seq,
-            "log": self.log_name,
-            "last_batch": last_batch.isoformat() if last_batch else cur.get("last_batch"),
-            "tables": {**cur["tables"], **tables},
-            "rows": {**cur.get("rows", {}), **counts},
-        }
-        tmp = f"{self.base}/manifests/_tmp-{uuid.uuid4().hex}.json"
-        fs.write_text(self.spark, tmp, json.dumps(doc))
-        if not fs.rename(self.spark, tmp, f"{self.base}/manifests/{seq:012d}.json"):
-            raise RuntimeError("another writer published the same manifest version")
-        return doc
-
-    def mirror(self, table: str) -> DataFrame:
-        path = self.manifest()["tables"].get(table)
-        if path is None:
-            return create_mirror(self.spark, self.specs[table])
-        return self.spark.read.parquet(path)
-
-    def mirrors(self) -> dict[str, DataFrame]:
-        return {t: self.mirror(t) for t in self.specs}
-
     def initialise(self, snapshots: dict[str, DataFrame], synced_at: dt.datetime) -> dict:
         """Publish mirrors of source snapshots, all live, as the first version."""
-        paths = {name: self.new_version(name, 0) for name in self.specs}
-        write_all({paths[name]: mirror_from_snapshot(snapshots[name], spec, synced_at) for name, spec in self.specs.items()})
-        return self.publish(paths, None)
+        return self.replace({name: mirror_from_snapshot(snapshots[name], spec, synced_at) for name, spec in self.specs.items()}, synced_at, notes={"started_at": synced_at.isoformat()})
 
     # -- merge -----------------------------------------------------------------
     def pending_loads(self, last: str | None) -> list[int] | None:
@@ -306,65 +249,76 @@ class MirrorStore:
             log = log.where(F.col("loaded_at") <= ntz_lit(upto))
         return log
 
-    def merge_pending(self, upto: dt.datetime | None = None) -> SyncResult:
+    def merge_pending(self, upto: dt.datetime | None = None, at: dt.datetime | None = None, put_aside: bool = False) -> SyncResult:
         """Merge every pending batch into all mirrors and publish them together.
 
         Numbers decode strictly: if a batch holds one that does not cast, the
         batches before it are merged and published, that batch and later ones
-        stay pending, and the result names the failed batch.
+        stay pending, and the result names the failed batch.  With ``put_aside``
+        such rows are set aside instead, before winners are chosen, and all others
+        are merged.  ``at`` is the time of publishing, by default now.
         """
         result = SyncResult()
-        pending = self.pending(upto).where(F.col("src_table").isin(list(self.specs)))
+        pending = self.pending(upto)
+        aside = None
+        if put_aside:
+            aside = self._put_aside(pending)
+            pending = pending.where(~decode_errors(pending, self.specs))
         # One pass over the pending rows: per table, rows, newest batch and the
         # first batch holding a number that does not cast.
-        stats = (
-            pending.withColumn("_bad", decode_errors(pending, self.specs))
-            .groupBy("src_table")
-            .agg(
-                F.count(F.lit(1)).alias("n"),
-                F.max("loaded_at").alias("hi"),
-                F.min(F.when(F.col("_bad"), F.col("loaded_at"))).alias("bad"),
-            )
-            .collect()
-        )
+        bad = F.lit(False) if put_aside else decode_errors(pending, self.specs)
+        stats = _batches(pending.withColumn("_bad", bad))
         bads = [r["bad"] for r in stats if r["bad"] is not None]
         first_bad = min(bads) if bads else None
         result.failed_batch = first_bad
         if first_bad is not None:
             result.error = "a number in the batch does not cast to its column type"
             pending = pending.where(F.col("loaded_at") < ntz_lit(first_bad))
-            his = pending.groupBy("src_table").agg(F.count(F.lit(1)).alias("n"), F.max("loaded_at").alias("hi")).collect()
-        else:
-            his = stats
-        rows = {r["src_table"]: r["n"] for r in his if r["n"] > 0}
-        if not rows:
+            stats = _batches(pending.withColumn("_bad", F.lit(False)))
+        rows = {r["src_table"]: r["n"] for r in stats if r["src_table"] in self.specs}
+        notes = {"put_aside": [*self.manifest().get("put_aside", []), aside]} if aside else {}
+        if not stats and not notes:
             return result
-        last = max(r["hi"] for r in his if r["n"] > 0)
+        # Rows of tables without a mirror are done with, too.
+        last = max([r["hi"] for r in stats] + ([self._newest_aside(aside)] if aside else []))
+        pending = pending.where(F.col("src_table").isin(list(self.specs)))
         # Winners of every table in one pass, staged and partitioned by table.
-        stage = self._stage()
-        table_winners(pending, self.specs).write.partitionBy("src_table").parquet(stage)
-        manifest = self.manifest()
-        seq = manifest["seq"] + 1
-        mirror_rows = manifest.get("rows", {})
-        paths, writes = {}, {}
-        for name in sorted(rows):
-            spec = self.specs[name]
-            winners = decode_payload(
-                self.spark.read.schema(RAW_DDL).parquet(stage).where(F.col("src_table") == F.lit(name)), spec
-            )
-            # Winners are at most the table's pending rows, which bounds the broadcast.
-            small = rows[name] <= min(BROADCAST_KEYS, BROADCAST_SHARE * mirror_rows.get(name, 0))
-            path = self.new_version(name, seq)
-            writes[path] = merge_winners(self.mirror(name), winners, spec, broadcast_pending=small)
-            paths[name] = path
-            result.touched.append(name)
-        write_all(writes)
-        self.publish(paths, last)
+        stage = self.stage()
+        counts = {name: self.bucket_count(name) for name in self.specs}
+        table_winners(pending, self.specs, counts).write.partitionBy("src_table").parquet(stage)
+        staged = self.spark.read.schema(RAW_DDL + ", bucket int").parquet(stage)
+        winners = {name: decode_payload(staged.where(F.col("src_table") == F.lit(name)), self.specs[name], keep=["loaded_at", "src_file", "src_row"]) for name in sorted(rows)}
+        small = [t for t in winners if fs.size(self.spark, f"{stage}/src_table={t}") <= BROADCAST_BYTES and rows[t] <= BROADCAST_SHARE * self.rows(t)]
+        result.touched = self.merge(winners, self.touched_buckets(staged), last, at, small, notes)
         result.last_batch = last
         return result
 
+    def _put_aside(self, pending: DataFrame) -> str | None:
+        """Write the pending rows with undecodable numbers: position, batch, column and value; the folder, if there are any."""
+        bad = pending.withColumn("_bad", bad_numbers(pending, self.specs)).where(F.size("_bad") > 0)
+        name = uuid.uuid4().hex
+        bad.select("src_table", "src_file", "src_row", "loaded_at", F.inline("_bad")).write.parquet(f"{self.base}/undecodable/{name}")
+        return name if self._aside([name]).limit(1).count() else None
+
+    def _aside(self, names: list[str]) -> DataFrame:
+        ddl = "src_table string, src_file string, src_row bigint, loaded_at timestamp_ntz, column string, value string"
+        paths = [f"{self.base}/undecodable/{n}" for n in names]
+        return self.spark.read.schema(ddl).parquet(*paths) if paths else self.spark.createDataFrame([], ddl)
+
+    def _newest_aside(self, name: str) -> dt.datetime:
+        return self._aside([name]).agg(F.max("loaded_at")).first()[0]
+
+    def undecodable(self) -> DataFrame:
+        """The values that published merges put aside: one row per landed position and column."""
+        return self._aside(self.manifest().get("put_aside", []))
+
     def sync(self, landed: DataFrame, upto: dt.datetime | None = None) -> SyncResult:
-        """One scheduled run: load new files, then merge if anything is pending."""
+        """One run: load new files, then merge if anything is pending.
+
+        By default only windows that have ended are merged, so that a window's
+        rows meet in one batch whenever the job runs.
+        """
+        upto = upto or utc_now()
         loaded = self.ingest(landed)
         if not self.pending(upto).limit(1).collect():
             return SyncResult(loaded_rows=loaded)
@@ -373,6 +327,13 @@ class MirrorStore:
         return result
 
 
+def _batches(pending: DataFrame) -> list:
+    """Per table: rows, newest batch and first batch with a bad row."""
+    return pending.groupBy("src_table").agg(
+        F.count(F.lit(1)).alias("n"), F.max("loaded_at").alias("hi"), F.min(F.when(F.col("_bad"), F.col("loaded_at"))).alias("bad")
+    ).collect()
+
+
 def open_store(spark: SparkSession, root: str, job: str) -> MirrorStore:
     """A fresh store below the shared folder, mirrors initialised from the snapshots."""
     from tidewater.session import new_work_dir
@@ -392,6 +353,41 @@ def mirror_sync(spark: SparkSession, root: str) -> DataFrame:
     return mirror_counts(store.mirrors())
 
 
+def counts_with_undecodable(store: MirrorStore) -> DataFrame:
+    """Live and deleted rows per mirror, and the landed rows of its table that merges put aside."""
+    aside = store.undecodable().select("src_table", "src_file", "src_row").distinct().groupBy("src_table").agg(F.count(F.lit(1)).alias("n"))
+    return mirror_counts(store.mirrors()).join(aside, "src_table", "left").select("src_table", "live_rows", "deleted_rows", F.coalesce("n", F.lit(0)).alias("quarantined_rows"))
+
+
+def end_of_windows(landed: DataFrame, least: dt.datetime) -> dt.datetime:
+    """The end of the latest window that holds a landed row, or ``least`` if that is later."""
+    newest = landed.agg(F.max(window_end("landed_at", M.BATCH_MINUTES))).first()[0]
+    return max(newest or least, least)
+
+
+# When mirror_version_expiry publishes, besides the end of the last window, and how long replaced versions stay.
+PUBLISHED_AT = (dt.datetime(2025, 6, 10), dt.datetime(2025, 6, 20), dt.datetime(2025, 6, 28))
+KEPT_FOR = dt.timedelta(days=7)
+
+
+def mirror_version_expiry(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the mirrors four times, then remove the versions that were replaced over seven days ago.
+
+    One row for every version ever published, and whether it was removed.
+    """
+    store = open_store(spark, root, "mirror_version_expiry")
+    landed = read_landed(spark, root)
+    store.ingest(landed)
+    end = end_of_windows(landed, dt.datetime(2025, 7, 1))
+    for at in (*PUBLISHED_AT, end):
+        store.merge_pending(at, at)
+    versions = store.versions()
+    removed = store.expire(end - KEPT_FOR, end)
+    rows = [(v["table"], v["published_at"].isoformat(), v["superseded_at"] and v["superseded_at"].isoformat(), v["rows"], v["version"] in removed.get(v["table"], ())) for v in versions]
+    told = spark.createDataFrame(rows, "src_table string, published_at string, superseded_at string, mirror_rows long, removed boolean")
+    return told.withColumns({c: F.col(c).cast("timestamp_ntz") for c in ("published_at", "superseded_at")})
+
+
 def raw_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Load every landed file into a new raw log; a second load adds nothing."""
     from tidewater.session import new_work_dir

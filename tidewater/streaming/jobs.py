@@ -23,9 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions import commit_time, ntz_lit, window_end, window_start
+from tidewater.operators.buckets import bucket_of, key_text
 from tidewater.operators.envelope import RAW_COLUMNS, RAW_DDL
 from tidewater.operators.latest import latest_per_key
-from tidewater.operators.merge import live_rows, merge_winners
+from tidewater.operators.merge import live_rows
 from tidewater.plans import mirrors as M
 from tidewater.plans.reports import mirror_counts, status_counts
 from tidewater.plans.sync import MergeFailed, MirrorStore, open_store
@@ -316,10 +317,10 @@ def connector_mirror_stream(spark: SparkSession, root: str) -> DataFrame:
         if hi is None:
             return
         winners = latest_per_key(ev, ["order_id"], order=connector_winner_order())
-        seq = store.manifest()["seq"] + 1
-        path = store.new_version("orders", seq)
-        merge_winners(store.mirror("orders"), winners, spec).write.parquet(path)
-        store.publish({"orders": path}, hi)
+        placed = winners.select(
+            F.lit("orders").alias("src_table"), bucket_of(key_text([F.col("order_id")]), store.bucket_count("orders")).alias("bucket"), "loaded_at"
+        )
+        store.merge({"orders": winners}, store.touched_buckets(placed), hi)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         target = f"{events_path}/batch_id={batch_id}"
