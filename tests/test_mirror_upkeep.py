@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import spark_rows
 from tidewater.operators.merge import live_rows
-from tidewater.plans import mart, mirrors, repair, schedule, sync, versions
+from tidewater.plans import erasure, mart, mirrors, repair, schedule, sync, widen
 from tidewater.session import new_work_dir
 from tidewater.sources import fs
 from tidewater.sources.shop import read_landed, read_snapshots
@@ -189,3 +189,77 @@ def test_only_affected_lines_are_worked_out_anew(spark, sf):
     assert lines.refresh(store) == seller["count"]
     assert spark_rows(lines.lines()) == spark_rows(mart.order_lines(store.mirror("order_items"), store.mirrors()))
     assert lines.lines().where("seller_state = 'ZZ'").count() > 0
+
+
+def test_erased_people_stay_erased(spark, sf):
+    store, landed = sync.open_store(spark, sf, "erasure"), read_landed(spark, sf)
+    store.ingest(landed)
+    store.merge_pending(dt.datetime(2025, 6, 10))
+    store.merge_pending()
+    log = store.read_log().select("src_table", "payload", "src_file", "src_row", "loaded_at")
+    ids = erasure.persons_ids(store, read_snapshots(spark, sf), F.col("customer_unique_id").endswith("0")).collect()
+    known = {t: {r["id"] for r in ids if r["src_table"] == t} for t in sync.ERASED_BY}
+    assert known["customers"] and known["orders"] == known["order_reviews"]
+    hit = lambda row: row[sync.ERASED_BY[row["src_table"]]] in known[row["src_table"]] if row["src_table"] in known else False
+    logged = [r.asDict() | json.loads(r["payload"]) for r in log.collect()]
+    count = lambda table: len([r for r in spark_rows(store.mirror(table)) if r[0] in known[table]])
+    mirrored = {t: count(t) for t in known if t in SHOP_SPECS}
+    kept = {t: [r for r in spark_rows(store.mirror(t)) if r[0] not in known.get(t, ())] for t in SHOP_SPECS}
+    old_files = [p for p in store.read_log().inputFiles()]
+
+    ids = spark.createDataFrame([tuple(r) for r in ids], "src_table string, id string")
+    removed = {(r["store"], r["src_table"]): r["rows_removed"] for r in erasure.erase(store, ids).collect()}
+    lost = {t: sum(hit(r) for r in logged if r["src_table"] == t) for t in known}
+    assert removed == {("raw_log", t): n for t, n in lost.items() if n} | {("mirror", t): n for t, n in mirrored.items() if n}
+
+    def clean(of):
+        assert of.read_log().count() == len(logged) - sum(lost.values())
+        assert not any(hit(r.asDict() | json.loads(r["payload"])) for r in of.read_log().collect())
+        for table in SHOP_SPECS:
+            assert spark_rows(of.mirror(table)) == kept[table], table
+            for v in of.manifest()["versions"][table]:
+                version = of.version(table, v["version"])
+                rows = of.read(table, version).collect()
+                assert len(rows) == sum(version["rows"].values()) and not [r for r in rows if r[0] in known.get(table, ())]
+
+    clean(store)
+    assert not any(fs.exists(spark, p) for p in old_files)
+    assert store.ingest(landed) == 0  # rows of erased keys come again, and are held back
+    again = sync.MirrorStore(spark, store.base)
+    again.sync(landed)
+    clean(again)
+    person = next(iter(known["customers"]))
+    again.sync(landed_row(spark, "customers", person, dt.datetime(2025, 7, 5), op="I", customer_id=person))
+    clean(again)
+
+
+def test_added_columns_are_filled_from_the_last_image_and_stay_current(spark, sf, full):
+    store = sync.open_store(spark, sf, "widen")
+    when = [dt.datetime(2025, 5, d) for d in (2, 3, 4)]
+    key = store.mirror("sellers").where("seller_id is not null").agg(F.min("seller_id")).first()[0]
+    made_up = [
+        landed_row(spark, "sellers", key, when[0], seller_id=key, rating={"stars": 4, "by": None}),
+        landed_row(spark, "sellers", key, when[1], op="D", seller_id=key, rating="of the delete"),
+        landed_row(spark, "sellers", "had", when[0], seller_id="had", rating=" as is "),
+        landed_row(spark, "sellers", "had", when[1], seller_id="had", seller_city="x"),
+        landed_row(spark, "sellers", "none", when[1], seller_id=None, rating=1),
+        landed_row(spark, "sellers", "none", when[2], seller_id=None, rating=2),
+    ]
+    landed = read_landed(spark, sf)
+    for row in made_up:
+        landed = landed.unionByName(row)
+    store.sync(landed)
+    before = {t: spark_rows(store.mirror(t)) for t in SHOP_SPECS}
+    added = widen.unknown_keys(store)
+    assert added["sellers"] == ["rating"] and set(added) <= {"sellers", "orders"}
+    widen.add_columns(store, added)
+    got = {r["seller_id"]: r["rating"] for r in store.mirror("sellers").where("seller_id is not null").collect()}
+    assert json.loads(got.pop(key)) == {"stars": 4, "by": None} and set(got.values()) == {None}
+    loose = store.mirror("sellers").where("seller_id is null and rating is not null")
+    assert {(r["_synced_at"], r["rating"]) for r in loose.collect()} == {(when[1] + dt.timedelta(minutes=10), "1"), (when[2] + dt.timedelta(minutes=10), "2")}
+    for table in SHOP_SPECS:
+        assert spark_rows(store.mirror(table).drop(*added.get(table, []))) == before[table], table
+    later = sync.MirrorStore(spark, store.base)
+    later.sync(landed_row(spark, "sellers", "had", dt.datetime(2025, 7, 5), seller_id="had", rating="new"))
+    assert [r["rating"] for r in later.mirror("sellers").where("seller_id = 'had'").collect()] == ["new"]
+    assert widen.unknown_keys(later) == {}

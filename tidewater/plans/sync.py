@@ -29,7 +29,7 @@ import json
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions import commit_time, ntz_lit, window_end
@@ -43,7 +43,7 @@ from tidewater.plans.reports import commit_time_quarantine_rows, mirror_counts
 from tidewater.plans.versions import VersionedTables, utc_now
 from tidewater.sources import fs
 from tidewater.sources.shop import read_landed, read_snapshots
-from tidewater.specs import SHOP_SPECS, TableSpec
+from tidewater.specs import SHOP_SPECS, TableSpec, with_columns
 
 # Pending winners are broadcast into the merge, so the mirror is streamed and
 # not shuffled, only when their stored files have at most this many bytes and
@@ -102,6 +102,19 @@ def table_winners(raw: DataFrame, specs: dict[str, TableSpec], buckets: dict[str
     return latest_per_key(ranked, ["src_table", "_pk"]).select(*RAW_COLUMNS, bucket.alias("bucket"))
 
 
+# The column of a raw row's payload that names what an erasure covers.
+ERASED_BY = {"customers": "customer_id", **dict.fromkeys(("orders", "order_items", "order_payments", "order_reviews"), "order_id")}
+
+
+def erased_digest() -> Column:
+    """The digest of the id that erasures of a raw row go by, so that the list of erased ids names nobody.
+
+    NULL for tables that they never cover.
+    """
+    found = [F.when(F.col("src_table") == table, F.get_json_object("payload", f"$.{column}")) for table, column in ERASED_BY.items()]
+    return F.sha2(F.coalesce(*found), 256)
+
+
 class MirrorStore(VersionedTables):
     """Raw log, quarantine, mirror versions and manifests below one folder."""
 
@@ -112,13 +125,15 @@ class MirrorStore(VersionedTables):
         specs: dict[str, TableSpec] = SHOP_SPECS,
         schema: str = M.CAPTURE_SCHEMA,
         batch_minutes: int = M.BATCH_MINUTES,
-        log_name: str = MAIN_LOG,
+        log_name: str | None = None,
         rows_per_bucket: int = ROWS_PER_BUCKET,
     ):
         super().__init__(spark, base, specs, rows_per_bucket)
         self.schema = schema
         self.batch_minutes = batch_minutes
-        self.log_name = log_name
+        state = self.manifest()
+        self.specs = with_columns(specs, state.get("added", {}))
+        self.log_name = log_name or state.get("log", MAIN_LOG)
 
     # -- paths -----------------------------------------------------------------
     @property
@@ -175,8 +190,20 @@ class MirrorStore(VersionedTables):
             seen = self.read_log().join(again, "src_file", "left_semi").select("src_file", "src_row")
             rows = rows.join(seen, ["src_file", "src_row"], "left_anti")
         merged = self.manifest()
-        if merged["last_batch"] and self.log_name == MAIN_LOG:  # a log of another name is loaded from the start
+        rows = self._without_erased(rows, merged)
+        if merged["last_batch"] and self.log_name == merged.get("log", MAIN_LOG):  # another log is loaded from the start
             rows = rows.withColumn("loaded_at", F.greatest("loaded_at", ntz_lit(self.next_batch(merged["last_batch"]))))
+        return self.add_load(rows, load_id)
+
+    def _without_erased(self, rows: DataFrame, manifest: dict) -> DataFrame:
+        """Raw rows without those of keys that were erased for good (see ``plans.erasure``)."""
+        if not manifest.get("erased"):
+            return rows
+        blocked = self.spark.read.parquet(*[f"{self.base}/erased/{name}" for name in manifest["erased"]])
+        return rows.withColumn("digest", erased_digest()).join(blocked, ["src_table", "digest"], "left_anti").drop("digest")
+
+    def add_load(self, rows: DataFrame, load_id: int) -> int:
+        """Put raw rows in place as one load of the log; returns their number."""
         stage = self.stage()
         rows.select(*RAW_COLUMNS).write.partitionBy("src_table").parquet(stage)
         staged = self.spark.read.schema(RAW_DDL).parquet(stage)
@@ -186,7 +213,9 @@ class MirrorStore(VersionedTables):
             fs.delete_own(self.spark, stage)
             return 0
         quarantined(staged).write.parquet(f"{stage}/_quarantine")
+        target = f"{self.log_path}/load_id={load_id}"
         fs.rename(self.spark, stage, target)
+        self._made.add(target)
         # The load's newest batch lets later merges skip loads already merged.
         fs.write_text(
             self.spark,

@@ -73,11 +73,15 @@ class VersionedTables:
             fs.write_text(self.spark, f"{self._folder(table, version['version'])}.json", json.dumps(version))
             versions.setdefault(table, []).append({"version": version["version"], "published_at": published})
         doc = {**current, **(notes or {}), "seq": seq, "last_batch": last_batch.isoformat() if last_batch else current["last_batch"], "versions": versions}
+        return self.commit(doc)
+
+    def commit(self, manifest: dict) -> dict:
+        """Put a manifest in place, which is what publishes."""
         waiting = f"{self.base}/manifests/_tmp-{uuid.uuid4().hex}.json"
-        fs.write_text(self.spark, waiting, json.dumps(doc))
-        if not fs.rename(self.spark, waiting, f"{self.base}/manifests/{seq:012d}.json"):
+        fs.write_text(self.spark, waiting, json.dumps(manifest))
+        if not fs.rename(self.spark, waiting, f"{self.base}/manifests/{manifest['seq']:012d}.json"):
             raise RuntimeError("another writer published the same manifest version")
-        return doc
+        return manifest
 
     # -- reading -----------------------------------------------------------------
     def _folder(self, table: str, version: str) -> str:
@@ -226,16 +230,18 @@ class VersionedTables:
             return {}
         old = {t: [self.version(t, v) for v in own] for t, own in removed.items()}
         manifest = self.publish({}, at=at, removed=removed)
-        left = []
+        unused = {}
         for table, gone in old.items():
             files = lambda versions: {(f, b) for v in versions for f, own in v["files"].items() for b in own}
             kept = files(self.version(table, v["version"]) for v in manifest["versions"][table])
-            for folder, bucket in sorted(files(gone) - kept):
-                path = f"{self._folder(table, folder)}/bucket={bucket}"
-                if folder in self._made:
-                    fs.delete_own(self.spark, path)
-                else:
-                    left.append(path)
-        if left:
-            fs.write_text(self.spark, f"{self.base}/expired/{manifest['seq']:012d}.json", json.dumps(left))
+            unused |= {f"{self._folder(table, f)}/bucket={b}": f in self._made for f, b in sorted(files(gone) - kept)}
+        self.discard(unused, manifest["seq"])
         return removed
+
+    def discard(self, paths: dict[str, bool], seq: int) -> None:
+        """Delete the folders that this object wrote itself, and list the others for the clean-up of the storage."""
+        for path, own in paths.items():
+            if own:
+                fs.delete_own(self.spark, path)
+        if left := [path for path, own in paths.items() if not own]:
+            fs.write_text(self.spark, f"{self.base}/expired/{seq:012d}.json", json.dumps(left))

@@ -7,7 +7,7 @@ columns itself.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import types as T
 
@@ -171,3 +171,8 @@ SHOP_SPECS: dict[str, TableSpec] = {
     s.name: s
     for s in (CUSTOMERS, SELLERS, PRODUCTS, CATEGORIES, ORDERS, ORDER_ITEMS, ORDER_PAYMENTS)
 }
+
+
+def with_columns(specs: dict[str, TableSpec], added: dict[str, list[str]]) -> dict[str, TableSpec]:
+    """The specifications with further text columns after each table's own."""
+    return {t: replace(s, columns=s.columns + tuple((c, "string") for c in added.get(t, ()))) for t, s in specs.items()}
