@@ -25,10 +25,8 @@ def landed_row(spark, table, key, when, op="U", **image):
 
 
 @pytest.fixture(scope="module")
-def sf(spark):
-    import os
-
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def sf(sf0001):
+    return sf0001
 
 
 @pytest.fixture(scope="module")

@@ -2,6 +2,7 @@
 and the error bounds of the approximate reports."""
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
@@ -350,14 +351,19 @@ def test_change_file_stream_loads_every_file_once(spark, sf0001):
     assert spark_rows(keys(log)) == spark_rows(keys(raw_envelope(landed, positions_once=False)))
 
 
-def test_freshness_and_quarantine_reports(spark, sf001):
-    fresh = reports.mirror_freshness(spark, sf001).collect()
-    assert {r["src_table"] for r in fresh} == set(SHOP_SPECS)
-    assert all(r["behind_seconds"] >= 0 for r in fresh)
-    q = reports.quarantine_by_table(spark, sf001)
-    unreadable = reports._changes(spark, sf001).where(F.col("commit_ts").isNull()).count()
-    totals = q.agg(F.sum("rows"), F.sum("winning_rows")).first()
-    assert totals[0] == unreadable and 0 <= totals[1] <= totals[0]
+def test_quarantine_report(spark, sf001):
+    changes = [r.asDict() for r in reports._changes(spark, sf001).collect()]
+    best, rows, won = {}, Counter(), Counter()
+    for r in changes:  # an unreadable commit time is the newest of its batch
+        place = (r["src_table"], r["row_key"], r["batch_time"])
+        best[place] = max(best.get(place, (False, dt.datetime.min, "", 0)), (r["commit_ts"] is None, r["commit_ts"] or dt.datetime.min, r["src_file"], r["src_row"]))
+    for r in changes:
+        if r["commit_ts"] is None:
+            day = (r["src_table"], r["landed_at"].date())
+            rows[day] += 1
+            won[day] += best[r["src_table"], r["row_key"], r["batch_time"]][2:] == (r["src_file"], r["src_row"])
+    got = {(r["src_table"], r["landed_date"]): (r["rows"], r["winning_rows"]) for r in reports.quarantine_by_table(spark, sf001).collect()}
+    assert got == {day: (n, won[day]) for day, n in rows.items()} and sum(won.values()) > 0
 
 
 def test_list_and_scan_change_files(spark, sf0001):

@@ -615,23 +615,6 @@ def task_duration_quantiles(spark: SparkSession, root: str, accuracy: int = 2000
 # -- health of the merge --------------------------------------------------------
 
 
-def mirror_freshness(spark: SparkSession, root: str) -> DataFrame:
-    """Per mirror table: last sync, newest landed change and how far the mirror is behind.
-
-    ``behind_seconds`` is how much newer the newest landed change is than the
-    last batch merged into the table (0 when the mirror is current).
-    """
-    parts = []
-    for name, m in mirrors.build_mirrors(spark, root).items():
-        parts.append(m.agg(F.lit(name).alias("src_table"), F.max("_synced_at").alias("last_synced_at")))
-    synced = parts[0]
-    for p in parts[1:]:
-        synced = synced.unionByName(p)
-    landed = _positions(spark, root).groupBy("src_table").agg(F.max("landed_at").alias("newest_landed_at"))
-    lag = F.greatest(F.lit(0.0), F.timestamp_diff("MICROSECOND", F.col("last_synced_at"), F.col("newest_landed_at")) / F.lit(1e6))
-    return synced.join(landed, "src_table", "left").withColumn("behind_seconds", F.coalesce(lag, F.lit(0.0)))
-
-
 def quarantine_by_table(spark: SparkSession, root: str) -> DataFrame:
     """Per table and landing day: rows with an unreadable commit time, and how many
     of them won their batch (the merge ranks them as newest)."""

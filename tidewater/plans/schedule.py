@@ -11,13 +11,16 @@ import datetime as dt
 import json
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.plans.sync import MergeFailed, MirrorStore
+from tidewater.functions import path_schema, path_table, seconds_between
+from tidewater.plans.sync import MergeFailed, MirrorStore, open_store
 from tidewater.plans.versions import utc_now
 from tidewater.sources import fs
+from tidewater.sources.shop import read_landed
 
 LOAD, MERGE = "LOAD_CHANGES", "MERGE_MIRROR"
 
@@ -88,3 +91,28 @@ def scheduled_run(store: MirrorStore, landed: DataFrame, at: dt.datetime) -> Non
 
     if log.logged(LOAD, at, lambda: store.ingest(landed.where(F.col("landed_at") < F.lit(at.isoformat()).cast("timestamp_ntz")))):
         log.logged(MERGE, at, merge)
+
+
+def freshness(store: MirrorStore, landed: DataFrame) -> DataFrame:
+    """Per published mirror: when it last changed, its newest landed row, and how far it is behind.
+
+    ``behind_seconds`` is how much later than the last merged batch the table's newest
+    row landed; 0 for a table whose rows are all merged.
+    """
+    spark, merged = store.spark, store.manifest()["last_batch"]
+    synced = [m.agg(F.lit(t).alias("src_table"), F.max("_synced_at").alias("last_synced_at")) for t, m in store.mirrors().items()]
+    newest = landed.where(path_schema("file_path") == store.schema).groupBy(path_table("file_path").alias("src_table")).agg(F.max("landed_at").alias("newest_landed_at"))
+    behind = seconds_between("newest_landed_at", F.lit(merged or store.manifest()["started_at"]).cast("timestamp_ntz"))
+    rows = reduce(DataFrame.unionByName, synced).join(newest, "src_table", "left")
+    return rows.withColumn("behind_seconds", F.coalesce(F.greatest(F.lit(0.0), behind), F.lit(0.0)))
+
+
+# When the merge of mirror_freshness last ran.
+LAST_MERGE = dt.datetime(2025, 6, 28)
+
+
+def mirror_freshness(spark: SparkSession, root: str, last_merge: dt.datetime = LAST_MERGE) -> DataFrame:
+    """How far the published mirrors are behind the landed rows if no merge has run since a time."""
+    store, landed = open_store(spark, root, "mirror_freshness"), read_landed(spark, root)
+    scheduled_run(store, landed, last_merge)
+    return freshness(store, landed)

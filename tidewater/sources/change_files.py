@@ -5,8 +5,9 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType, TimestampType
 
 from tidewater.functions import path_schema, path_table, utc_wall_clock
 from tidewater.sources import fs
@@ -59,6 +60,12 @@ def image_schemas(landed: DataFrame) -> dict[tuple[str, str], list[tuple[str, st
     return {(r["s"], r["t"]): object_fields(r["schema"]) for r in rows}
 
 
+def row_image(df: DataFrame, columns: list[str]) -> Column:
+    """The columns as one JSON object, times as text with all their fraction digits (JSON writers cut them)."""
+    times = {f.name for f in df.schema.fields if isinstance(f.dataType, (TimestampType, TimestampNTZType))}
+    return F.to_json(F.struct(*[F.col(c).cast("string").alias(c) if c in times else F.col(c) for c in columns]))
+
+
 def change_file_sink(spark: SparkSession, landed: DataFrame, root: str) -> list[str]:
     """Write landed rows as Parquet change files under ``root/<schema>/<table>/``.
 
@@ -122,7 +129,7 @@ def change_file_scan(spark: SparkSession, root: str, pattern: str | None = None)
                     F.lit(table).alias("src_table"),
                     F.col("Op").alias("op"),
                     F.col("dms_commit_ts"),
-                    F.to_json(F.struct(*image)).alias("row_image"),
+                    row_image(df, image).alias("row_image"),
                 )
             )
     out = frames[0]
@@ -168,7 +175,7 @@ def landed_from_files(spark: SparkSession, root: str, paths: list[str]) -> DataF
                 utc_wall_clock(F.col("_metadata.file_modification_time")).alias("landed_at"),
                 op.alias("Op"),
                 ts.cast("string").alias("dms_commit_ts"),
-                F.to_json(F.struct(*image), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}).alias("row_image"),
+                row_image(df, image).alias("row_image"),
             )
         )
     out = frames[0]
