@@ -1,6 +1,9 @@
 """Main text of made-up pages."""
 
 import random
+import time
+
+import pytest
 
 from tidewater.llm import pages
 
@@ -63,3 +66,24 @@ def test_names_around_the_article_do_not_drop_it():
         assert alone(f"<html class='{name}'><body class='{name}'><p>Text</body></html>") == "Text"
         assert alone(f"<body><div class='{name}'><article>Text<div class=share>tell</div></article><div class=comments><article>first!</article></div></div></body>") == "Text"
     assert alone("<body><div class=content-with-sidebar>Text</div><div class='box site-footer'>us</div></body>") == "Text"
+
+
+@pytest.mark.parametrize("copies", [2, 4])
+def test_article_text_that_all_pages_share_stays(spark, copies):
+    page = "<body><div class=top>Welcome</div><article><p>Text {}</p><figcaption>Photo: our staff</figcaption><ul><li>Yes</li></ul></article><div class=end>Made with care</div></body>"
+    rows = [(i, "http://a.example/", page.format(i)) for i in range(copies)]
+    assert {r.page_id: r.text for r in pages.extract(table(spark, rows)).collect()} == {i: f"Text {i} Photo: our staff Yes" for i in range(copies)}
+
+
+@pytest.mark.parametrize("part", ["<a ", "<a href=\"", "<a x='>' ", "<!-- ", "<div>", "<p", "</", "<script>", "<li>x", "\"<b'"])
+@pytest.mark.parametrize("last", ["", ">", "'>\""])
+def test_malformed_pages_take_no_time(part, last):
+    start = time.process_time()
+    pages.blocks("<p>Text</p>" + part * (1_000_000 // len(part)) + last)
+    assert time.process_time() - start < 20
+
+
+def test_comments_and_tags_without_an_end():
+    assert alone("a <!-- b <p>c") == "a" and alone("<p>a</p> b <!-- c") == "a b"
+    assert alone('<p title="x>a</p>b') == "a b"
+    assert alone("<div>" * 1000 + "a" + "</div>" * 1000 + "<p>b") == "a b"

@@ -13,10 +13,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import per_text
+from tidewater.llm.common import per_text, saved
 
-#: A comment, declaration or tag; values in quotes may hold >.
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
+#: A comment, declaration or tag; values in quotes may hold >, and a quote without a second one is like any other character.
+#: Parts never give back what they took, so text that ends in > is read once, however malformed.
+MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)>""", re.S)
 NAMED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 #: Elements that stand inside a line of text.
@@ -37,6 +38,8 @@ ASIDE_NAMES = frozenset(
     "social-share widget-area".split()
 )
 ARTICLE = frozenset("article main".split())
+#: Elements nested deeper than this count as part of the last one above.
+DEEPEST = 256
 
 
 def blocks(page: str) -> tuple[list[tuple[str, str]], Counter]:
@@ -48,14 +51,16 @@ def blocks(page: str) -> tuple[list[tuple[str, str]], Counter]:
     found, opened = [], Counter([""])
     stack: list[tuple[str, str]] = []  # (element, path with it)
     text: list[str] = []
-    at, hidden = 0, None
+    at, hidden, deeper = 0, None, 0
+    end = page.rfind(">") + 1  # no tag begins and ends after it
 
     def ended() -> None:
         if value := " ".join(html.unescape("".join(text)).split()):
             found.append((next((p for _, p in reversed(stack)), ""), value))
         text.clear()
 
-    for tag in MARKUP.finditer(page):
+    tag = None
+    for tag in MARKUP.finditer(page, 0, end):
         if not hidden:
             text.append(page[at : tag.start()])
         at = tag.end()
@@ -76,6 +81,12 @@ def blocks(page: str) -> tuple[list[tuple[str, str]], Counter]:
         if name in INLINE:
             continue
         ended()
+        if tag[1] and deeper:
+            deeper -= 1
+            continue
+        if len(stack) >= DEEPEST and not tag[1]:
+            deeper += name not in VOID
+            continue
         depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
         if tag[1]:
             if depth is not None:
@@ -93,8 +104,9 @@ def blocks(page: str) -> tuple[list[tuple[str, str]], Counter]:
         path = f"{above}/{'.'.join([name, *marks])}"
         opened[path] += 1
         stack.append((name, path))
-    if not hidden:
-        text.append(page[at:])
+    open_comment = tag is not None and tag[0].startswith("<!--") and not tag[0].endswith("-->")
+    if not hidden and not open_comment:
+        text.append(page[at:].partition("<!--")[0])
     ended()
     return found, opened
 
@@ -103,7 +115,8 @@ class Place(NamedTuple):
     """What the path of a block says about it.
 
     slot: the innermost template element around it.  varies: whether its text
-    can differ between pages.  article: whether it stands in an article.  aside:
+    can differ between pages, or is an article's own, which stays even if all
+    pages say it.  article: whether it stands in an article.  aside:
     whether elements around it rule it out.  outer, inner: the elements named
     like menus and adverts, those that contain its article and the others.
     """
@@ -128,7 +141,7 @@ def _place(path: str, same: dict[str, bool]) -> Place:
     slot = path
     while slot and slot not in same:
         slot = slot.rpartition("/")[0]
-    return Place(slot if same else path, not same.get(path, False), bool(articles), aside, frozenset(upto(i) for i in named if i < last), frozenset(upto(i) for i in named if i >= last))
+    return Place(slot if same else path, "article" in names or not same.get(path, False), bool(articles), aside, frozenset(upto(i) for i in named if i < last), frozenset(upto(i) for i in named if i >= last))
 
 
 class Template:
@@ -233,10 +246,12 @@ def extract(pages: DataFrame, key: str = "page_id", url: str = "url", page: str
     character references are decoded.  A null or empty page has an empty text;
     pages without a readable host share one template.  Pages are parsed for the
     templates and again for their text, which takes less disk than storing it.
+    Templates are stored first: while they are small, Spark sends them to the
+    pages, so that no host's pages have to meet in one task.
     """
     named = pages.select(F.col(key).alias("_key"), F.col(url).alias("_url"), F.col(page).alias("html"), host(url).alias("host"), F.xxhash64(key, url).alias("page"))
     read = parsed(named, ["_key", "_url", "host", "page"])
-    joined = read.select("_key", "_url", "host", "blocks").join(templates(read), "host", "left")
+    joined = read.select("_key", "_url", "host", "blocks").join(saved(templates(read), "templates"), "host", "left")
 
     def make() -> Callable:
         def one(value: bytes | None, template: str | None) -> tuple[str]:
