@@ -144,8 +144,9 @@ def sold_lines(items: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def _sold(spark: SparkSession, root: str) -> tuple[DataFrame, dict[str, DataFrame]]:
-    m = {t: mirrors.build_mirror(spark, root, t) for t in SHOP_SPECS}
+def _sold(spark: SparkSession, root: str, *also: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Sold lines, and the mirrors they come from with those of the tables named."""
+    m = {t: mirrors.build_mirror(spark, root, t) for t in ("orders", "order_items", *also)}
     return sold_lines(m["order_items"], m["orders"]), m
 
 
@@ -162,7 +163,7 @@ def daily_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 def category_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Revenue per product category with its English name."""
-    lines, m = _sold(spark, root)
+    lines, m = _sold(spark, root, "products", "product_category_name_translation")
     products = live_rows(m["products"]).select("product_id", "product_category_name")
     categories = live_rows(m["product_category_name_translation"]).select(
         "product_category_name", F.col("product_category_name_english").alias("category_english")
@@ -177,7 +178,7 @@ def category_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 def seller_revenue_rank(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     """Top sellers by sold revenue, ties sharing a rank."""
-    lines, m = _sold(spark, root)
+    lines, m = _sold(spark, root, "sellers")
     per_seller = (
         lines.where(F.col("seller_id").isNotNull())
         .groupBy("seller_id")
@@ -412,7 +413,8 @@ def _key_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def hot_keys_topk(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The k most frequently changed keys across the mirrored tables, exact, ties sharing a rank."""
-    return top_k_with_ties(_key_counts(spark, root), "events", k).select("src_table", "row_key", "events", "rnk")
+    # Stored, so that the threshold and the result do not both count all changes.
+    return top_k_with_ties(_key_counts(spark, root).checkpoint(), "events", k).select("src_table", "row_key", "events", "rnk")
 
 
 def hot_keys_approx(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:

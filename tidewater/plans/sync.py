@@ -10,7 +10,7 @@ Layout below the store's base folder:
   unparsable (they still reach the merge, which orders them as newest);
 * ``raw_log_files/load_id=<n>/`` — the files of each load, checked before the
   next load so a file is loaded once;
-* ``raw_log_loads/<n>.json`` — rows and newest batch of each load, so a merge
+* ``raw_log_loads/<n>-<newest batch>.json`` — the newest batch of each load, so a merge
   reads only the loads that can still hold pending batches;
 * ``mirrors/<table>/`` — the versions of each mirror, stored in buckets (see ``plans.versions``);
 * ``manifests/<seq>.json`` — which version of every table is current and the
@@ -52,6 +52,7 @@ BROADCAST_BYTES = 16 << 20
 BROADCAST_SHARE = 0.02
 
 MAIN_LOG = "raw_log"
+BATCH_FORMAT = "%Y%m%dT%H%M%S"
 
 
 class MergeFailed(RuntimeError):
@@ -216,12 +217,8 @@ class MirrorStore(VersionedTables):
         target = f"{self.log_path}/load_id={load_id}"
         fs.rename(self.spark, stage, target)
         self._made.add(target)
-        # The load's newest batch lets later merges skip loads already merged.
-        fs.write_text(
-            self.spark,
-            f"{self.base}/{self.log_name}_loads/{load_id:012d}.json",
-            json.dumps({"load_id": load_id, "rows": appended, "last_batch": summary["hi"].isoformat()}),
-        )
+        # The load's newest batch is in the name, so that later merges skip loads already merged without opening a file.
+        fs.write_text(self.spark, f"{self.base}/{self.log_name}_loads/{load_id:012d}-{summary['hi']:{BATCH_FORMAT}}.json", json.dumps({"rows": appended}))
         files = self.spark.read.schema(RAW_DDL).parquet(target).select("src_file").distinct()
         # Written after the load is in place, so the ledger never names a file
         # the log lacks; a load without its ledger entry is read from the log.
@@ -245,17 +242,14 @@ class MirrorStore(VersionedTables):
     def pending_loads(self, last: str | None) -> list[int] | None:
         """Loads that may hold batches after ``last``; None if some load has no index entry."""
         ids = self.load_ids()
-        index = {}
-        for n in fs.list_names(self.spark, f"{self.base}/{self.log_name}_loads"):
-            if n.endswith(".json") and not n.startswith("_"):
-                doc = json.loads(fs.read_text(self.spark, f"{self.base}/{self.log_name}_loads/{n}"))
-                index[doc["load_id"]] = doc["last_batch"]
+        named = [n.removesuffix(".json").split("-") for n in fs.list_names(self.spark, f"{self.base}/{self.log_name}_loads") if not n.startswith("_")]
+        index = {int(load): dt.datetime.strptime(newest, BATCH_FORMAT) for load, newest in named}
         if any(i not in index for i in ids):
             return None
         if last is None:
             return ids
         cut = dt.datetime.fromisoformat(last)
-        return [i for i in ids if dt.datetime.fromisoformat(index[i]) > cut]
+        return [i for i in ids if index[i] > cut]
 
     def pending(self, upto: dt.datetime | None = None) -> DataFrame:
         """Raw rows of batches not yet merged (and ending at or before ``upto``).
