@@ -16,7 +16,7 @@ from tidewater.operators.merge import live_rows, merge_winners, mirror_from_snap
 from tidewater.plans import mirrors, replay, reports, seeds, source_ops, sync
 from tidewater.sources import change_files
 from tidewater.sources.connector import connector_events
-from tidewater.sources.seed import conform
+from tidewater.sources.seed import conform, csv_scan, csv_sink
 from tidewater.sources.shop import read_connector_messages, read_landed, read_snapshot, read_snapshots
 from tidewater.specs import SHOP_SPECS
 from tidewater.streaming import jobs as streams
@@ -100,6 +100,19 @@ def test_connector_mirror_merges_per_message_window(spark, sf001):
     assert out.join(keys, "order_id", "left_anti").count() == 0
 
 
+@pytest.mark.parametrize("odd, parts", [("plain, with a comma", True), ('a "quoted" word', True), ("two\nlines", False), ("a\rreturn", False)])
+def test_seed_csv_is_read_in_parts_if_no_value_spans_lines(spark, tmp_path, odd, parts):
+    rows = [(str(i), odd if i % 50 == 7 else f" Value {i} ", None if i % 3 else "x") for i in range(2000)]
+    csv_sink(spark.createDataFrame(rows, "id string, text string, more string"), f"{tmp_path}/seed")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        back = csv_scan(spark, f"{tmp_path}/seed")
+        assert sorted(map(tuple, back.collect()), key=lambda r: int(r[0])) == rows
+        assert (back.rdd.getNumPartitions() > 1) == parts
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_seed_csv_round_trips(spark, sf001):
     back = seeds.seed_csv_write(spark, sf001)
     orders = read_snapshot(spark, sf001, "orders")

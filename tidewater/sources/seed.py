@@ -42,12 +42,17 @@ def csv_sink(df: DataFrame, path: str, single_file: bool = True) -> None:
 def csv_scan(spark: SparkSession, path: str) -> DataFrame:
     """Read a header CSV with every column as text, bound by header name; empty is NULL.
 
-    Nothing is inferred; spaces, case and Unicode form are kept.
+    Nothing is inferred; spaces, case and Unicode form are kept.  A file in which no
+    value spans lines is read in parts by several tasks, others by one task a file.
     """
+    lines = spark.read.option("lineSep", "\n").text(path)
+    value = F.col("value")
+    odd_quotes = (F.length(value) - F.length(F.replace(value, F.lit('"'), F.lit("")))) % 2 == 1
+    spans = bool(lines.where(odd_quotes | value.contains("\r") | (F.trim(value) == "")).take(1))
+    reader = spark.read.option("multiLine", "true") if spans else spark.read.option("lineSep", "\n")
     return (
-        spark.read.options(**CSV_OPTIONS)
+        reader.options(**CSV_OPTIONS)
         .option("inferSchema", "false")
-        .option("multiLine", "true")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
