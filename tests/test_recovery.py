@@ -66,6 +66,13 @@ def test_streams_read_tables_of_part_files(spark, sf0001, tmp_path):
     assert spark_rows(jobs.mirror_sync_stream(spark, str(tmp_path))) == spark_rows(sync.mirror_sync(spark, sf0001))
 
 
+def test_small_part_files_are_loaded_together(spark, sf0001, tmp_path):
+    read_landed(spark, sf0001).repartition(4).write.parquet(f"{tmp_path}/landed_changes.parquet")
+    store = sync.MirrorStore(spark, f"{tmp_path}/store")
+    jobs.ingest_stream(spark, store, str(tmp_path))
+    assert store.load_ids() == [0]
+
+
 def test_event_counts_do_not_read_images(spark, sf0001):
     plan = reports.event_counts(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "row_image" not in plan

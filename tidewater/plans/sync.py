@@ -187,9 +187,10 @@ class MirrorStore(VersionedTables):
         rows = raw_envelope(landed, self.schema, self.batch_minutes)
         if ids:
             # Positions are read only for files that come again.
-            again = self.loaded_files().join(rows.select("src_file").distinct(), "src_file", "left_semi")
-            seen = self.read_log().join(again, "src_file", "left_semi").select("src_file", "src_row")
-            rows = rows.join(seen, ["src_file", "src_row"], "left_anti")
+            again = self.loaded_files().join(landed.select(F.col("file_path").alias("src_file")).distinct(), "src_file", "left_semi")
+            if again.limit(1).collect():
+                seen = self.read_log().join(again, "src_file", "left_semi").select("src_file", "src_row")
+                rows = rows.join(seen, ["src_file", "src_row"], "left_anti")
         merged = self.manifest()
         rows = self._without_erased(rows, merged)
         if merged["last_batch"] and self.log_name == merged.get("log", MAIN_LOG):  # another log is loaded from the start

@@ -36,14 +36,16 @@ from tidewater.sources.shop import read_landed
 from tidewater.specs import SHOP_SPECS
 
 LANDED_DDL = "file_path string, row_index bigint, landed_at timestamp_ntz, Op string, dms_commit_ts string, row_image string"
+MICRO_BATCH = 1 << 30  # bytes of files
 
 
 def stream_table(spark: SparkSession, root: str, stem: str, ddl: str) -> DataFrame:
     """A table read as a file stream; new Parquet files are new input.
 
-    The table is one file, or a folder of part files.
+    The table is one file, or a folder of part files.  A micro-batch takes as many
+    files as MICRO_BATCH holds, so that their number follows the data and not the files.
     """
-    files = spark.readStream.format("parquet").schema(ddl).option("maxFilesPerTrigger", 1)
+    files = spark.readStream.format("parquet").schema(ddl).option("maxBytesPerTrigger", MICRO_BATCH)
     if fs.is_folder(spark, f"{root}/{stem}.parquet"):
         return files.option("pathGlobFilter", "*.parquet").load(f"{root}/{stem}.parquet")
     return files.option("pathGlobFilter", f"{stem}.parquet").load(root)
