@@ -73,6 +73,13 @@ def test_small_part_files_are_loaded_together(spark, sf0001, tmp_path):
     assert store.load_ids() == [0]
 
 
+def test_merges_store_nothing_but_mirrors(spark, sf0001):
+    store = sync.open_store(spark, sf0001, "merge_only")
+    store.ingest(read_landed(spark, sf0001))
+    assert store.merge_pending().touched
+    assert sync.fs.list_names(spark, f"{store.base}/_staging") == []
+
+
 def test_event_counts_do_not_read_images(spark, sf0001):
     plan = reports.event_counts(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "row_image" not in plan

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions import commit_time, ntz_lit, window_end
 from tidewater.operators.buckets import ROWS_PER_BUCKET, bucket_of, key_text
-from tidewater.operators.decode import bad_numbers, decode_errors, decode_payload
+from tidewater.operators.decode import bad_numbers, decode_errors, decode_payload, route_by_table
 from tidewater.operators.envelope import RAW_COLUMNS, RAW_DDL, raw_envelope
 from tidewater.operators.latest import latest_per_key
 from tidewater.operators.merge import mirror_from_snapshot
@@ -46,9 +46,9 @@ from tidewater.sources.shop import read_landed, read_snapshots
 from tidewater.specs import SHOP_SPECS, TableSpec, with_columns
 
 # Pending winners are broadcast into the merge, so the mirror is streamed and
-# not shuffled, only when their stored files have at most this many bytes and
-# they are at most this share of the mirror; otherwise both sides are shuffled.
-BROADCAST_BYTES = 16 << 20
+# not shuffled, only when there are at most this many events and they are at
+# most this share of the mirror; otherwise both sides are shuffled.
+BROADCAST_ROWS = 100_000
 BROADCAST_SHARE = 0.02
 
 MAIN_LOG = "raw_log"
@@ -83,24 +83,14 @@ def quarantined(raw: DataFrame) -> DataFrame:
     )
 
 
-def table_winners(raw: DataFrame, specs: dict[str, TableSpec], buckets: dict[str, int]) -> DataFrame:
-    """The winning raw row per table, key and load batch, for all tables at once, with the key's bucket.
-
-    The key is each table's key columns, typed, as one JSON array: NULL parts
-    stay distinct from each other exactly as typed columns would.
-    """
+def event_bucket(specs: dict[str, TableSpec], buckets: dict[str, int]) -> Column:
+    """The mirror bucket that a raw row's key belongs to; NULL for tables without a mirror."""
     v = F.parse_json("payload")
-    key = bucket = None
+    found = []
     for name, spec in specs.items():
-        parts = key_text([F.variant_get(v, F.lit(f"$.{c}"), spec.type_of(c)) for c in spec.key])
-        cond = F.col("src_table") == F.lit(name)
-        key = F.when(cond, parts) if key is None else key.when(cond, parts)
-        number = bucket_of(F.col("_pk"), buckets[name])
-        bucket = F.when(cond, number) if bucket is None else bucket.when(cond, number)
-    ranked = raw.withColumn("_pk", key).withColumn(
-        "commit_ts", commit_time(F.get_json_object("payload", "$.dms_commit_ts"))
-    )
-    return latest_per_key(ranked, ["src_table", "_pk"]).select(*RAW_COLUMNS, bucket.alias("bucket"))
+        key = key_text([F.try_variant_get(v, F.lit(f"$.{c}"), spec.type_of(c)) for c in spec.key])
+        found.append(F.when(F.col("src_table") == F.lit(name), bucket_of(key, buckets[name])))
+    return F.coalesce(*found)
 
 
 # The column of a raw row's payload that names what an erasure covers.
@@ -288,32 +278,36 @@ class MirrorStore(VersionedTables):
         if put_aside:
             aside = self._put_aside(pending)
             pending = pending.where(~decode_errors(pending, self.specs))
-        # One pass over the pending rows: per table, rows, newest batch and the
-        # first batch holding a number that does not cast.
+        # One pass over the pending rows: per table and bucket, rows, first and newest
+        # batch and the first batch holding a number that does not cast.
+        bucket = event_bucket(self.specs, {name: self.bucket_count(name) for name in self.specs})
         bad = F.lit(False) if put_aside else decode_errors(pending, self.specs)
-        stats = _batches(pending.withColumn("_bad", bad))
+        stats = _batches(pending, bucket, bad)
         bads = [r["bad"] for r in stats if r["bad"] is not None]
         first_bad = min(bads) if bads else None
         result.failed_batch = first_bad
         if first_bad is not None:
             result.error = "a number in the batch does not cast to its column type"
             pending = pending.where(F.col("loaded_at") < ntz_lit(first_bad))
-            stats = _batches(pending.withColumn("_bad", F.lit(False)))
-        rows = {r["src_table"]: r["n"] for r in stats if r["src_table"] in self.specs}
+            stats = _batches(pending, bucket, F.lit(False))
+        rows: dict[str, int] = {}
+        touched: dict[str, dict[int, dt.datetime]] = {}
+        for r in stats:
+            if r["src_table"] in self.specs:
+                rows[r["src_table"]] = rows.get(r["src_table"], 0) + r["n"]
+                touched.setdefault(r["src_table"], {})[r["bucket"]] = r["first"]
         notes = {"put_aside": [*self.manifest().get("put_aside", []), aside]} if aside else {}
         if not stats and not notes:
             return result
         # Rows of tables without a mirror are done with, too.
         last = max([r["hi"] for r in stats] + ([self._newest_aside(aside)] if aside else []))
-        pending = pending.where(F.col("src_table").isin(list(self.specs)))
-        # Winners of every table in one pass, staged and partitioned by table.
-        stage = self.stage()
-        counts = {name: self.bucket_count(name) for name in self.specs}
-        table_winners(pending, self.specs, counts).write.partitionBy("src_table").parquet(stage)
-        staged = self.spark.read.schema(RAW_DDL + ", bucket int").parquet(stage)
-        winners = {name: decode_payload(staged.where(F.col("src_table") == F.lit(name)), self.specs[name], keep=["loaded_at", "src_file", "src_row"]) for name in sorted(rows)}
-        small = [t for t in winners if fs.size(self.spark, f"{stage}/src_table={t}") <= BROADCAST_BYTES and rows[t] <= BROADCAST_SHARE * self.rows(t)]
-        result.touched = self.merge(winners, self.touched_buckets(staged), last, at, small, notes)
+        winners = {}
+        for name in sorted(rows):
+            # The log is stored by table, and typed columns are far narrower than payloads to sort and shuffle.
+            events = decode_payload(route_by_table(pending, name), self.specs[name], keep=["loaded_at", "src_file", "src_row"])
+            winners[name] = latest_per_key(events, self.specs[name].key)
+        small = [t for t in winners if rows[t] <= min(BROADCAST_ROWS, BROADCAST_SHARE * self.rows(t))]
+        result.touched = self.merge(winners, touched, last, at, small, notes)
         result.last_batch = last
         return result
 
@@ -351,10 +345,10 @@ class MirrorStore(VersionedTables):
         return result
 
 
-def _batches(pending: DataFrame) -> list:
-    """Per table: rows, newest batch and first batch with a bad row."""
-    return pending.groupBy("src_table").agg(
-        F.count(F.lit(1)).alias("n"), F.max("loaded_at").alias("hi"), F.min(F.when(F.col("_bad"), F.col("loaded_at"))).alias("bad")
+def _batches(pending: DataFrame, bucket: Column, bad: Column) -> list:
+    """Per table and bucket: rows, first and newest batch, and the first batch with a bad row."""
+    return pending.select("src_table", "loaded_at", bucket.alias("bucket"), bad.alias("bad")).groupBy("src_table", "bucket").agg(
+        F.count(F.lit(1)).alias("n"), F.min("loaded_at").alias("first"), F.max("loaded_at").alias("hi"), F.min(F.when(F.col("bad"), F.col("loaded_at"))).alias("bad")
     ).collect()
 
 

@@ -124,13 +124,14 @@ class VersionedTables:
         """Write rows as buckets of a new version: its name, and the rows and newest sync time of each.
 
         ``spread`` brings the rows of a bucket together first, so that each is
-        one file or few; rows that come bucket by bucket already need no shuffle.
+        one file or few, written by tasks of even size; rows that come bucket by
+        bucket already need no shuffle.
         """
         name = f"v{seq}-{uuid.uuid4().hex[:12]}"
         self._made.add(name)
         key = key_text([F.col(c) for c in self.specs[table].key])
         placed = rows.withColumn("bucket", bucket_of(key, buckets))
-        placed = placed.repartition("bucket") if spread else placed
+        placed = placed.hint("rebalance", F.col("bucket")) if spread else placed
         placed.write.partitionBy("bucket").parquet(self._folder(table, name))
         written = self.spark.read.schema(T.StructType([*self.schema_of(table).fields, T.StructField("bucket", T.IntegerType())])).parquet(self._folder(table, name))
         newest = F.max("_synced_at") if "_synced_at" in written.columns else F.lit(None)
