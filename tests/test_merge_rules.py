@@ -7,6 +7,7 @@ expected mirror row.
 
 import datetime as dt
 import json
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from tidewater.operators.decode import decode_payload, route_by_table
 from tidewater.operators.envelope import raw_envelope
 from tidewater.operators.latest import latest_per_key
-from tidewater.operators.merge import create_mirror, merge_winners
+from tidewater.operators.merge import create_mirror, fold_events, merge_folded, merge_winners
 from tidewater.specs import SHOP_SPECS
 
 ORDERS = SHOP_SPECS["orders"]
@@ -149,3 +150,24 @@ def test_broadcast_merge_equals_shuffled_merge(spark, sf001):
         assert spark_rows(broadcast) == spark_rows(shuffled)
         plan = broadcast._jdf.queryExecution().executedPlan().toString()
         assert "BroadcastHashJoin" in plan and "FullOuter" not in plan
+
+
+@pytest.mark.parametrize("null_keys", [False, True])
+def test_folding_all_events_at_once_equals_folding_winners(spark, null_keys):
+    from tests.compare import spark_rows
+
+    rng = random.Random(5)
+    rows = []
+    for i in range(600):
+        key = rng.choice([None, *range(60)]) if null_keys else rng.randrange(60)
+        image = {"order_id": None if key is None else f"o{key}", "customer_id": "c", "order_status": f"s{i}"}
+        landed_at = T0 + dt.timedelta(minutes=rng.randrange(60))
+        rows.append((f"raw/ecommerce/orders/{i % 50}.parquet", i, landed_at, rng.choice("IUUD"), _ts(rng.choice([None, *range(9)])), json.dumps(image)))
+    events = decode_payload(route_by_table(raw_envelope(spark.createDataFrame(rows, LANDED)), "orders"), ORDERS)
+    start = [(f"o{k}", "c", "old", *[None] * 4, None, T0, k % 2 == 0) for k in range(0, 90, 3)]
+    mirror = spark.createDataFrame(start, create_mirror(spark, ORDERS).schema)
+    expected = spark_rows(merge_winners(mirror, latest_per_key(events, ORDERS.key), ORDERS))
+    for deletes in (sum(r[3] == "D" for r in rows), None):
+        folded = fold_events(events, ORDERS, deletes, null_keys)
+        assert spark_rows(merge_folded(mirror, folded, ORDERS)) == expected
+        assert spark_rows(merge_folded(mirror, folded, ORDERS, broadcast_pending=True)) == expected

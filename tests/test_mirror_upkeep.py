@@ -189,6 +189,35 @@ def test_only_affected_lines_are_worked_out_anew(spark, sf):
     assert lines.lines().where("seller_state = 'ZZ'").count() > 0
 
 
+def test_many_changes_work_out_every_line(spark, sf):
+    store = sync.open_store(spark, sf, "mart_whole")
+    lines = mart.OrderLineMart(spark, f"{store.base}/marts")
+    lines.refresh(store)
+    store.sync(read_landed(spark, sf))
+    assert lines.refresh(store) == lines.lines().count()
+    assert spark_rows(lines.lines()) == spark_rows(mart.order_lines(store.mirror("order_items"), store.mirrors()))
+
+
+def test_only_copied_positions_are_shuffled_to_load(spark, monkeypatch):
+    days = [dt.datetime(2025, 5, d) for d in (2, 3, 4)]
+    one, two, three = (landed_row(spark, "customers", f"c{d.day}", d, customer_id=f"c{d.day}") for d in days)
+    shuffled, distinct = [], sync.distinct_positions
+    monkeypatch.setattr(sync, "distinct_positions", lambda rows: shuffled.append(rows.count()) or distinct(rows))
+    store = sync.MirrorStore(spark, new_work_dir(spark, "copies"))
+    assert store.ingest(one.union(three).union(three)) == 2 and shuffled == [2]
+    assert store.ingest(one.union(three)) == 0
+    assert store.ingest(one.union(two).union(three)) == 1  # landed before a row that comes again
+    assert store.ingest(one.union(landed_row(spark, "customers", "c5", dt.datetime(2025, 5, 5), customer_id="c5"))) == 1
+    assert store.read_log().count() == 4 and shuffled == [2]
+
+
+def test_features_of_orders_are_worked_out_once(spark, sf):
+    from tidewater.plans import models
+
+    files = models._stored_features(spark, sf).inputFiles()
+    assert files and all("order_features" in f for f in files)
+
+
 def test_erased_people_stay_erased(spark, sf):
     store, landed = sync.open_store(spark, sf, "erasure"), read_landed(spark, sf)
     store.ingest(landed)

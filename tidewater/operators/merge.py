@@ -23,11 +23,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.functions import all_not_null, ntz_lit
+from tidewater.operators.latest import latest_per_key, winner_order
 from tidewater.specs import TableSpec
 
 MIRROR_META = ["_synced_at", "_deleted"]
@@ -84,6 +85,43 @@ def fold_winners(winners: DataFrame, spec: TableSpec, batch_col: str = "loaded_a
     )
 
 
+def fold_events(events: DataFrame, spec: TableSpec, deletes: int | None, null_keys: bool = True) -> DataFrame:
+    """``fold_winners`` of all events of a key at once, as ``decode_payload`` gives them.
+
+    The newest event of the newest batch decides for a key, unless it is a
+    ``D``: then the values come from the last batch won by another event.  So
+    only keys with a ``D`` are gone through batch by batch, and all others are
+    reduced to one event before they are shuffled.  ``deletes`` is how many ``D``
+    events there are, if their keys are few enough to broadcast, else None.
+    ``null_keys`` says whether a key may have a NULL part; without any, the
+    join with the mirror needs no further shuffle.
+    """
+    key = list(spec.key)
+    if deletes is None:
+        return fold_winners(latest_per_key(events, key), spec)
+    batch = F.col("loaded_at")
+    own_batch = [F.when(~all_not_null(key), batch)] if null_keys else []  # NULL keys match nothing, so every batch counts
+    newest = Window.partitionBy(*key, *own_batch).orderBy(batch.desc(), *winner_order())
+    last = events.withColumn("_rn", F.row_number().over(newest)).where(F.col("_rn") == 1)
+    upsert = F.col("op") != F.lit("D")
+    values = F.struct(*[F.col(c) for c in spec.value_columns])
+    folded = last.select(
+        *key,
+        F.when(upsert, batch).alias("_first_upsert"),
+        F.struct(batch.alias("b"), F.col("op").alias("op")).alias("_last"),
+        F.when(upsert, F.struct(batch.alias("b"), values.alias("v"))).alias("_upsert"),
+        F.lit(True).alias("_s"),
+    )
+    if not deletes:
+        return folded
+    deleted = events.where(~upsert & all_not_null(key)).select(*key).distinct()
+    of_deleted = fold_winners(latest_per_key(events.join(F.broadcast(deleted), key, "left_semi"), key), spec)
+    before = of_deleted.select(*key, F.col("_first_upsert").alias("_first_before"), F.col("_upsert").alias("_before"))
+    return folded.join(before, key, "left").select(
+        *key, F.coalesce("_first_upsert", "_first_before").alias("_first_upsert"), "_last", F.coalesce("_upsert", "_before").alias("_upsert"), "_s"
+    )
+
+
 def _resolve(joined: DataFrame, spec: TableSpec) -> DataFrame:
     """Turn (mirror row or NULLs) x (folded winners or NULLs) into the new row."""
     touched = F.col("_s").isNotNull()
@@ -116,8 +154,12 @@ def merge_winners(
     never shuffled.  Only set it when the number of touched keys has been
     checked to be small; otherwise a full outer join shuffles both sides.
     """
+    return merge_folded(mirror, fold_winners(winners, spec, batch_col), spec, broadcast_pending)
+
+
+def merge_folded(mirror: DataFrame, summary: DataFrame, spec: TableSpec, broadcast_pending: bool = False) -> DataFrame:
+    """``merge_winners`` for winners that are folded already."""
     key = list(spec.key)
-    summary = fold_winners(winners, spec, batch_col)
     m = mirror.withColumn("_m", F.lit(True))
     if broadcast_pending:
         matched = m.join(F.broadcast(summary), key, "left")

@@ -43,10 +43,13 @@ def order_lines(items: DataFrame, mirrors: dict[str, DataFrame]) -> DataFrame:
     """Live items of live orders with what they refer to; references that lead nowhere give NULLs."""
     live = {name: live_rows(m) for name, m in mirrors.items()}
     english = live[CATEGORIES].select("product_category_name", F.col("product_category_name_english").alias("category_english"))
+    # Customers join the orders, of which there are fewer than items.
+    orders = live["orders"].select("order_id", "customer_id", "order_status", "order_purchase_timestamp").join(
+        live["customers"].select("customer_id", "customer_unique_id", "customer_state"), "customer_id", "left"
+    )
     return (
         live_rows(items)
-        .join(live["orders"].select("order_id", "customer_id", "order_status", "order_purchase_timestamp"), "order_id")
-        .join(live["customers"].select("customer_id", "customer_unique_id", "customer_state"), "customer_id", "left")
+        .join(orders, "order_id")
         .join(live["sellers"].select("seller_id", "seller_state"), "seller_id", "left")
         .join(live["products"].select("product_id", "product_category_name"), "product_id", "left")
         .join(english, "product_category_name", "left")
@@ -73,6 +76,16 @@ def affected_items(mirrors: dict[str, DataFrame], since: dt.datetime) -> DataFra
     return reduce(DataFrame.unionByName, found).distinct()
 
 
+# Changed rows, as a share of all items, above which a refresh works out every line.
+REBUILD_SHARE = 0.05
+
+
+def changed_rows(mirrors: dict[str, DataFrame], since: dt.datetime) -> int:
+    """Rows of the mirrors that lines are made of which merges changed since a time."""
+    used = [m.where(F.col("_synced_at") > ntz_lit(since)).select("_synced_at") for t, m in mirrors.items() if t != "order_payments"]
+    return reduce(DataFrame.unionByName, used).count()
+
+
 class OrderLineMart(VersionedTables):
     """The published versions of the wide table, in buckets by line."""
 
@@ -88,18 +101,19 @@ class OrderLineMart(VersionedTables):
     def refresh(self, store: MirrorStore) -> int:
         """Take up what was merged since the last refresh; returns the number of lines worked out anew.
 
-        Only the buckets of affected lines are rewritten.
+        Only the buckets of affected lines are rewritten.  After changes to so many rows
+        that they reach most buckets anyway, the whole table is worked out anew.
         """
         name, mirrors = ORDER_LINES.name, store.mirrors()
         source, state = store.manifest(), self.manifest()
         merged = dt.datetime.fromisoformat(source["last_batch"] or source["started_at"])
         notes = {"source_seq": source["seq"]}
-        if not state["versions"]:
-            self.replace({name: order_lines(mirrors["order_items"], mirrors)}, last_batch=merged, notes=notes)
-            return self.rows(name)
-        if source["seq"] == state["source_seq"]:
+        if state["versions"] and source["seq"] == state["source_seq"]:
             return 0
-        since = dt.datetime.fromisoformat(state["last_batch"])
+        since = dt.datetime.fromisoformat(state["last_batch"]) if state["versions"] else None
+        if since is None or changed_rows(mirrors, since) > REBUILD_SHARE * store.rows("order_items"):
+            self.replace({name: order_lines(mirrors["order_items"], mirrors)}, last_batch=merged, notes=notes, sizes={name: store.rows("order_items")})
+            return self.rows(name)
         old = self.version(name)
         bucket = bucket_of(key_text([F.col(c) for c in ORDER_LINES.key]), old["buckets"])
         stage = self.stage()

@@ -8,8 +8,8 @@ Layout below the store's base folder:
   whole or not at all, and a repeated load id is skipped;
 * ``raw_log/load_id=<n>/_quarantine/`` — the load's rows whose commit time is missing or
   unparsable (they still reach the merge, which orders them as newest);
-* ``raw_log_files/load_id=<n>/`` — the files of each load, checked before the
-  next load so a file is loaded once;
+* ``raw_log_positions/load_id=<n>/`` — hashes of the landed positions of each load, checked
+  before the next load so a row is loaded once;
 * ``raw_log_loads/<n>-<newest batch>.json`` — the newest batch of each load, so a merge
   reads only the loads that can still hold pending batches;
 * ``mirrors/<table>/`` — the versions of each mirror, stored in buckets (see ``plans.versions``);
@@ -28,6 +28,7 @@ import datetime as dt
 import json
 import uuid
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,12 +36,11 @@ from pyspark.sql import functions as F
 from tidewater.functions import commit_time, ntz_lit, window_end
 from tidewater.operators.buckets import ROWS_PER_BUCKET, bucket_of, key_text
 from tidewater.operators.decode import bad_numbers, decode_errors, decode_payload, route_by_table
-from tidewater.operators.envelope import RAW_COLUMNS, RAW_DDL, raw_envelope
-from tidewater.operators.latest import latest_per_key
-from tidewater.operators.merge import mirror_from_snapshot
+from tidewater.operators.envelope import RAW_COLUMNS, RAW_DDL, distinct_positions, position, raw_envelope
+from tidewater.operators.merge import fold_events, mirror_from_snapshot
 from tidewater.plans import mirrors as M
 from tidewater.plans.reports import commit_time_quarantine_rows, mirror_counts
-from tidewater.plans.versions import VersionedTables, utc_now
+from tidewater.plans.versions import CODEC, VersionedTables, utc_now
 from tidewater.sources import fs
 from tidewater.sources.shop import read_landed, read_snapshots
 from tidewater.specs import SHOP_SPECS, TableSpec, with_columns
@@ -55,6 +55,13 @@ MAIN_LOG = "raw_log"
 BATCH_FORMAT = "%Y%m%dT%H%M%S"
 
 
+POSITION_DDL = "_at bigint, _more int"
+
+
+def _positions(rows: DataFrame, file: str, row: str, *others: str) -> DataFrame:
+    return rows.select(*[c.alias(name) for name, c in position(file, row).items()], *others)
+
+
 class MergeFailed(RuntimeError):
     def __init__(self, batch: dt.datetime, message: str):
         super().__init__(f"merge of batch {batch} failed: {message}")
@@ -75,7 +82,7 @@ def quarantined(raw: DataFrame) -> DataFrame:
     """Raw rows whose commit time is missing or unparsable, by landed position."""
     ts = F.get_json_object("payload", "$.dms_commit_ts")
     missing = ts.isNull() | (ts == F.lit(""))
-    return raw.where(missing | commit_time(ts).isNull()).select(
+    return raw.where(commit_time(ts).isNull()).select(  # so are missing ones
         F.col("src_file").alias("file_path"),
         F.col("src_row").alias("row_index"),
         ts.alias("dms_commit_ts"),
@@ -83,13 +90,16 @@ def quarantined(raw: DataFrame) -> DataFrame:
     )
 
 
-def event_bucket(specs: dict[str, TableSpec], buckets: dict[str, int]) -> Column:
-    """The mirror bucket that a raw row's key belongs to; NULL for tables without a mirror."""
-    v = F.parse_json("payload")
+def event_bucket(specs: dict[str, TableSpec], buckets: dict[str, int], v: Column) -> Column:
+    """(number, null_key): the mirror bucket that a raw row's key belongs to, and whether a part of the key is NULL.
+
+    NULL for tables without a mirror.  v: the parsed payload.
+    """
     found = []
     for name, spec in specs.items():
-        key = key_text([F.try_variant_get(v, F.lit(f"$.{c}"), spec.type_of(c)) for c in spec.key])
-        found.append(F.when(F.col("src_table") == F.lit(name), bucket_of(key, buckets[name])))
+        key = [F.try_variant_get(v, F.lit(f"$.{c}"), spec.type_of(c)) for c in spec.key]
+        place = F.struct(bucket_of(key_text(key), buckets[name]).alias("number"), reduce(Column.__or__, [k.isNull() for k in key]).alias("null_key"))
+        found.append(F.when(F.col("src_table") == F.lit(name), place))
     return F.coalesce(*found)
 
 
@@ -133,24 +143,24 @@ class MirrorStore(VersionedTables):
 
     @property
     def ledger_path(self) -> str:
-        """One row per loaded file: far smaller than the log it guards."""
-        return f"{self.base}/{self.log_name}_files"
+        """Hashes of the loaded positions: far smaller than the log they guard."""
+        return f"{self.base}/{self.log_name}_positions"
 
-    def loaded_files(self) -> DataFrame:
-        """Files already in the log."""
+    def loaded_positions(self) -> DataFrame:
+        """Positions already in the log, as ``position`` gives them."""
         ledger_ids = {
             int(n.split("=", 1)[1])
             for n in fs.list_names(self.spark, self.ledger_path)
             if n.startswith("load_id=") and fs.exists(self.spark, f"{self.ledger_path}/{n}/_SUCCESS")
         }
         missing = [i for i in self.load_ids() if i not in ledger_ids]
-        files = self.spark.createDataFrame([], "src_file string")
+        known = self.spark.createDataFrame([], POSITION_DDL)
         if ledger_ids:
             paths = [f"{self.ledger_path}/load_id={i}" for i in sorted(ledger_ids)]
-            files = self.spark.read.schema("src_file string").parquet(*paths)
+            known = self.spark.read.schema(POSITION_DDL).parquet(*paths)
         if missing:
-            files = files.unionByName(self.read_log().where(F.col("load_id").isin(missing)).select("src_file").distinct())
-        return files
+            known = known.unionByName(_positions(self.read_log().where(F.col("load_id").isin(missing)), "src_file", "src_row"))
+        return known
 
     # -- raw log ---------------------------------------------------------------
     def load_ids(self) -> list[int]:
@@ -174,19 +184,51 @@ class MirrorStore(VersionedTables):
         target = f"{self.log_path}/load_id={load_id}"
         if fs.exists(self.spark, target):
             return 0
-        rows = raw_envelope(landed, self.schema, self.batch_minutes)
+        landed = landed.where(F.col("file_path").startswith(f"raw/{self.schema}/"))
         if ids:
-            # Positions are read only for files that come again.
-            again = self.loaded_files().join(landed.select(F.col("file_path").alias("src_file")).distinct(), "src_file", "left_semi")
-            if again.limit(1).collect():
-                seen = self.read_log().join(again, "src_file", "left_semi").select("src_file", "src_row")
-                rows = rows.join(seen, ["src_file", "src_row"], "left_anti")
+            landed = self._not_loaded(landed)
+            if landed is None:
+                return 0
+        rows = raw_envelope(self._positions_once(landed), self.schema, self.batch_minutes, positions_once=False)
         merged = self.manifest()
         rows = self._without_erased(rows, merged)
         if merged["last_batch"] and self.log_name == merged.get("log", MAIN_LOG):  # another log is loaded from the start
             rows = rows.withColumn("loaded_at", F.greatest("loaded_at", ntz_lit(self.next_batch(merged["last_batch"]))))
         return self.add_load(rows, load_id)
 
+    def _not_loaded(self, landed: DataFrame) -> DataFrame | None:
+        """Landed rows whose position is not in the log yet; None if there are none.
+
+        Positions are compared as hashes.  Where all new rows landed after those
+        that came again, the landing time tells them apart; else the log's positions do.
+        """
+        given = _positions(landed, "file_path", "row_index", "landed_at").withColumn("old", F.lit(False))
+        known = self.loaded_positions().withColumns({"landed_at": F.lit(None).cast("timestamp_ntz"), "old": F.lit(True)})
+        places = given.unionByName(known).groupBy("_at", "_more").agg(F.max("old").alias("old"), F.min("landed_at").alias("first"), F.max("landed_at").alias("latest"))
+        times = places.agg(F.min(F.when(~F.col("old"), F.col("first"))).alias("new"), F.max(F.when(F.col("old"), F.col("latest"))).alias("old")).first()
+        if times["new"] is None:
+            return None
+        recent = landed.where(F.col("landed_at") >= ntz_lit(times["new"]))
+        if times["old"] is None or times["old"] < times["new"]:
+            return recent
+        seen = self.read_log().select(F.col("src_file").alias("file_path"), F.col("src_row").alias("row_index"))
+        return recent.join(seen, ["file_path", "row_index"], "left_anti")
+
+    def _positions_once(self, landed: DataFrame) -> DataFrame:
+        """Each landed position once.
+
+        Positions that come more than once are found by their hashes first, so
+        that only their rows are shuffled and all others stay in the order of landing.
+        """
+        stage, place = self.stage(), position("file_path", "row_index")
+        _positions(landed, "file_path", "row_index").groupBy(*place).count().where("count > 1").drop("count").write.parquet(stage)
+        copied = self.spark.read.schema(POSITION_DDL).parquet(stage)
+        if not copied.limit(1).collect():
+            return landed
+        placed = landed.withColumns(place)
+        single, several = (placed.join(copied, list(place), how).select(*landed.columns) for how in ("left_anti", "left_semi"))
+        return single.unionByName(distinct_positions(several))
+
     def _without_erased(self, rows: DataFrame, manifest: dict) -> DataFrame:
         """Raw rows without those of keys that were erased for good (see ``plans.erasure``)."""
         if not manifest.get("erased"):
@@ -197,7 +239,7 @@ class MirrorStore(VersionedTables):
     def add_load(self, rows: DataFrame, load_id: int) -> int:
         """Put raw rows in place as one load of the log; returns their number."""
         stage = self.stage()
-        rows.select(*RAW_COLUMNS).write.partitionBy("src_table").parquet(stage)
+        rows.select(*RAW_COLUMNS).write.partitionBy("src_table").option("compression", CODEC).parquet(stage)
         staged = self.spark.read.schema(RAW_DDL).parquet(stage)
         summary = staged.agg(F.count(F.lit(1)).alias("n"), F.max("loaded_at").alias("hi")).first()
         appended = summary["n"]
@@ -210,10 +252,9 @@ class MirrorStore(VersionedTables):
         self._made.add(target)
         # The load's newest batch is in the name, so that later merges skip loads already merged without opening a file.
         fs.write_text(self.spark, f"{self.base}/{self.log_name}_loads/{load_id:012d}-{summary['hi']:{BATCH_FORMAT}}.json", json.dumps({"rows": appended}))
-        files = self.spark.read.schema(RAW_DDL).parquet(target).select("src_file").distinct()
-        # Written after the load is in place, so the ledger never names a file
+        # Written after the load is in place, so the ledger never names a position
         # the log lacks; a load without its ledger entry is read from the log.
-        files.write.parquet(f"{self.ledger_path}/load_id={load_id}")
+        _positions(self.spark.read.schema(RAW_DDL).parquet(target), "src_file", "src_row").write.parquet(f"{self.ledger_path}/load_id={load_id}")
         return appended
 
     def read_quarantine(self) -> DataFrame:
@@ -277,37 +318,40 @@ class MirrorStore(VersionedTables):
         aside = None
         if put_aside:
             aside = self._put_aside(pending)
-            pending = pending.where(~decode_errors(pending, self.specs))
+            pending = pending.where(~decode_errors(self.specs))
         # One pass over the pending rows: per table and bucket, rows, first and newest
         # batch and the first batch holding a number that does not cast.
-        bucket = event_bucket(self.specs, {name: self.bucket_count(name) for name in self.specs})
-        bad = F.lit(False) if put_aside else decode_errors(pending, self.specs)
-        stats = _batches(pending, bucket, bad)
+        buckets = {name: self.bucket_count(name) for name in self.specs}
+        stats = _batches(pending, self.specs, buckets, strict=not put_aside)
         bads = [r["bad"] for r in stats if r["bad"] is not None]
         first_bad = min(bads) if bads else None
         result.failed_batch = first_bad
         if first_bad is not None:
             result.error = "a number in the batch does not cast to its column type"
             pending = pending.where(F.col("loaded_at") < ntz_lit(first_bad))
-            stats = _batches(pending, bucket, F.lit(False))
+            stats = _batches(pending, self.specs, buckets, strict=False)
         rows: dict[str, int] = {}
+        deletes: dict[str, int] = {}
+        null_keys: set[str] = set()
         touched: dict[str, dict[int, dt.datetime]] = {}
         for r in stats:
             if r["src_table"] in self.specs:
                 rows[r["src_table"]] = rows.get(r["src_table"], 0) + r["n"]
+                deletes[r["src_table"]] = deletes.get(r["src_table"], 0) + r["deletes"]
+                null_keys |= {r["src_table"]} if r["null_keys"] else set()
                 touched.setdefault(r["src_table"], {})[r["bucket"]] = r["first"]
         notes = {"put_aside": [*self.manifest().get("put_aside", []), aside]} if aside else {}
         if not stats and not notes:
             return result
         # Rows of tables without a mirror are done with, too.
         last = max([r["hi"] for r in stats] + ([self._newest_aside(aside)] if aside else []))
-        winners = {}
+        changes = {}
         for name in sorted(rows):
             # The log is stored by table, and typed columns are far narrower than payloads to sort and shuffle.
             events = decode_payload(route_by_table(pending, name), self.specs[name], keep=["loaded_at", "src_file", "src_row"])
-            winners[name] = latest_per_key(events, self.specs[name].key)
-        small = [t for t in winners if rows[t] <= min(BROADCAST_ROWS, BROADCAST_SHARE * self.rows(t))]
-        result.touched = self.merge(winners, touched, last, at, small, notes)
+            changes[name] = fold_events(events, self.specs[name], deletes[name] if deletes[name] <= BROADCAST_ROWS else None, name in null_keys)
+        small = [t for t in changes if rows[t] <= min(BROADCAST_ROWS, BROADCAST_SHARE * self.rows(t))]
+        result.touched = self.merge(changes, touched, last, at, small, notes, folded=True)
         result.last_batch = last
         return result
 
@@ -345,10 +389,13 @@ class MirrorStore(VersionedTables):
         return result
 
 
-def _batches(pending: DataFrame, bucket: Column, bad: Column) -> list:
-    """Per table and bucket: rows, first and newest batch, and the first batch with a bad row."""
-    return pending.select("src_table", "loaded_at", bucket.alias("bucket"), bad.alias("bad")).groupBy("src_table", "bucket").agg(
-        F.count(F.lit(1)).alias("n"), F.min("loaded_at").alias("first"), F.max("loaded_at").alias("hi"), F.min(F.when(F.col("bad"), F.col("loaded_at"))).alias("bad")
+def _batches(pending: DataFrame, specs: dict[str, TableSpec], buckets: dict[str, int], strict: bool) -> list:
+    """Per table and bucket: rows, deletes, rows with a NULL key, first and newest batch, and, if strict, the first batch with a bad row."""
+    parsed = pending.select("src_table", "loaded_at", "op", F.parse_json("payload").alias("_v"))
+    bad = decode_errors(specs, F.col("_v")) if strict else F.lit(False)
+    placed = parsed.select("src_table", "loaded_at", "op", event_bucket(specs, buckets, F.col("_v")).alias("place"), bad.alias("bad"))
+    return placed.groupBy("src_table", F.col("place.number").alias("bucket")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("op") == "D").alias("deletes"), F.count_if("place.null_key").alias("null_keys"), F.min("loaded_at").alias("first"), F.max("loaded_at").alias("hi"), F.min(F.when(F.col("bad"), F.col("loaded_at"))).alias("bad")
     ).collect()
 
 

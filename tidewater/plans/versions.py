@@ -24,10 +24,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.operators.buckets import LEAST_BUCKETS, ROWS_PER_BUCKET, bucket_of, buckets_for, key_text
-from tidewater.operators.merge import merge_winners, mirror_schema
+from tidewater.operators.merge import merge_folded, merge_winners, mirror_schema
 from tidewater.sources import fs
 from tidewater.specs import TableSpec
 
+#: Codec of the stored log and mirrors.
+CODEC = "zstd"
+
+#: Up to so many buckets, the tasks of a merge write their rows of each bucket themselves.
+UNSPREAD_BUCKETS = 16
+
+
 def utc_now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
@@ -123,16 +130,16 @@ class VersionedTables:
     def write_version(self, table: str, rows: DataFrame, buckets: int, seq: int, spread: bool = True) -> tuple[str, dict[int, tuple]]:
         """Write rows as buckets of a new version: its name, and the rows and newest sync time of each.
 
-        ``spread`` brings the rows of a bucket together first, so that each is
-        one file or few, written by tasks of even size; rows that come bucket by
-        bucket already need no shuffle.
+        ``spread`` brings the rows of a bucket together first, where there are so many
+        buckets that a file of each task for each would be too many; rows that
+        come bucket by bucket already need no shuffle.
         """
         name = f"v{seq}-{uuid.uuid4().hex[:12]}"
         self._made.add(name)
         key = key_text([F.col(c) for c in self.specs[table].key])
         placed = rows.withColumn("bucket", bucket_of(key, buckets))
-        placed = placed.hint("rebalance", F.col("bucket")) if spread else placed
-        placed.write.partitionBy("bucket").parquet(self._folder(table, name))
+        placed = placed.hint("rebalance", F.col("bucket")) if spread and buckets > UNSPREAD_BUCKETS else placed
+        placed.write.partitionBy("bucket").option("compression", CODEC).parquet(self._folder(table, name))
         written = self.spark.read.schema(T.StructType([*self.schema_of(table).fields, T.StructField("bucket", T.IntegerType())])).parquet(self._folder(table, name))
         newest = F.max("_synced_at") if "_synced_at" in written.columns else F.lit(None)
         return name, {r["bucket"]: (r["n"], r["newest"]) for r in written.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), newest.alias("newest")).collect()}
@@ -149,12 +156,12 @@ class VersionedTables:
             "rows": {b: n for b, n in old["rows"].items() if int(b) in stay} | {str(b): n for b, n in written.items()},
         }
 
-    def replace(self, tables: dict[str, DataFrame], at: dt.datetime | None = None, last_batch: dt.datetime | None = None, notes: dict | None = None) -> dict:
-        """Publish whole new contents of tables together."""
+    def replace(self, tables: dict[str, DataFrame], at: dt.datetime | None = None, last_batch: dt.datetime | None = None, notes: dict | None = None, sizes: dict[str, int] | None = None) -> dict:
+        """Publish whole new contents of tables together; sizes: about how many rows they have, where that is known."""
         seq = self.manifest()["seq"] + 1
 
         def one(table: str, rows: DataFrame) -> dict:
-            buckets = buckets_for(rows.count(), self.rows_per_bucket)
+            buckets = buckets_for(sizes[table] if sizes else rows.count(), self.rows_per_bucket)
             name, written = self.write_version(table, rows, buckets, seq)
             return self.changed_version(table, {"files": {}, "rows": {}}, name, {b: n for b, (n, _) in written.items()}, None, buckets)
 
@@ -175,8 +182,9 @@ class VersionedTables:
         at: dt.datetime | None = None,
         small: Collection[str] = (),
         notes: dict | None = None,
+        folded: bool = False,
     ) -> list[str]:
-        """Merge winners into their mirrors and publish all of them together.
+        """Merge winners, or what ``fold_events`` made of events, into their mirrors and publish all of them together.
 
         Only the touched buckets are read and written.  A bucket in which no row
         changed keeps its file, and a mirror without any change its version.
@@ -189,7 +197,7 @@ class VersionedTables:
             buckets = buckets_for(sum(old["rows"].values()), self.rows_per_bucket, old["buckets"])
             whole = buckets != old["buckets"]
             mirror = self.read(table, old, None if whole else touched[table])
-            merged = merge_winners(mirror, winners[table], self.specs[table], broadcast_pending=table in small)
+            merged = (merge_folded if folded else merge_winners)(mirror, winners[table], self.specs[table], broadcast_pending=table in small)
             name, written = self.write_version(table, merged, buckets, seq, spread=whole or table not in small)
             first = min(touched[table].values())
             changed = {b: n for b, (n, newest) in written.items() if newest >= (first if whole else touched[table][b])}
