@@ -15,6 +15,16 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.merge import live_rows
 from tidewater.plans import mirrors
+from tidewater.session import new_work_dir
+
+
+NUMERIC = ["promised_days", "approval_days", "handover_days", "n_items", "value", "freight"]
+
+# What the models read of an order.
+FEATURES = [
+    "order_id", "seller_state", "customer_state", *NUMERIC, "transit_days",
+    "order_delivered_carrier_date", "order_delivered_customer_date", "order_estimated_delivery_date",
+]
 
 
 def _live(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -24,6 +34,13 @@ def _live(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     }
 
 
+def _stored_features(spark: SparkSession, root: str) -> DataFrame:
+    """The features of all live orders, stored once: a model goes over them many times."""
+    path = f"{new_work_dir(spark, 'order_features')}/features"
+    order_features(_live(spark, root)).select(*FEATURES).write.option("compression", "zstd").parquet(path)
+    return spark.read.parquet(path)
+
+
 def _days(later: str, earlier: str):
     return F.timestamp_diff("MICROSECOND", F.col(earlier), F.col(later)) / F.lit(86_400_000_000.0)
 
@@ -57,7 +74,7 @@ def order_features(m: dict[str, DataFrame]) -> DataFrame:
 
 def delivery_time_model(spark: SparkSession, root: str) -> DataFrame:
     """Predicted delivery for orders handed to the carrier but not delivered."""
-    f = order_features(_live(spark, root))
+    f = _stored_features(spark, root)
     done = f.where(F.col("transit_days").isNotNull() & (F.col("transit_days") >= 0))
     by_route = done.groupBy("seller_state", "customer_state").agg(
         F.avg("transit_days").alias("route_days"), F.count(F.lit(1)).alias("route_n")
@@ -81,9 +98,6 @@ def delivery_time_model(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-NUMERIC = ["promised_days", "approval_days", "handover_days", "n_items", "value", "freight"]
-
-
 def late_delivery_estimator():
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
@@ -111,7 +125,7 @@ def late_training_rows(features: DataFrame) -> DataFrame:
 
 def late_delivery_model(spark: SparkSession, root: str) -> DataFrame:
     """Probability that each shipped, undelivered order arrives after its estimate."""
-    f = order_features(_live(spark, root))
+    f = _stored_features(spark, root)
     train = late_training_rows(f)
     model = late_delivery_estimator().fit(train)
     open_ = (
