@@ -30,6 +30,7 @@ from tidewater.operators.merge import live_rows
 from tidewater.plans import mirrors as M
 from tidewater.plans.reports import mirror_counts, status_counts
 from tidewater.plans.sync import MergeFailed, MirrorStore, open_store
+from tidewater.plans.versions import CODEC
 from tidewater.sources import fs
 from tidewater.sources.connector import MESSAGE_DDL, connector_events, connector_winner_order, decode_image
 from tidewater.sources.shop import read_landed
@@ -153,7 +154,7 @@ def change_stream_delivery(spark: SparkSession, root: str, split_at: dt.datetime
         if result.failed_batch is not None:
             raise MergeFailed(result.failed_batch, result.error or "")
         stage = f"{store.base}/_staging/{uuid.uuid4().hex}"
-        batch.select(*RAW_COLUMNS, F.col("loaded_at").alias("batch_time")).write.parquet(stage)
+        batch.select(*RAW_COLUMNS, F.col("loaded_at").alias("batch_time")).write.option("compression", CODEC).parquet(stage)
         fs.rename(spark, stage, target)
 
     landed = read_landed(spark, root)
