@@ -62,7 +62,7 @@ def add_columns(store: MirrorStore, columns: dict[str, list[str]], at: dt.dateti
     if wide:
         before = store.manifest().get("added", {})
         store.specs = with_columns(store.specs, columns)
-        store.replace(wide, at, notes={"added": {**before, **{t: before.get(t, []) + names for t, names in columns.items()}}})
+        store.replace(wide, at, sizes={t: store.rows(t) for t in wide}, notes={"added": {**before, **{t: before.get(t, []) + names for t, names in columns.items()}}})
 
 
 def mirror_column_backfill(spark: SparkSession, root: str) -> DataFrame:
