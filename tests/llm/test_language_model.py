@@ -38,13 +38,29 @@ def test_counts_are_exact_and_context_helps(docs, monkeypatch, frequent):
 
 def test_probabilities_add_up_to_one(docs):
     rng = random.Random(2)
-    known = [f"{a}{b}n" for a in "bcdfgh" for b in "aei"]  # one last letter, so all words are the same context
+    known = [f"{a}{b}n" for a in "bcdfgh" for b in "aei"]
     rows = [(i, " ".join(rng.choices(known, range(1, 19), k=rng.choice([1, 5, 40])))) for i in range(60)]
     words = [*known, "unheardn"]
-    probes = [(1000, ""), *((1001 + i, w) for i, w in enumerate(words)), *((2000 + i, f"ban {w}") for i, w in enumerate(words))]
-    got = {r.doc_id: 10**r.score for r in language_model.score(docs(rows + probes), F.col("doc_id") < 1000).collect()}
-    end = sum(got[1001 + i] for i in range(len(words))) / (1 - got[1000])  # of the end after a word
-    assert sum(got[2000 + i] for i in range(len(words))) / got[1001 + words.index("ban")] == pytest.approx(1 - end, rel=1e-4)
+    probes = ["", *words, *(f"{a} {b}" for a in words for b in words)]
+    got = language_model.score(docs(rows + [(1000 + i, p) for i, p in enumerate(probes)]), F.col("doc_id") < 1000).where("doc_id >= 1000").orderBy("doc_id").collect()
+    empty, *chances = (10**r.score for r in got)
+    one, two = np.array(chances[: len(words)]), np.array(chances[len(words) :]).reshape(len(words), -1)
+    # two / one holds each word's chance after each other, so this sums up the texts of every length.
+    assert empty + np.linalg.solve(np.eye(len(words)) - two / one, one).sum() == pytest.approx(1, rel=1e-4)
+
+
+def test_every_word_is_a_context_of_its_own(docs, spark):
+    rng = random.Random(4)
+    after = {"ban": "due", "can": "foe", "din": "gue"}  # one last letter, so only whole words tell what follows
+    rows = [(i, " ".join(f"{w} {after[w]}" for w in rng.choices([*after], k=30))) for i in range(40)]
+    rows += [(1000, "ban due"), (1001, "ban foe"), (1002, "can foe"), (1003, "can due")]
+    before, runs = spark.conf.get("spark.sql.shuffle.partitions"), []
+    for partitions in (2, 7):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        runs.append({r.doc_id: r.score for r in language_model.score(docs(rows), F.col("doc_id") < 1000).collect()})
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert runs[0][1000] > runs[0][1001] + 1 and runs[0][1002] > runs[0][1003] + 1
+    assert runs[0] == pytest.approx(runs[1])
 
 
 def test_seating_bounds():

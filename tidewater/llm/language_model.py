@@ -1,4 +1,4 @@
-"""Document scores under a hierarchical Pitman-Yor language model, sampled in parallel by word."""
+"""Document scores under a hierarchical Pitman-Yor language model, sampled in parallel by context."""
 
 from __future__ import annotations
 
@@ -12,51 +12,72 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.common import saved, sliced, words
 
-#: Contexts: classes of the word before, by its last letter; the last one is the start of a text.
-CONTEXTS = 32
 SAMPLES = 3
 BURN_IN = 3
 STRENGTH = 1.0
 
-#: So many of the most frequent words are looked up in memory, the others by a join.
+#: So many of the most frequent words, and of pairs of words, are looked up in memory, the others by a join.
 FREQUENT = 100_000
+FREQUENT_PAIRS = 1_000_000
+
+#: Restaurants are seated together for about so many characters of text.
+GROUP_CHARS = 1 << 24
 
 _END = b""  # no word is empty
-_PAIR = np.uint64(59)  # a word's number takes 59 bits: 54 of its hash and 5 of its class
+_START = np.uint64(1)  # the context of a text's first token
 
 
 class Numbers(dict):
-    """The number of each word: a hash that ends in the class the word is as a context."""
+    """The number of each word, a hash."""
 
     def __missing__(self, word: bytes) -> int:
-        letters = word.rstrip(b".,;:!?\"'()-")
-        number = self[word] = (xxhash.xxh64_intdigest(word) >> 10 << 5) | (letters[-1] % (CONTEXTS - 1) if letters else 0)
+        number = self[word] = xxhash.xxh64_intdigest(word)
         return number
 
     def of(self, text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers of a text's tokens, its end included, and the context of each."""
+        """The numbers of a text's tokens, its end included, and the context of each: the word before."""
         if len(self) > 500_000:
             self.clear()
         own = [*words(text.lower() if text else None), _END]
         numbers = np.fromiter(map(self.__getitem__, own), np.uint64, len(own))
-        return numbers, np.concatenate((np.full(1, CONTEXTS - 1, np.uint64), numbers[:-1] % np.uint64(CONTEXTS)))
+        return numbers, np.concatenate((np.full(1, _START), numbers[:-1]))
+
+
+def _pair(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """One number for a word in its context; ``_pair_column`` gives the same."""
+    return context << np.uint64(1) ^ word
+
+
+def _pair_column() -> Column:
+    return F.shiftleft("context", 1).bitwiseXOR(F.col("word"))
+
+
+def _summed(context: np.ndarray, word: np.ndarray, n: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each pair once with its count, ordered by context."""
+    pairs = _pair(context, word)
+    order = np.argsort(pairs)
+    pairs = pairs[order]
+    starts = np.flatnonzero(np.concatenate((np.ones(1, bool), pairs[1:] != pairs[:-1])))
+    times = np.diff(starts, append=len(pairs)) if n is None else np.add.reduceat(n[order], starts)
+    context, word = context[order[starts]], word[order[starts]]
+    order = np.argsort(context, kind="stable")
+    return context[order], word[order], times[order]
 
 
 def _counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each word follows each context."""
+    """How often each word follows each other word."""
     known, pending, size = Numbers(), [], 0
 
     def summed() -> pa.RecordBatch:
-        pairs, times = np.unique(np.concatenate(pending), return_counts=True)
-        number = pairs & ((np.uint64(1) << _PAIR) - np.uint64(1))
-        return pa.RecordBatch.from_arrays([pa.array(number.view(np.int64)), pa.array((pairs >> _PAIR).astype(np.int32)), pa.array(times)], names=["word", "context", "n"])
+        numbers, contexts = (np.concatenate(c) for c in zip(*pending))
+        context, word, times = _summed(contexts, numbers)
+        return pa.RecordBatch.from_arrays([pa.array(context.view(np.int64)), pa.array(word.view(np.int64)), pa.array(times)], names=["context", "word", "n"])
 
     for _, texts in sliced(batches, "text"):
         for text in texts:
-            numbers, contexts = known.of(text)
-            pending.append(numbers | contexts << _PAIR)
-            size += len(numbers)
-        if size > 8_000_000:
+            pending.append(known.of(text))
+            size += len(pending[-1][0])
+        if size > 4_000_000:
             yield summed()
             pending, size = [], 0
     if pending:
@@ -86,76 +107,55 @@ def _discount(counts: np.ndarray) -> float:
 
 
 def _sampled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Seatings of all words of a partition, as a row for each word and one row of totals.
+    """Seatings of all restaurants of a partition, as a row for each dish and one for each restaurant.
 
-    Every context is a restaurant with words as dishes; its tables are the
-    customers of one parent that all share.  A sweep seats the customers of
-    each dish anew, given the parent's customers from all other restaurants.
-    How a restaurant's tables compare with the parent's is taken from the
-    partition's words, a random share of all.
+    Every word is a restaurant as a context, with the words that follow it as
+    dishes; its tables are the customers of one parent that all share.  A sweep
+    seats the customers of each dish anew, given the parent's customers from all
+    other restaurants.  How often dishes are served in the parent is taken from the
+    partition's restaurants, a random share of all.
     """
     held = [[c.to_numpy() for c in b.columns] for b in batches if b.num_rows]
     if not held:
         return
-    word, context, n = (np.concatenate(c) for c in zip(*held))
-    pairs, place = np.unique(word.view(np.uint64) | context.astype(np.uint64) << _PAIR, return_inverse=True)
-    n = np.bincount(place, n).astype(np.int64)
-    order = np.argsort(-n, kind="stable")
-    pairs, n = pairs[order], n[order]
-    context = (pairs >> _PAIR).astype(np.int64)
-    numbers, word = np.unique(pairs & ((np.uint64(1) << _PAIR) - np.uint64(1)), return_inverse=True)
-    rng, discount = np.random.default_rng(int(numbers[0])), _discount(n)
-    tables, kept = np.ones(len(n)), []
+    context, word, n = (np.concatenate(c) for c in zip(*held))
+    del held
+    context, word, n = _summed(context.view(np.uint64), word.view(np.uint64), n)
+    order = np.lexsort((word, context, -n))
+    context, word, n = context[order], word[order], n[order]
+    contexts, place = np.unique(context, return_inverse=True)
+    dish = np.unique(word, return_inverse=True)[1]
+    rng, discount = np.random.default_rng(int(contexts[0])), _discount(n)
+    several = int(np.searchsorted(-n, -1, "left"))  # a single customer has a table of their own
+    tables, mean = np.ones(len(n)), np.zeros(len(n))
     for sweep in range(BURN_IN + SAMPLES):
-        parent = np.bincount(word, tables)
-        share = (STRENGTH + discount * np.bincount(context, tables, CONTEXTS)) / (STRENGTH + tables.sum())
-        others = parent[word] - tables + 1 - _discount(parent)
-        tables = seated(n, share[context] * others, discount, rng)
+        parent, own = np.bincount(dish, tables), STRENGTH + discount * np.bincount(place, tables)
+        others = parent[dish[:several]] - tables[:several] + 1 - _discount(parent)
+        tables[:several] = seated(n[:several], own[place[:several]] * others / (STRENGTH + tables.sum()), discount, rng)
         if sweep >= BURN_IN:
-            kept.append(tables)
-    parents = np.stack([np.bincount(word, t) for t in kept], axis=1)
-    totals = np.concatenate([np.bincount(context, n, CONTEXTS), *(np.bincount(context, t, CONTEXTS) for t in kept),
-                             [np.count_nonzero(x == i) for x in (n, parents[:, 0]) for i in (1, 2)], [len(numbers)]])
-    by_word = np.lexsort((context, word))
-    starts = np.searchsorted(word[by_word], np.arange(len(numbers) + 1)).astype(np.int32)
-    lists = lambda values, kind: pa.ListArray.from_arrays(pa.array(starts), pa.array(values[by_word], kind))
-    even = pa.array(np.arange(0, parents.size + 1, SAMPLES, dtype=np.int32))
-    empty = pa.nulls(len(numbers), pa.list_(pa.float64()))
-    yield pa.RecordBatch.from_arrays([pa.array(numbers.view(np.int64)), pa.array(np.bincount(word, n).astype(np.int64)), pa.ListArray.from_arrays(even, pa.array(parents.ravel())),
-                                      lists(context, pa.int32()), lists(n, pa.int64()), lists(np.mean(kept, axis=0), pa.float64()), empty], names=_MODEL_NAMES)
-    yield pa.RecordBatch.from_pylist([{"totals": totals.tolist()}], schema=pa.schema([(c, t) for c, t in zip(_MODEL_NAMES, _MODEL_TYPES)]))
-
-
-_MODEL = "word long, n long, parents array<double>, contexts array<int>, customers array<long>, tables array<double>, totals array<double>"
-_MODEL_NAMES = [c.split()[0] for c in _MODEL.split(", ")]
-_MODEL_TYPES = [pa.int64(), pa.int64(), pa.list_(pa.float64()), pa.list_(pa.int32()), pa.list_(pa.int64()), pa.list_(pa.float64()), pa.list_(pa.float64())]
-
-
-class Totals:
-    """What predictions need besides a word's own row."""
-
-    def __init__(self, rows: list[list[float]]):
-        sums = np.sum(rows, axis=0) if rows else np.zeros(CONTEXTS * (1 + SAMPLES) + 5)
-        customers, tables, (once, twice, parent_once, parent_twice, self.types) = sums[:CONTEXTS], sums[CONTEXTS:-5].reshape(SAMPLES, CONTEXTS), sums[-5:]
-        share = lambda a, b: float(np.clip(a / max(1, a + 2 * b), 0.05, 0.95))
-        self.discount, self.parent_discount, self.tokens = share(once, twice), share(parent_once, parent_twice), customers.sum()
-        self.weight = 1 / (STRENGTH + customers)
-        every = STRENGTH + tables.sum(axis=1, keepdims=True)
-        self.back = (STRENGTH + self.discount * tables) * self.weight / every / SAMPLES  # by sample and context, for one customer of the parent
-        self.unknown = np.log10(self.back.sum(axis=0) * (STRENGTH + self.parent_discount * self.types))
-        self.base = np.log10(self.tokens + self.types + 1)
-
-
-def _tabled(batches: Iterable[pa.RecordBatch], totals: Totals) -> Iterator[pa.RecordBatch]:
-    """The log10 probability of each word in every context, as one row of single-precision numbers."""
-    for batch in batches:
-        parents, contexts, customers, tables = (batch.column(i) for i in range(2, 6))
-        chance = (parents.flatten().to_numpy().reshape(-1, SAMPLES) - totals.parent_discount) @ totals.back
-        place, context = np.repeat(np.arange(batch.num_rows), np.diff(contexts.offsets)), contexts.flatten().to_numpy()
-        own = customers.flatten().to_numpy() - totals.discount * tables.flatten().to_numpy()
-        chance[place, context] += own * totals.weight[context]
-        rows = [row.tobytes() for row in np.log10(chance).astype(np.float32)]
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(rows, pa.binary())], names=["word", "n", "chances"])
+            mean += tables / SAMPLES
+    back = STRENGTH + discount * np.bincount(place, mean)
+    share = (n - discount * mean) / back[place]
+    order = np.argsort(place, kind="stable")
+    single = lambda values: pa.array(values.astype(np.float32))
+    yield pa.RecordBatch.from_arrays([pa.array(context[order].view(np.int64)), pa.array(word[order].view(np.int64)), pa.array(n[order]),
+                                      single(mean[order]), single(share[order]), pa.nulls(len(n), pa.float64())], names=_SEATS_NAMES)
+    none, zero = pa.nulls(len(contexts), pa.int64()), np.zeros(len(contexts))
+    left = np.log10(back / (STRENGTH + np.bincount(place, n)))
+    yield pa.RecordBatch.from_arrays([none, pa.array(contexts.view(np.int64)), pa.array(zero.astype(np.int64)), single(zero), single(zero), pa.array(left)], names=_SEATS_NAMES)
+
+
+#: share: what a dish's customers weigh against all that its restaurant leaves to the parent.
+#: left: log10 of what a restaurant leaves to the parent, in the row of the restaurant, which has no context.
+_SEATS = "context long, word long, n long, tables float, share float, left double"
+_SEATS_NAMES = [c.split()[0] for c in _SEATS.split(", ")]
+
+
+def _frequent(rows: DataFrame, most: int) -> DataFrame:
+    """The rows with the largest n, at most so many; of equal ones all or none."""
+    times = sorted(rows.groupBy("n").count().collect(), reverse=True)
+    fit = np.searchsorted(np.cumsum([r["count"] for r in times]), most, "right")
+    return rows.where(F.col("n") >= times[fit - 1]["n"]) if fit else rows.limit(0)
 
 
 def score(docs: DataFrame, learn: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -163,58 +163,78 @@ def score(docs: DataFrame, learn: Column, key: str = "doc_id", text: str = "text
 
     learn: which documents the model is made of; null counts as false.  Tokens are
     the words, A-Z taken as a-z, and one end; a null text is just the end.  score is
-    the log10 probability of the tokens, each given the class of the word before,
-    with predictions averaged over samples of the seating.  Words that are not in
-    the training texts share what the model leaves to new words, so that the
-    probabilities of all known words and of a new one add up to one.  base_score
-    takes words as independent, with one added to each count.
+    the log10 probability of the tokens, each given the word before, by the mean of
+    the sampled seatings.  Words that are not in the training texts share what the
+    model leaves to new words, so that the probabilities of all known words and of a
+    new one add up to one.  base_score takes words as independent, with one added to
+    each count.
+
+    A word's probability is what its context leaves to the parent times the word's
+    share there, and more if the two words are known as a pair.  So a score is a
+    sum over words and one over known pairs.
     """
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
-    pairs = texts.where("learn").select("text").mapInArrow(_counted, "word long, context int, n long")
-    model = saved(pairs.repartition("word").mapInArrow(_sampled, _MODEL), "seating")
-    totals = Totals([r["totals"] for r in model.where("totals is not null").select("totals").collect()])
-    model = model.where("word is not null").drop("totals")
-    ordered = model.select("n", "word").orderBy(F.desc("n"), "word").limit(FREQUENT)
-    last = ordered.orderBy("n", F.desc("word")).first() or {"n": 0, "word": 0}
-    frequent = model.where((F.col("n") > last["n"]) | (F.col("n") == last["n"]) & (F.col("word") <= last["word"]))
-    frequent = frequent.mapInArrow(lambda batches: _tabled(batches, totals), "word long, n long, chances binary").toPandas().sort_values("word")
-    numbers, counts = frequent["word"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64)
-    table = np.frombuffer(b"".join(frequent["chances"]), np.float32).reshape(-1, CONTEXTS).T
-    shared = docs.sparkSession.sparkContext.broadcast((numbers, np.log10(counts + 1) - totals.base, table))
+    training = texts.where("learn").select("text")
+    groups = 1 + (training.agg(F.sum(F.length("text"))).first()[0] or 0) // GROUP_CHARS
+    counts = training.mapInArrow(_counted, "context long, word long, n long")
+    seats = saved(counts.repartition(groups, "context").mapInArrow(_sampled, _SEATS), "seating")
+    by_word = saved(seats.groupBy("word").agg(F.sum("n").alias("n"), F.sum("tables").alias("tables"), F.max("left").alias("left")), "words")
+    known, start = by_word.where("n > 0"), by_word.where((F.col("n") == 0)).first()
+    total = known.agg(*[F.coalesce(c, F.lit(0)).alias(a) for a, c in {
+        "tokens": F.sum("n"), "types": F.count("n"), "tables": F.sum("tables"), "once": F.count_if(F.round("tables") == 1), "twice": F.count_if(F.round("tables") == 2)}.items()]).first()
+    discount = float(np.clip(total["once"] / max(1, total["once"] + 2 * total["twice"]), 0.05, 0.95))
+    every = STRENGTH + total["tables"]
+    base, unknown = float(np.log10(total["tokens"] + total["types"] + 1)), float(np.log10((STRENGTH + discount * total["types"]) / every))
+    known = known.select("word", "n", F.log10((F.col("tables") - discount) / every).alias("parent"), F.coalesce("left", F.lit(0.0)).alias("left"))
+    pairs = seats.where("context is not null").select(_pair_column().alias("pair"), "word", "n", "share")
+    more = F.log10(1 + F.col("share") / F.pow(F.lit(10.0), F.col("parent")))
+
+    frequent = _frequent(known, FREQUENT).toArrow().sort_by("word")
+    together = _frequent(pairs, FREQUENT_PAIRS).join(known.select("word", "parent"), "word").select("pair", more.cast("float").alias("more")).toArrow().sort_by("pair")
+    shared = docs.sparkSession.sparkContext.broadcast((
+        frequent["word"].to_numpy(), np.log10(frequent["n"].to_numpy() + 1) - base, frequent["parent"].to_numpy(), frequent["left"].to_numpy(), together["pair"].to_numpy(), together["more"].to_numpy()))
+    first = start["left"] if start else 0.0
 
     def looked_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, base, table = shared.value
+        numbers, base, parent, left, couples, more = shared.value
         known = Numbers()
+
+        def places(among: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            place = np.minimum(np.searchsorted(among, wanted), max(0, len(among) - 1))
+            return place, among[place] == wanted if len(among) else np.zeros(len(wanted), bool)
+
         for part, values in sliced(batches, "text"):
-            rows = []
-            for value in values:
-                own, context = known.of(value)
-                own, context = own.view(np.int64), context.astype(np.int32)
-                place = np.minimum(np.searchsorted(numbers, own), max(0, len(numbers) - 1))
-                found = numbers[place] == own if len(numbers) else np.zeros(len(own), bool)
-                place = place[found]
-                rows.append((len(own), len(place), float(base[place].sum()), float(table[context[found], place].sum(dtype=np.float64)), own[~found], context[~found]))
-            columns = list(zip(*rows))
-            types = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()), pa.list_(pa.int32())]
-            yield pa.RecordBatch.from_arrays([part.column(0), *(pa.array(c, t) for c, t in zip(columns, types))], names=["key", "n_tokens", "found", "base", "score", "rare", "contexts"])
+            tokens = [known.of(value) for value in values]
+            sizes = np.array([len(own) for own, _ in tokens])
+            own, context = (np.concatenate(c) for c in zip(*tokens))
+            text, pair, own = np.repeat(np.arange(len(sizes)), sizes), _pair(context, own).view(np.int64), own.view(np.int64)
+            place, found = places(numbers, own)
+            couple, joined = places(couples, pair)
+            joined &= found
+            single = found & ~joined
+            sums = lambda which, values: np.bincount(text[which], values, len(sizes))
+            lists = lambda which, values: pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(np.bincount(text[which], minlength=len(sizes))))).astype(np.int32)), pa.array(values))
+            at = place[found]
+            score = first + sums(found, parent[at] + left[at]) + sums(joined, more[couple[joined]])
+            yield pa.RecordBatch.from_arrays([
+                part.column(0), pa.array(sizes), pa.array(np.bincount(text[found], minlength=len(sizes))), pa.array(sums(found, base[at]), pa.float64()), pa.array(score, pa.float64()),
+                lists(~found, own[~found]), lists(~found, pair[~found]), lists(single, pair[single]), lists(single, parent[place[single]].astype(np.float32)),
+            ], names=["key", "n_tokens", "found", "base", "score", "rare", "rare_pairs", "pairs", "parents"])
 
     kind = texts.schema["key"].dataType.simpleString()
-    looked = texts.select("key", "text").mapInArrow(looked_up, f"key {kind}, n_tokens long, found long, base double, score double, rare array<long>, contexts array<int>")
+    looked = texts.select("key", "text").mapInArrow(looked_up, f"key {kind}, n_tokens long, found long, base double, score double, rare array<long>, rare_pairs array<long>, pairs array<long>, parents array<float>")
     looked = saved(looked.withColumn("row", F.monotonically_increasing_id()), "frequent_words")
 
-    rare = looked.select("row", F.explode(F.arrays_zip("rare", "contexts")).alias("token")).select("row", F.col("token.rare").alias("word"), F.col("token.contexts").alias("context"))
-    of = lambda values: F.element_at(F.array(*map(F.lit, values.tolist())), F.col("context") + 1)
-    seat = F.array_position("contexts", F.col("context")).cast("int")
-    own = F.when(seat > 0, (F.element_at("customers", F.greatest(seat, F.lit(1))) - totals.discount * F.element_at("tables", F.greatest(seat, F.lit(1)))) * of(totals.weight)).otherwise(0.0)
-    chance = own + sum(of(totals.back[s]) * (F.element_at("parents", s + 1) - totals.parent_discount) for s in range(SAMPLES))
-    sums = rare.join(model, "word", "left").groupBy("row").agg(
-        F.count("n").alias("rare_known"),
-        F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1) - float(totals.base)).alias("rare_base"),
-        F.sum(F.when(F.col("n").isNull(), of(totals.unknown)).otherwise(F.log10(chance))).alias("rare_score"),
-    )
+    tokens = lambda a, b: looked.select("row", F.explode(F.arrays_zip(a, b)).alias("token")).select("row", f"token.{a}", f"token.{b}")
+    rare = tokens("rare", "rare_pairs").withColumnsRenamed({"rare": "word", "rare_pairs": "pair"}).join(known, "word", "left").select(
+        "row", "pair", F.coalesce("parent", F.lit(unknown)).cast("float").alias("parent"), F.col("n").isNotNull().cast("int").alias("known"),
+        (F.log10(F.coalesce("n", F.lit(0)) + 1) - base).alias("base"), (F.coalesce("parent", F.lit(unknown)) + F.coalesce("left", F.lit(0.0))).alias("alone"))
+    others = tokens("pairs", "parents").select("row", F.col("pairs").alias("pair"), F.col("parents").alias("parent"), F.lit(0).alias("known"), F.lit(0.0).alias("base"), F.lit(0.0).alias("alone"))
+    sums = rare.unionByName(others).join(pairs.select("pair", "share"), "pair", "left").groupBy("row").agg(
+        F.sum("known").alias("rare_known"), F.sum("base").alias("rare_base"), F.sum(F.col("alone") + F.coalesce(more, F.lit(0.0))).alias("rare_score"))
     plus = lambda a, b: F.col(a) + F.coalesce(b, F.lit(0))
     return looked.join(sums, "row", "left").select(
-        F.col("key").alias(key), "n_tokens", plus("found", "rare_known").alias("n_known"), F.lit(int(totals.tokens)).cast("long").alias("train_tokens"),
+        F.col("key").alias(key), "n_tokens", plus("found", "rare_known").alias("n_known"), F.lit(int(total["tokens"])).cast("long").alias("train_tokens"),
         plus("base", "rare_base").alias("base_score"), plus("score", "rare_score").alias("score"),
     )
 
