@@ -1,6 +1,7 @@
 """Stored mirrors: buckets, expiry, repair, the run log, rows put aside and the wide table that follows them."""
 
 import datetime as dt
+import re
 import json
 
 import pytest
@@ -218,6 +219,21 @@ def test_features_of_orders_are_worked_out_once(spark, sf):
     assert files and all("order_features" in f for f in files)
 
 
+def test_only_rows_on_the_list_are_shuffled_to_erase(spark):
+    rows = spark.range(1000).selectExpr("if(id % 2 = 0, 'orders', 'customers') as src_table", "if(id = 5, null, sha2(string(id div 2), 256)) as digest", "id")
+    erased = rows.where("id in (4, 7)").select("src_table", "digest")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a list too long to be broadcast whole
+    try:
+        kept, gone = sync.held_against(rows, erased), sync.held_against(rows, erased, keep=False)
+        assert {r["id"] for r in gone.collect()} == {4, 7}
+        assert {r["id"] for r in kept.collect()} == {*range(1000)} - {4, 7}
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        assert re.search(r"BroadcastHashJoin \[_id.*LeftAnti", plan)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_erased_people_stay_erased(spark, sf):
     store, landed = sync.open_store(spark, sf, "erasure"), read_landed(spark, sf)
     store.ingest(landed)

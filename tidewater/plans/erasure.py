@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.plans.sync import ERASED_BY, MAIN_LOG, MirrorStore, erased_digest, open_store
+from tidewater.plans.sync import ERASED_BY, MAIN_LOG, MirrorStore, erased_digest, held_against, open_store
 from tidewater.sources import fs
 from tidewater.sources.shop import read_landed, read_snapshots
 from tidewater.specs import SHOP_SPECS
@@ -55,23 +55,23 @@ def erase(store: MirrorStore, ids: DataFrame) -> DataFrame:
     removed, unused = [], {}
 
     log = store.read_log().withColumn("digest", erased_digest())
-    gone = log.join(blocked, ["src_table", "digest"], "left_semi").groupBy("src_table").count().collect()
+    gone = held_against(log, blocked, keep=False).groupBy("src_table").count().collect()
     removed += [("raw_log", r["src_table"], r["count"]) for r in gone]
     cleaned = MirrorStore(spark, store.base, SHOP_SPECS, store.schema, store.batch_minutes, f"{MAIN_LOG}_{name[:12]}", store.rows_per_bucket)
     if gone:
         loads = store.load_ids()
-        cleaned.add_load(log.join(blocked, ["src_table", "digest"], "left_anti"), loads[-1])
+        cleaned.add_load(held_against(log, blocked), loads[-1])
         unused |= {f"{store.log_path}/load_id={i}": f"{store.log_path}/load_id={i}" in store._made for i in loads}
 
     versions = dict(manifest["versions"])
     for table in [t for t in store.specs if t in ERASED_BY]:
         docs = [store.version(table, v["version"]) for v in versions[table]]
-        known = blocked.where(F.col("src_table") == table).select("digest")
+        known = blocked.where(F.col("src_table") == table)
         new, rows = {}, {}
         for folder, buckets in {f: d["buckets"] for d in docs for f in d["files"]}.items():
             used = sorted({b for d in docs for b in d["files"].get(folder, ())})
             whole = store.read(table, {"files": {folder: used}})
-            kept = whole.withColumn("digest", F.sha2(ERASED_BY[table], 256)).join(known, "digest", "left_anti").drop("digest")
+            kept = held_against(whole.withColumns({"src_table": F.lit(table), "digest": F.sha2(ERASED_BY[table], 256)}), known).drop("src_table", "digest")
             new[folder], written = store.write_version(table, kept, buckets, seq)
             rows[folder] = {b: n for b, (n, _) in written.items()}
             unused |= {f"{store.base}/mirrors/{table}/{folder}/bucket={b}": folder in store._made for b in used}

@@ -116,6 +116,25 @@ def erased_digest() -> Column:
     return F.sha2(F.coalesce(*found), 256)
 
 
+# Up to so many erased ids are broadcast, as hashes.
+ERASED_AT_ONCE = 5_000_000
+
+
+def held_against(rows: DataFrame, erased: DataFrame, keep: bool = True) -> DataFrame:
+    """Rows whose (src_table, digest) is not on the list of erased ids, or, with ``keep`` false, those whose is.
+
+    Hashes of the ids are broadcast to find the rows that can be on the list, so
+    that only these are shuffled and compared exactly, and all others stay where they are.
+    """
+    key = ["src_table", "digest"]
+    if erased.count() > ERASED_AT_ONCE:
+        return rows.join(erased, key, "left_anti" if keep else "left_semi")
+    hashed = F.xxhash64(*key).alias("_id")
+    near, placed = F.broadcast(erased.select(hashed).distinct()), rows.select("*", hashed)
+    listed, others = (placed.join(near, "_id", how).drop("_id") for how in ("left_semi", "left_anti"))
+    return others.unionByName(listed.join(erased, key, "left_anti")) if keep else listed.join(erased, key, "left_semi")
+
+
 class MirrorStore(VersionedTables):
     """Raw log, quarantine, mirror versions and manifests below one folder."""
 
@@ -234,7 +253,7 @@ class MirrorStore(VersionedTables):
         if not manifest.get("erased"):
             return rows
         blocked = self.spark.read.parquet(*[f"{self.base}/erased/{name}" for name in manifest["erased"]])
-        return rows.withColumn("digest", erased_digest()).join(blocked, ["src_table", "digest"], "left_anti").drop("digest")
+        return held_against(rows.withColumn("digest", erased_digest()), blocked).drop("digest")
 
     def add_load(self, rows: DataFrame, load_id: int) -> int:
         """Put raw rows in place as one load of the log; returns their number."""
