@@ -212,6 +212,20 @@ def test_only_copied_positions_are_shuffled_to_load(spark, monkeypatch):
     assert store.read_log().count() == 4 and shuffled == [2]
 
 
+def test_rows_stay_in_place_however_small_a_broadcast_may_be(spark):
+    day = dt.datetime(2025, 5, 2)
+    row, other = (landed_row(spark, "customers", k, day, customer_id=k) for k in ("c1", "c2"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        store = sync.MirrorStore(spark, new_work_dir(spark, "copies"))
+        once = store._positions_once(row.union(row).union(other), store.stage())
+        assert once.count() == 2
+        assert "SortMergeJoin" not in once._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_features_of_orders_are_worked_out_once(spark, sf):
     from tidewater.plans import models
 

@@ -116,6 +116,9 @@ def erased_digest() -> Column:
     return F.sha2(F.coalesce(*found), 256)
 
 
+# Up to so many positions that landed more than once are broadcast.
+COPIES_AT_ONCE = 2_000_000
+
 # Up to so many erased ids are broadcast, as hashes.
 ERASED_AT_ONCE = 5_000_000
 
@@ -208,12 +211,15 @@ class MirrorStore(VersionedTables):
             landed = self._not_loaded(landed)
             if landed is None:
                 return 0
-        rows = raw_envelope(self._positions_once(landed), self.schema, self.batch_minutes, positions_once=False)
+        stage = self.stage()
+        rows = raw_envelope(self._positions_once(landed, stage), self.schema, self.batch_minutes, positions_once=False)
         merged = self.manifest()
         rows = self._without_erased(rows, merged)
         if merged["last_batch"] and self.log_name == merged.get("log", MAIN_LOG):  # another log is loaded from the start
             rows = rows.withColumn("loaded_at", F.greatest("loaded_at", ntz_lit(self.next_batch(merged["last_batch"]))))
-        return self.add_load(rows, load_id)
+        appended = self.add_load(rows, load_id)
+        fs.delete_own(self.spark, stage)
+        return appended
 
     def _not_loaded(self, landed: DataFrame) -> DataFrame | None:
         """Landed rows whose position is not in the log yet; None if there are none.
@@ -233,17 +239,21 @@ class MirrorStore(VersionedTables):
         seen = self.read_log().select(F.col("src_file").alias("file_path"), F.col("src_row").alias("row_index"))
         return recent.join(seen, ["file_path", "row_index"], "left_anti")
 
-    def _positions_once(self, landed: DataFrame) -> DataFrame:
+    def _positions_once(self, landed: DataFrame, stage: str) -> DataFrame:
         """Each landed position once.
 
         Positions that come more than once are found by their hashes first, so
         that only their rows are shuffled and all others stay in the order of landing.
+        They are stored in the folder ``stage``, which must stay until the rows were read.
         """
-        stage, place = self.stage(), position("file_path", "row_index")
+        place = position("file_path", "row_index")
         _positions(landed, "file_path", "row_index").groupBy(*place).count().where("count > 1").drop("count").write.parquet(stage)
         copied = self.spark.read.schema(POSITION_DDL).parquet(stage)
-        if not copied.limit(1).collect():
+        found = copied.count()
+        if not found:
             return landed
+        if found <= COPIES_AT_ONCE:  # else both joins would shuffle every row with its image
+            copied = F.broadcast(copied)
         placed = landed.withColumns(place)
         single, several = (placed.join(copied, list(place), how).select(*landed.columns) for how in ("left_anti", "left_semi"))
         return single.unionByName(distinct_positions(several))
