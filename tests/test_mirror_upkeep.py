@@ -149,6 +149,13 @@ def test_undecodable_rows_are_put_aside(spark, sf, full):
     assert store.read_log().where("src_file like '%/p-%'").count() == 1
 
 
+def test_filters_parse_a_payload_once(spark, capsys):
+    text = F.col("id").cast("string")
+    raw = spark.range(3).select(*[text.alias(c) for c in ("src_table", "payload", "src_file", "src_row")])
+    sync.quarantined(raw).select("file_path").explain()
+    assert capsys.readouterr().out.count("get_json_object") == 1
+
+
 def test_a_full_load_repairs_lost_changes(spark, sf, full):
     landed = read_landed(spark, sf)
     store = sync.open_store(spark, sf, "repair")

@@ -28,13 +28,12 @@ import datetime as dt
 import json
 import uuid
 from dataclasses import dataclass, field
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions import commit_time, ntz_lit, window_end
-from tidewater.operators.buckets import ROWS_PER_BUCKET, bucket_of, key_text
+from tidewater.operators.buckets import ROWS_PER_BUCKET, bucket_of
 from tidewater.operators.decode import bad_numbers, decode_errors, decode_payload, route_by_table
 from tidewater.operators.envelope import RAW_COLUMNS, RAW_DDL, distinct_positions, position, raw_envelope
 from tidewater.operators.merge import fold_events, mirror_from_snapshot
@@ -82,7 +81,8 @@ def quarantined(raw: DataFrame) -> DataFrame:
     """Raw rows whose commit time is missing or unparsable, by landed position."""
     ts = F.get_json_object("payload", "$.dms_commit_ts")
     missing = ts.isNull() | (ts == F.lit(""))
-    return raw.where(commit_time(ts).isNull()).select(  # so are missing ones
+    # As the element of an array, the text is read from the payload once and not at each mention.
+    return raw.where(F.exists(F.array(ts), lambda t: commit_time(t).isNull())).select(  # so are missing ones
         F.col("src_file").alias("file_path"),
         F.col("src_row").alias("row_index"),
         ts.alias("dms_commit_ts"),
@@ -90,17 +90,13 @@ def quarantined(raw: DataFrame) -> DataFrame:
     )
 
 
-def event_bucket(specs: dict[str, TableSpec], buckets: dict[str, int], v: Column) -> Column:
-    """(number, null_key): the mirror bucket that a raw row's key belongs to, and whether a part of the key is NULL.
+def event_key(specs: dict[str, TableSpec], v: Column) -> Column:
+    """The typed key columns of a raw row as an array of texts, whose JSON is their ``key_text``; NULL for tables without a mirror.
 
-    NULL for tables without a mirror.  v: the parsed payload.
+    v: the parsed payload.
     """
-    found = []
-    for name, spec in specs.items():
-        key = [F.try_variant_get(v, F.lit(f"$.{c}"), spec.type_of(c)) for c in spec.key]
-        place = F.struct(bucket_of(key_text(key), buckets[name]).alias("number"), reduce(Column.__or__, [k.isNull() for k in key]).alias("null_key"))
-        found.append(F.when(F.col("src_table") == F.lit(name), place))
-    return F.coalesce(*found)
+    texts = lambda spec: F.array(*[F.try_variant_get(v, F.lit(f"$.{c}"), spec.type_of(c)).cast("string") for c in spec.key])
+    return F.coalesce(*[F.when(F.col("src_table") == F.lit(name), texts(spec)) for name, spec in specs.items()])
 
 
 # The column of a raw row's payload that names what an erasure covers.
@@ -422,9 +418,10 @@ def _batches(pending: DataFrame, specs: dict[str, TableSpec], buckets: dict[str,
     """Per table and bucket: rows, deletes, rows with a NULL key, first and newest batch, and, if strict, the first batch with a bad row."""
     parsed = pending.select("src_table", "loaded_at", "op", F.parse_json("payload").alias("_v"))
     bad = decode_errors(specs, F.col("_v")) if strict else F.lit(False)
-    placed = parsed.select("src_table", "loaded_at", "op", event_bucket(specs, buckets, F.col("_v")).alias("place"), bad.alias("bad"))
-    return placed.groupBy("src_table", F.col("place.number").alias("bucket")).agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col("op") == "D").alias("deletes"), F.count_if("place.null_key").alias("null_keys"), F.min("loaded_at").alias("first"), F.max("loaded_at").alias("hi"), F.min(F.when(F.col("bad"), F.col("loaded_at"))).alias("bad")
+    keyed = parsed.select("src_table", "loaded_at", "op", event_key(specs, F.col("_v")).alias("key"), bad.alias("bad"))
+    bucket = F.coalesce(*[F.when(F.col("src_table") == F.lit(name), bucket_of(F.to_json("key"), buckets[name])) for name in specs])
+    return keyed.groupBy("src_table", bucket.alias("bucket")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("op") == "D").alias("deletes"), F.count_if(F.exists("key", lambda k: k.isNull())).alias("null_keys"), F.min("loaded_at").alias("first"), F.max("loaded_at").alias("hi"), F.min(F.when(F.col("bad"), F.col("loaded_at"))).alias("bad")
     ).collect()
 
 
