@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import spark_rows
+from tidewater.operators.decode import decode_errors
 from tidewater.operators.merge import live_rows
 from tidewater.plans import erasure, mart, mirrors, repair, schedule, sync, widen
 from tidewater.session import new_work_dir
@@ -152,8 +153,9 @@ def test_undecodable_rows_are_put_aside(spark, sf, full):
 def test_filters_parse_a_payload_once(spark, capsys):
     text = F.col("id").cast("string")
     raw = spark.range(3).select(*[text.alias(c) for c in ("src_table", "payload", "src_file", "src_row")])
-    sync.quarantined(raw).select("file_path").explain()
-    assert capsys.readouterr().out.count("get_json_object") == 1
+    for rows, parser in ((raw.where(~decode_errors(SHOP_SPECS)), "parseJson"), (sync.quarantined(raw).select("file_path"), "get_json_object")):
+        rows.explain()
+        assert capsys.readouterr().out.count(parser) == 1
 
 
 def test_a_full_load_repairs_lost_changes(spark, sf, full):
